@@ -21,13 +21,10 @@ def _col(c: str | Column) -> Column:
 
 def tokens(text: str | Column) -> Column:
     """Scorer tokens of a text in original case; empty array for null text."""
-
-    def keep(raw: Column) -> Column:
-        stripped = F.regexp_replace(raw, EDGE_PUNCTUATION, "")
-        return F.when(F.length(stripped) >= 2, stripped).otherwise(raw)
-
     parts = F.split(F.coalesce(_col(text), F.lit("")), TOKEN_SEPARATORS)
-    return F.filter(F.transform(parts, keep), lambda t: F.length(t) >= 2)
+    pairs = F.transform(parts, lambda raw: F.struct(raw.alias("raw"), F.regexp_replace(raw, EDGE_PUNCTUATION, "").alias("cut")))
+    chosen = F.transform(pairs, lambda p: F.when(F.length(p["cut"]) >= 2, p["cut"]).otherwise(p["raw"]))
+    return F.filter(chosen, lambda t: F.length(t) >= 2)
 
 
 def lower_tokens(text: str | Column) -> Column:
@@ -35,28 +32,6 @@ def lower_tokens(text: str | Column) -> Column:
     return F.transform(tokens(text), lambda t: F.lower(t))
 
 
-def token_counts(token_array: Column) -> Column:
-    """Distinct tokens of one array with their counts, as structs (token, n).
-
-    Sorting first makes this O(n log n) even for very long texts.
-    """
-    s = F.array_sort(token_array)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(F.size(s), F.lit(1))),
-        lambda i: (i == 1) | (F.element_at(s, i) != F.element_at(s, i - 1)),
-    )
-    pairs = F.transform(
-        starts,
-        lambda st, k: F.struct(
-            F.element_at(s, st).alias("token"),
-            (F.coalesce(F.try_element_at(starts, k + 2), F.size(s) + 1) - st).alias("n"),
-        ),
-    )
-    return F.when(F.size(s) > 0, pairs).otherwise(
-        F.array().cast("array<struct<token:string,n:int>>")
-    )
-
-
 def preview_text(text: str | Column, width: int = 50) -> Column:
     """Text of more than ``width`` code points becomes its first ``width`` plus '...'.
 

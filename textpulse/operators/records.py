@@ -74,16 +74,14 @@ def fill_defaults(scored: DataFrame) -> DataFrame:
     )
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_seconds(ts: Column, without_zone: bool = False) -> Column:
     """A timestamp as epoch seconds with its microseconds as the fraction.
 
     A timestamp without time zone is read as UTC wall time.
     """
     if without_zone:
-        micros = F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts)
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        micros = F.timestamp_diff("MICROSECOND", epoch, ts)
     else:
         micros = F.unix_micros(ts)
     return micros / F.lit(1_000_000.0)

@@ -11,9 +11,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, app_name: str = "textpulse", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app_name: str = "textpulse",
+    shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session with the settings these jobs assume: UTC time and AQE."""
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_DIR_KEY, checkpoint_dir)
     if master:
         builder = builder.master(master)
     builder = (
@@ -49,7 +56,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="textpulse-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
     return root
 
 
