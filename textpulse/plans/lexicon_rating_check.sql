@@ -4,7 +4,7 @@ SELECT token, valence, issue FROM (
     CASE
       WHEN valence IS NULL THEN 'no_valence'
       WHEN ratings IS NULL OR len(ratings) = 0 THEN 'no_ratings'
-      WHEN len(ratings) <> 10 OR len(list_filter(ratings, x -> x IS NULL OR x < -4 OR x > 4)) > 0 THEN 'bad_ratings'
+      WHEN len(ratings) <> 10 OR len(list_filter(ratings, lambda x: x IS NULL OR x < -4 OR x > 4)) > 0 THEN 'bad_ratings'
       WHEN abs(valence - list_sum(ratings) / len(ratings)) > 0.1 THEN 'mean_mismatch'
     END AS issue
   FROM lexicon_entries
