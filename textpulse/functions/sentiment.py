@@ -42,13 +42,11 @@ class ScorerTables:
 
 
 def _bounded_dict(df: DataFrame, key: str, value: str, limit: int, what: str) -> dict:
-    n = df.count()
-    if n > limit:
-        raise LexiconTooLarge(
-            f"{what} has {n} entries, more than the {limit} that may be broadcast; "
-            "use textpulse.operators.joinscore.score_by_join instead"
-        )
-    return {r[key]: r[value] for r in df.select(key, value).toLocalIterator()}
+    # One job: at most limit + 1 rows ever reach the driver.
+    rows = df.select(key, value).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise LexiconTooLarge(f"{what} has more than the {limit} entries that may be broadcast")
+    return {r[0]: r[1] for r in rows}
 
 
 class Scorer:

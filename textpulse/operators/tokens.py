@@ -29,14 +29,16 @@ def occurrences_and_posts(df: DataFrame, text: str = "text", carry: str | None =
     """Rows (token, occ, post[, carry]) from one explode: every occurrence gives
     occ=1, and each distinct token of a message also gives post=1 carrying the
     message's ``carry`` value. Summing per token yields both counts in one pass."""
-    toks = lower_tokens(text)
+    # The token array is computed once, then read by both transforms.
+    with_toks = df.select(lower_tokens(text).alias("_toks"), *([carry] if carry else []))
+    toks = F.col("_toks")
     value = F.col(carry) if carry else F.lit(None)
     occ = F.transform(toks, lambda t: F.struct(t.alias("token"), F.lit(1).alias("occ"), F.lit(0).alias("post"), F.lit(None).cast("double").alias("v")))
     post = F.transform(
         F.array_distinct(toks),
         lambda t: F.struct(t.alias("token"), F.lit(0).alias("occ"), F.lit(1).alias("post"), value.cast("double").alias("v")),
     )
-    return df.select(F.inline(F.concat(occ, post)))
+    return with_toks.select(F.inline(F.concat(occ, post)))
 
 
 def token_frequency(df: DataFrame, text: str = "text") -> DataFrame:

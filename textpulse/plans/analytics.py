@@ -14,8 +14,8 @@ from textpulse.operators.sequences import rolling_mean
 from textpulse.plans.context import Tables
 
 
-def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).scored()
+def _scored(spark: SparkSession, base_dir: str, where=None) -> DataFrame:
+    return Tables(spark, base_dir).scored(where)
 
 
 def sentiment_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def sentiment_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user post counts, label counts and mean sentiment."""
-    return S.sentiment_by(_scored(spark, base_dir).where(F.col("user").isNotNull()), "user")
+    return S.sentiment_by(_scored(spark, base_dir, F.col("user").isNotNull()), "user")
 
 
 def top_negative_users(spark: SparkSession, base_dir: str, k: int = 20, min_posts: int = 5) -> DataFrame:
@@ -56,7 +56,7 @@ def hourly_score_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_rolling_sentiment(spark: SparkSession, base_dir: str, size: int = 10) -> DataFrame:
     """Each user's mean sentiment over their last ten posts, at every post."""
-    rows = _scored(spark, base_dir).where(F.col("user").isNotNull()).select(
+    rows = _scored(spark, base_dir, F.col("user").isNotNull()).select(
         "partition", "offset", "user", "broker_ts", score4("sentiment_score").alias("s")
     )
     rolled = rolling_mean(rows, "user", [F.col("broker_ts"), F.col("partition"), F.col("offset")], "s", size)
@@ -71,7 +71,7 @@ def user_sentiment_shift(
     spark: SparkSession, base_dir: str, first=FIRST_WEEK, last=LAST_WEEK, min_posts: int = 3, min_shift: float = 0.3
 ) -> DataFrame:
     """Users whose mean sentiment moved strongly between two weeks."""
-    rows = _scored(spark, base_dir).where(F.col("user").isNotNull())
+    rows = _scored(spark, base_dir, F.col("user").isNotNull())
     s = score4("sentiment_score")
     ts = F.col("broker_ts")
     in_first = (ts >= F.lit(first[0])) & (ts < F.lit(first[1]))
@@ -92,7 +92,7 @@ def user_sentiment_shift(
 
 def user_session_sentiment(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
     """Each user's posts grouped into sessions split by 30 idle minutes."""
-    rows = _scored(spark, base_dir).where(F.col("user").isNotNull())
+    rows = _scored(spark, base_dir, F.col("user").isNotNull())
     sessions = rows.groupBy("user", F.session_window("broker_ts", gap).alias("w")).agg(
         F.count(F.lit(1)).alias("posts"), F.avg(score4("sentiment_score")).alias("mean_score")
     )
@@ -127,7 +127,7 @@ def length_vs_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def most_polar_posts(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ten most strongly scored posts of each broker day."""
-    rows = _scored(spark, base_dir).where(F.col("id").isNotNull()).withColumn("day", F.to_date("broker_ts"))
+    rows = _scored(spark, base_dir, F.col("id").isNotNull()).withColumn("day", F.to_date("broker_ts"))
     order = [F.abs(F.col("sentiment_score")).desc(), F.col("partition").asc(), F.col("offset").asc()]
     top = S.top_per_group(rows, "day", order, k)
     return top.select("day", F.col("rank").cast("int"), "partition", "offset", "id", "sentiment_score")

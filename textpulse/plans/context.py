@@ -46,6 +46,14 @@ class Tables:
         """post_messages with parsed post fields (see parse_messages)."""
         return parse_messages(self.table("post_messages"))
 
-    def scored(self) -> DataFrame:
-        """Parsed input messages with their sentiment score."""
-        return with_sentiment(self.parsed(), self.scorer)
+    def scored(self, where=None) -> DataFrame:
+        """Parsed input messages with their sentiment score.
+
+        ``where`` filters the parsed rows before scoring; the scoring UDF is
+        opaque to the optimizer, so filters written after it would score
+        rows that are then thrown away.
+        """
+        parsed = self.parsed()
+        if where is not None:
+            parsed = parsed.where(where)
+        return with_sentiment(parsed, self.scorer)

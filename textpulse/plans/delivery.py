@@ -110,7 +110,7 @@ UPSERT_SPLIT = datetime(2026, 5, 16, tzinfo=timezone.utc)
 def upsert_scores_table(spark: SparkSession, base_dir: str, split: datetime = UPSERT_SPLIT) -> DataFrame:
     """Merges scored posts into a table keyed by id in two batches; the latest message wins."""
     t = Tables(spark, base_dir)
-    scored = t.scored().where(F.col("id").isNotNull())
+    scored = t.scored(F.col("id").isNotNull())
     path = os.path.join(run_folder(spark, "upsert_scores_table"), "scores")
     for batch in (scored.where(F.col("broker_ts") < F.lit(split)), scored.where(F.col("broker_ts") >= F.lit(split))):
         merge_latest(batch, path)

@@ -107,6 +107,8 @@ def drop_retries(stream: DataFrame, window_minutes: int = 10) -> DataFrame:
     )
     out_schema = "id string, user string, text string, platform string, timestamp double"
 
+    fields = list(POST_FIELDS)
+
     def keep_first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
@@ -115,7 +117,9 @@ def drop_retries(stream: DataFrame, window_minutes: int = 10) -> DataFrame:
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames).sort_values(["_us", "partition", "offset"], kind="stable")
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1:
+            rows = rows.sort_values(["_us", "partition", "offset"], kind="stable")
         keep = []
         for us in rows["_us"].tolist():
             if last is None or us - last > window_us:
@@ -124,10 +128,8 @@ def drop_retries(stream: DataFrame, window_minutes: int = 10) -> DataFrame:
             else:
                 keep.append(False)
         state.update((int(last),))
-        timeout_ms = max(int(last) // 1000 + window_us // 1000, state.getCurrentWatermarkMs() + 1)
-        state.setTimeoutTimestamp(timeout_ms)
-        kept = rows[keep]
-        yield kept[list(POST_FIELDS)]
+        state.setTimeoutTimestamp(max(int(last) // 1000 + window_us // 1000, state.getCurrentWatermarkMs() + 1))
+        yield rows.loc[keep, fields] if not all(keep) else rows[fields]
 
     deduped = keyed.groupBy("id").applyInPandasWithState(
         keep_first, out_schema, "last_us long", "append", GroupStateTimeout.EventTimeTimeout
