@@ -16,20 +16,18 @@ OK, UNREADABLE, MISTYPED, MISSING_ID = "ok", "unreadable", "mistyped", "missing_
 _NUMERIC = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def validation_reason(obj: Column, parsed_id: Column) -> Column:
+def validation_reason(obj: Column, types: dict[str, Column], parsed_id: Column) -> Column:
     """Why a message fails the post schema, or 'ok'.
 
+    ``obj`` is the payload as a JSON object map (null when unreadable) and
+    ``types`` the JSON type name of each post field (null when absent).
     unreadable: not a JSON object; mistyped: a present string field holding
     something other than a string or null, or a present timestamp that is not
     a number or null; missing_id: no id after parsing. The first that applies
     wins. Extra or differently-cased keys are not reasons.
     """
-
-    def present_type(name: str) -> Column:
-        return json_type(obj[name])
-
-    string_bad = [present_type(f).isNotNull() & ~present_type(f).isin("STRING", "VOID") for f in STRING_FIELDS]
-    ts = present_type("timestamp")
+    string_bad = [types[f].isNotNull() & ~types[f].isin("STRING", "VOID") for f in STRING_FIELDS]
+    ts = types["timestamp"]
     ts_bad = ts.isNotNull() & (ts != "VOID") & ~F.regexp(ts, F.lit(_NUMERIC))
     mistyped = F.lit(False)
     for cond in [*string_bad, ts_bad]:
@@ -43,11 +41,16 @@ def validation_reason(obj: Column, parsed_id: Column) -> Column:
 
 
 def validate_messages(parsed: DataFrame) -> DataFrame:
-    """Parsed messages with ``payload`` and the validation ``reason``."""
-    payload = decode_payload("value")
-    return parsed.withColumn("payload", payload).withColumn(
-        "reason", validation_reason(json_object(F.col("payload")), F.col("id"))
-    )
+    """Parsed messages with ``payload`` and the validation ``reason``.
+
+    The JSON object and its field types are separate columns first, so each
+    payload is parsed once however many checks read it.
+    """
+    with_obj = parsed.withColumn("payload", decode_payload("value")).withColumn("_obj", json_object(F.col("payload")))
+    typed = with_obj.withColumns({f"_t_{f}": json_type(F.col("_obj")[f]) for f in POST_FIELDS})
+    types = {f: F.col(f"_t_{f}") for f in POST_FIELDS}
+    reason = validation_reason(F.col("_obj"), types, F.col("id"))
+    return typed.withColumn("reason", reason).drop("_obj", *[f"_t_{f}" for f in POST_FIELDS])
 
 
 def outcome_counts(validated: DataFrame) -> DataFrame:

@@ -32,12 +32,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def spread_for_scoring(df: DataFrame) -> DataFrame:
-    """Gives a batch DataFrame at least one partition per core before scoring.
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Gives a batch DataFrame at least one partition per core.
 
-    Scoring is CPU-bound in Python workers; a source read as a handful of large
-    splits would otherwise keep most cores idle. Inputs that already have
-    enough partitions are left alone, so large inputs are not reshuffled.
+    Parsing, tokenizing and scoring are CPU-bound; a source read as a handful
+    of large splits (a file with one row group, say) would otherwise keep most
+    cores idle. Inputs that already have enough partitions are left alone, so
+    large inputs are not reshuffled.
     """
     if df.isStreaming:
         return df
@@ -48,6 +49,9 @@ def spread_for_scoring(df: DataFrame) -> DataFrame:
     return df
 
 
+spread_for_scoring = spread_over_cores
+
+
 def with_sentiment(df: DataFrame, scorer, text: str = "text", name: str = "sentiment_score") -> DataFrame:
     """Appends the text's sentiment score, keeping every row and column."""
     return spread_for_scoring(df).withColumn(name, scorer.score(F.col(text)))

@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textpulse.functions.sentiment import Scorer
 from textpulse.operators.lexicon import load_lexicon, normalize_modifiers
-from textpulse.operators.records import parse_messages, with_sentiment
+from textpulse.operators.records import parse_messages, spread_over_cores, with_sentiment
 from textpulse.sources.tables import read_table, table_path
 from textpulse.sources.topics import FolderTopic
 
 
+# Tables that grow with the data; they are spread over the cores when read as
+# fewer splits than that.
+GROWING_TABLES = frozenset(
+    {"post_messages", "scored_messages", "post_records", "post_labels", "documents", "conversations", "events"}
+)
+
+
 class Tables:
     """The tables of one folder, plus the scorer built from its lexicon.
 
@@ -26,7 +33,8 @@ class Tables:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        df = read_table(self.spark, self.base_dir, name)
+        return spread_over_cores(df) if name in GROWING_TABLES else df
 
     def topic(self, name: str) -> FolderTopic:
         """A table of messages seen as a topic folder (for streaming reads)."""

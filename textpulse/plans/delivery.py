@@ -23,14 +23,22 @@ def _validated(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Splits input messages into clean posts and a quarantine with reasons.
 
-    Both tables are written; the quarantine is returned.
+    Messages are validated in one pass and written once, partitioned by
+    status; the clean table (parsed posts) and the quarantine table (reason
+    and payload) are then written from that output, so the payloads are
+    parsed only once. The quarantine is returned.
     """
     run = run_folder(spark, "quarantine_bad_messages")
-    validated = _validated(spark, base_dir)
-    clean = validated.where(F.col("reason") == D.OK).select("partition", "offset", *POST_FIELDS)
-    bad = validated.where(F.col("reason") != D.OK).select("partition", "offset", "reason", "payload")
-    clean.write.parquet(os.path.join(run, "clean"))
-    bad.write.parquet(os.path.join(run, "quarantine"))
+    validated = _validated(spark, base_dir).withColumn(
+        "status", F.when(F.col("reason") == D.OK, "clean").otherwise("quarantine")
+    )
+    staged = os.path.join(run, "validated")
+    validated.select("partition", "offset", *POST_FIELDS, "reason", "payload", "status").write.partitionBy("status").parquet(staged)
+    checked = spark.read.parquet(staged)
+    checked.where(F.col("status") == "clean").select("partition", "offset", *POST_FIELDS).write.parquet(os.path.join(run, "clean"))
+    checked.where(F.col("status") == "quarantine").select("partition", "offset", "reason", "payload").write.parquet(
+        os.path.join(run, "quarantine")
+    )
     return spark.read.parquet(os.path.join(run, "quarantine"))
 
 

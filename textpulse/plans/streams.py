@@ -80,10 +80,17 @@ def stream_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.latest_counts(spark, log, ["platform", "label"])
 
 
-def _scored_rows(t: Tables, stream: bool) -> DataFrame:
+def _message_rows(t: Tables, stream: bool) -> DataFrame:
     messages = _stream(t, "post_messages") if stream else t.table("post_messages")
-    parsed = parse_messages(messages)
-    return parsed.withColumn("sentiment_score", t.scorer.score("text"))
+    return parse_messages(messages)
+
+
+def _add_score(t: Tables):
+    return lambda rows: rows.withColumn("sentiment_score", t.scorer.score("text"))
+
+
+def _scored_rows(t: Tables, stream: bool) -> DataFrame:
+    return _add_score(t)(_message_rows(t, stream))
 
 
 def _minute_windows(rows: DataFrame) -> DataFrame:
@@ -100,8 +107,8 @@ def tumbling_minute_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = run_folder(spark, "tumbling_minute_sentiment")
     return A.final_windows(
-        spark, _scored_rows(t, True), _scored_rows(t, False), _minute_windows, "broker_ts", "1 minute",
-        os.path.join(run, "windows"), os.path.join(run, "checkpoint"),
+        spark, _message_rows(t, True), _message_rows(t, False), _minute_windows, "broker_ts", "1 minute", "1 minute",
+        os.path.join(run, "windows"), os.path.join(run, "checkpoint"), prepare=_add_score(t),
     )
 
 
@@ -122,7 +129,7 @@ def event_time_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     run = run_folder(spark, "event_time_window_counts")
     return A.final_windows(
         spark, _post_time_rows(_stream(t, "post_messages")), _post_time_rows(t.table("post_messages")),
-        _five_minute_counts, "event_ts", "10 minutes", os.path.join(run, "windows"), os.path.join(run, "checkpoint"),
+        _five_minute_counts, "event_ts", "10 minutes", "5 minutes", os.path.join(run, "windows"), os.path.join(run, "checkpoint"),
     )
 
 
@@ -146,8 +153,8 @@ def negative_spike_alerts(spark: SparkSession, base_dir: str, min_posts: int = 5
     t = Tables(spark, base_dir)
     run = run_folder(spark, "negative_spike_alerts")
     alerts = A.final_windows(
-        spark, _scored_rows(t, True), _scored_rows(t, False), _spike_windows(min_posts, min_share), "broker_ts", "1 hour",
-        os.path.join(run, "alerts"), os.path.join(run, "checkpoint"),
+        spark, _message_rows(t, True), _message_rows(t, False), _spike_windows(min_posts, min_share), "broker_ts", "1 hour",
+        "1 hour", os.path.join(run, "alerts"), os.path.join(run, "checkpoint"), prepare=_add_score(t),
     )
     return alerts.select("window_start", "posts", "negative", "negative_share")
 

@@ -36,18 +36,23 @@ def final_windows(
     build: Callable[[DataFrame], DataFrame],
     time_col: str,
     delay: str,
+    span: str,
     sink: str,
     checkpoint: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """Runs a windowed aggregation in append mode to the end of its input.
 
-    ``build`` turns rows into one row per window with a ``window_end`` column.
-    The stream emits each window once the watermark on ``time_col`` has
-    passed its end. When the input ends, windows the watermark has not yet
-    closed are computed from ``batch`` (the same rows read as a table) so the
-    result holds every window once: the stream's final windows plus these.
+    ``prepare`` adds derived columns (such as the score) to input rows and
+    ``build`` turns them into one row per window with a ``window_end``
+    column; ``span`` is the window length. The stream emits each window once
+    the watermark on ``time_col`` has passed its end. When the input ends,
+    the windows the watermark has not closed are computed from ``batch`` (the
+    same rows read as a table), restricted to rows within ``span`` of the
+    watermark before anything is derived, so the result holds every window
+    once: the stream's final windows plus these.
     """
-    agg = build(stream.withWatermark(time_col, delay))
+    agg = build(prepare(stream).withWatermark(time_col, delay))
     query = (
         agg.writeStream.format("parquet")
         .option("path", sink)
@@ -60,8 +65,10 @@ def final_windows(
     emitted = spark.read.schema(agg.schema).parquet(sink)
     mark = _watermark_of(query)
     if mark is None:
-        return build(batch)
-    still_open = build(batch).where(F.col("window_end") > F.lit(mark.astimezone(timezone.utc)))
+        return build(prepare(batch))
+    mark_col = F.lit(mark.astimezone(timezone.utc))
+    recent = batch.where(F.col(time_col) > mark_col - F.expr(f"INTERVAL {span}"))
+    still_open = build(prepare(recent)).where(F.col("window_end") > mark_col)
     return emitted.unionByName(still_open)
 
 
