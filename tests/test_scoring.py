@@ -73,3 +73,21 @@ def test_lexicon_normalization(spark):
         "token string, kind string",
     )
     assert {r.token: r.kind for r in normalize_modifiers(mods).collect()} == {"very": "negator", "kinda": "dampener"}
+
+
+def test_join_scorer_matches_broadcast_scorer(spark, sf001):
+    from textpulse.operators.joinscore import score_by_join
+    from textpulse.plans.context import Tables
+
+    t = Tables(spark, sf001)
+    posts = t.parsed().select("partition", "offset", "text")
+    built = spark.createDataFrame(
+        [(-1, i, x) for i, x in enumerate(ODD_TEXTS + [p for p, _ in PHRASES])], "partition int, offset bigint, text string"
+    )
+    docs = t.table("documents").select(F.lit(-2).alias("partition"), F.col("doc_id").alias("offset"), "text")
+    rows = posts.unionByName(built).unionByName(docs)
+    by_join = {(r.partition, r.offset): r.s for r in score_by_join(rows, t.lexicon(), t.modifiers(), name="s").collect()}
+    by_udf = {(r.partition, r.offset): r.s for r in rows.select("partition", "offset", t.scorer.score("text").alias("s")).collect()}
+    assert by_join.keys() == by_udf.keys()
+    diffs = [k for k in by_udf if abs(by_join[k] - by_udf[k]) > 1e-6]
+    assert not diffs, [(k, by_join[k], by_udf[k]) for k in diffs[:5]]

@@ -85,12 +85,36 @@ class Scorer:
         c = F.col(text) if isinstance(text, str) else text
         return F.coalesce(self._guarded(c.cast("string")), F.lit(default).cast("float"))
 
+    def add_score(self, df: DataFrame, text: str = "text", name: str = "sentiment_score") -> DataFrame:
+        """``df`` with the score of ``text`` appended as ``name``."""
+        return df.withColumn(name, self.score(F.col(text)))
+
     def score_python(self, text: str | None) -> float:
         """The same score computed locally, for checks and small inputs."""
         t = self.tables
         return rules.score(text, t.lexicon, t.modifiers, t.settings)
 
 
+def build_scorer(
+    spark: SparkSession,
+    lexicon: DataFrame,
+    modifiers: DataFrame,
+    settings: rules.ScorerSettings = rules.DEFAULT_SETTINGS,
+    max_entries: int = MAX_BROADCAST_ENTRIES,
+):
+    """The broadcast scorer when the lexicon fits the bound, else the join scorer.
+
+    Only the broadcast scorer offers column expressions for streaming jobs;
+    the join scorer scores batch DataFrames through ``add_score``.
+    """
+    try:
+        return Scorer(spark, lexicon, modifiers, settings, max_entries)
+    except LexiconTooLarge:
+        from textpulse.operators.joinscore import JoinScorer
+
+        return JoinScorer(lexicon, modifiers, settings)
+
+
 def _make_udf(broadcast, settings: rules.ScorerSettings, guarded: bool):
     def score_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon, modifiers = broadcast.value

@@ -54,7 +54,7 @@ spread_for_scoring = spread_over_cores
 
 def with_sentiment(df: DataFrame, scorer, text: str = "text", name: str = "sentiment_score") -> DataFrame:
     """Appends the text's sentiment score, keeping every row and column."""
-    return spread_for_scoring(df).withColumn(name, scorer.score(F.col(text)))
+    return scorer.add_score(spread_for_scoring(df), text, name)
 
 
 def with_label(df: DataFrame, score: str = "sentiment_score", name: str = "label") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,19 @@ GROWING_TABLES = frozenset(
 )
 
 
+# Scorers already built in this process, per session and table files. The
+# files' modification times are part of the key, so a replaced lexicon is
+# loaded again.
+_SCORERS: dict = {}
+
+
+def _file_stamp(path: str):
+    try:
+        return os.path.getmtime(path)
+    except OSError:
+        return None
+
+
 class Tables:
     """The tables of one folder, plus the scorer built from its lexicon.
 
@@ -48,7 +62,12 @@ class Tables:
 
     @cached_property
     def scorer(self) -> Scorer:
-        return Scorer(self.spark, self.lexicon(), self.modifiers())
+        lex_path = table_path(self.base_dir, "lexicon_entries")
+        mod_path = table_path(self.base_dir, "word_modifiers")
+        key = (id(self.spark.sparkContext), lex_path, _file_stamp(lex_path), mod_path, _file_stamp(mod_path))
+        if key not in _SCORERS:
+            _SCORERS[key] = Scorer(self.spark, self.lexicon(), self.modifiers())
+        return _SCORERS[key]
 
     def parsed(self) -> DataFrame:
         """post_messages with parsed post fields (see parse_messages)."""
