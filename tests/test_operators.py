@@ -146,3 +146,32 @@ def test_top_per_group_keeps_order(spark):
     df = spark.createDataFrame(rows, "day string, offset bigint, v double")
     got = top_per_group(df, "day", [F.desc("v"), F.asc("offset")], 3).collect()
     assert sorted((r.day, r["rank"], r.offset) for r in got) == [("d1", 1, 6), ("d1", 2, 13), ("d1", 3, 20), ("d2", 1, 1)]
+
+
+def test_sessions_match_brute_force(spark):
+    from textpulse.operators.sequences import sessions
+
+    rows = _user_rows(600, seed=11)
+    t0 = rows[0][3]
+    # made-up gaps of exactly 30 minutes (which split) and of 29 minutes (which do not)
+    rows += [(0, 10_000, "edge", t0, 0.1), (0, 10_001, "edge", t0 + timedelta(minutes=30), 0.2),
+             (0, 10_002, "edge", t0 + timedelta(minutes=59), 0.3)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, user string, broker_ts timestamp, s double").repartition(4)
+    got = sessions(df, "user", "broker_ts", [F.col("partition"), F.col("offset")], "s", 1800).collect()
+    want, by_user = [], defaultdict(list)
+    for p, o, u, ts, v in rows:
+        by_user[u].append((ts, p, o, v))
+    gap = timedelta(minutes=30)
+    for u, items in by_user.items():
+        items.sort()
+        cur = [items[0]]
+        for it in items[1:]:
+            if it[0] - cur[-1][0] >= gap:
+                want.append((u, cur[0][0], cur[-1][0] + gap, len(cur), sum(x[3] for x in cur) / len(cur)))
+                cur = [it]
+            else:
+                cur.append(it)
+        want.append((u, cur[0][0], cur[-1][0] + gap, len(cur), sum(x[3] for x in cur) / len(cur)))
+    assert_same_rows([tuple(r) for r in got], want, places=9)
+    edge = sorted((r.session_start, r.posts) for r in got if r.user == "edge")
+    assert [p for _, p in edge] == [1, 2]

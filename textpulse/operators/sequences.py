@@ -15,7 +15,20 @@ from pyspark.sql import functions as F
 from textpulse.session import checkpoint_root
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
+def _part_offsets(df: DataFrame, value: Column) -> DataFrame:
+    """Per sorted partition, the sum of ``value`` over all earlier partitions.
+
+    One row per partition, so the global window here is tiny.
+    """
+    return (
+        df.groupBy("_part")
+        .agg(F.sum(value).alias("_n"))
+        .withColumn("_start", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .select("_part", F.coalesce("_start", F.lit(0)).alias("_start"))
+    )
+
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keep_part: bool = False) -> DataFrame:
     """Adds a consecutive 0-based row number in the global order ``order``.
 
     The sorted rows are numbered within each task, per-task counts are summed
@@ -27,18 +40,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq") -> DataFr
         {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
     )
     sorted_df = sorted_df.checkpoint(eager=True)
-    starts = (
-        sorted_df.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_start", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_part", F.coalesce("_start", F.lit(0)).alias("_start"))
-    )
+    starts = _part_offsets(sorted_df, F.lit(1))
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (
-        sorted_df.join(F.broadcast(starts), "_part")
-        .withColumn(name, F.col("_start") + local)
-        .drop("_part", "_mono", "_start")
-    )
+    out = sorted_df.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + local).drop("_mono", "_start")
+    return out if keep_part else out.drop("_part")
 
 
 def rolling_mean(df: DataFrame, key: str, order: list[Column], value: str, size: int) -> DataFrame:
@@ -62,3 +67,40 @@ def rolling_mean(df: DataFrame, key: str, order: list[Column], value: str, size:
         *[F.max_by(F.col(c), own).alias(c) for c in keep],
     )
     return agg.where("_own").drop("_own", "_target")
+
+
+def sessions(df: DataFrame, key: str, ts: str, order: list[Column], value: str, gap_seconds: int) -> DataFrame:
+    """Sessions of each key: maximal runs of rows at most ``gap_seconds`` apart.
+
+    A gap of exactly ``gap_seconds`` starts a new session. Rows are numbered in
+    global (key, time) order; a row starts a session when the row numbered just
+    before it has another key or lies ``gap_seconds`` or more earlier, found by
+    an equi-join on the row number. Session numbers are the running count of
+    starts, summed per sorted partition and offset by the counts of earlier
+    partitions. Every step is balanced however many rows one key holds, and the
+    final per-session aggregation combines map-side.
+
+    Returns (key, session_start, session_end, posts, mean) with session_end the
+    last time plus the gap.
+    """
+    numbered = number_rows(df.select(key, ts, value, *[c for c in order]), [F.col(key), F.col(ts), *order], keep_part=True)
+    prev = numbered.select((F.col("seq") + 1).alias("seq"), F.col(key).alias("_pkey"), F.col(ts).alias("_pts"))
+    flagged = numbered.join(prev, "seq", "left").withColumn(
+        "_begins",
+        (
+            F.col("_pkey").isNull()
+            | (F.col("_pkey") != F.col(key))
+            | (F.unix_micros(ts) - F.unix_micros("_pts") >= F.lit(gap_seconds * 1_000_000))
+        ).cast("long"),
+    )
+    offsets = _part_offsets(flagged, F.col("_begins"))
+    running = F.sum("_begins").over(Window.partitionBy("_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0))
+    sessioned = flagged.withColumn("_local", running).join(F.broadcast(offsets), "_part").withColumn(
+        "_session", F.col("_start") + F.col("_local")
+    )
+    return sessioned.groupBy(key, "_session").agg(
+        F.min(ts).alias("session_start"),
+        (F.max(ts) + F.make_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        F.count(F.lit(1)).alias("posts"),
+        F.avg(value).alias("mean"),
+    ).drop("_session")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from textpulse.functions.report import NEGATIVE, POSITIVE, label_sentiment, score4
 from textpulse.operators import summaries as S
 from textpulse.operators.records import with_sentiment as add_score
-from textpulse.operators.sequences import rolling_mean
+from textpulse.operators.sequences import rolling_mean, sessions
 from textpulse.plans.context import Tables
 
 
@@ -90,15 +90,13 @@ def user_sentiment_shift(
     )
 
 
-def user_session_sentiment(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+def user_session_sentiment(spark: SparkSession, base_dir: str, gap_seconds: int = 30 * 60) -> DataFrame:
     """Each user's posts grouped into sessions split by 30 idle minutes."""
-    rows = _scored(spark, base_dir, F.col("user").isNotNull())
-    sessions = rows.groupBy("user", F.session_window("broker_ts", gap).alias("w")).agg(
-        F.count(F.lit(1)).alias("posts"), F.avg(score4("sentiment_score")).alias("mean_score")
-    )
-    return sessions.select(
-        "user", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"), "posts", "mean_score"
+    rows = _scored(spark, base_dir, F.col("user").isNotNull()).select(
+        "user", "broker_ts", "partition", "offset", score4("sentiment_score").alias("s")
     )
+    found = sessions(rows, "user", "broker_ts", [F.col("partition"), F.col("offset")], "s", gap_seconds)
+    return found.select("user", "session_start", "session_end", "posts", F.col("mean").alias("mean_score"))
 
 
 def sliding_window_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
