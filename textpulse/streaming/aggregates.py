@@ -96,50 +96,58 @@ def latest_counts(spark: SparkSession, changelog: str, keys: list[str]) -> DataF
     return log.groupBy(*keys).agg(F.max_by("posts", "batch_id").alias("posts"))
 
 
-def drop_retries(stream: DataFrame, window_minutes: int = 10) -> DataFrame:
+def drop_retries(stream: DataFrame, window_minutes: int = 10, buckets: int = 256) -> DataFrame:
     """Drops repeats of a post id within ``window_minutes`` of a kept message.
 
     Per id, messages are taken in (broker time, partition, offset) order and
     one is dropped when the last kept message with that id is at most the
-    window earlier. Only the last kept time is stored per id, and the state
-    times out once the watermark on broker time has passed it by the window.
-    Messages without an id are all kept.
+    window earlier. Messages without an id are all kept.
+
+    Ids are hashed into ``buckets`` groups, so each Python call handles many
+    ids at once. A bucket's state maps id to its last kept time; entries the
+    watermark on broker time has passed by the window can no longer drop
+    anything and are evicted, and an idle bucket's state times out.
     """
     window_us = window_minutes * 60 * 1_000_000
     cols = ["partition", "offset", "broker_ts", *POST_FIELDS]
     keyed = (
         stream.where(F.col("id").isNotNull())
-        .select(*cols, F.unix_micros("broker_ts").alias("_us"))
+        .select(*cols, F.unix_micros("broker_ts").alias("_us"), F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("_bucket"))
         .withWatermark("broker_ts", f"{window_minutes} minutes")
     )
     out_schema = "id string, user string, text string, platform string, timestamp double"
-
     fields = list(POST_FIELDS)
 
     def keep_first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
+        last = dict(zip(state.get[0], state.get[1])) if state.exists else {}
         frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1:
+        if frames:
+            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
             rows = rows.sort_values(["_us", "partition", "offset"], kind="stable")
-        keep = []
-        for us in rows["_us"].tolist():
-            if last is None or us - last > window_us:
-                keep.append(True)
-                last = us
-            else:
-                keep.append(False)
-        state.update((int(last),))
-        state.setTimeoutTimestamp(max(int(last) // 1000 + window_us // 1000, state.getCurrentWatermarkMs() + 1))
-        yield rows.loc[keep, fields] if not all(keep) else rows[fields]
-
-    deduped = keyed.groupBy("id").applyInPandasWithState(
-        keep_first, out_schema, "last_us long", "append", GroupStateTimeout.EventTimeTimeout
+            keep = []
+            for pid, us in zip(rows["id"].tolist(), rows["_us"].tolist()):
+                prev = last.get(pid)
+                if prev is None or us - prev > window_us:
+                    keep.append(True)
+                    last[pid] = us
+                else:
+                    keep.append(False)
+            yield rows.loc[keep, fields]
+        horizon = state.getCurrentWatermarkMs() * 1000 - window_us
+        last = {k: v for k, v in last.items() if v >= horizon}
+        if not last:
+            if state.exists:
+                state.remove()
+            return
+        state.update((list(last.keys()), [int(v) for v in last.values()]))
+        newest = max(last.values())
+        state.setTimeoutTimestamp(max(newest // 1000 + window_us // 1000, state.getCurrentWatermarkMs() + 1))
+
+    deduped = keyed.groupBy("_bucket").applyInPandasWithState(
+        keep_first, out_schema, "ids array<string>, lasts array<bigint>", "append", GroupStateTimeout.EventTimeTimeout
     )
     no_id = stream.where(F.col("id").isNull()).select(*POST_FIELDS)
     return deduped.unionByName(no_id)
