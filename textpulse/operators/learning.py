@@ -29,9 +29,10 @@ def train_naive_bayes(training: DataFrame, text: str = "text", label: str = "hum
     class_rows = training.groupBy(label).agg(F.count(F.lit(1)).alias("docs")).collect()
     docs = {r[label]: r["docs"] for r in class_rows}
     total_docs = sum(docs.values())
-    token_totals = toks.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()
-    tokens_in = {r[label]: r["n"] for r in token_totals}
-    vocab = per_class.count()
+    # Vocabulary size and tokens per class in one pass over the per-token counts.
+    totals = per_class.agg(F.count(F.lit(1)).alias("_v"), *[F.sum(c).alias(c) for c in LABELS]).first()
+    vocab = totals["_v"]
+    tokens_in = {c: (totals[c] or 0) for c in LABELS}
     cols = []
     for c in LABELS:
         denom = float(tokens_in.get(c, 0) + vocab)

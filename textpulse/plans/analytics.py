@@ -71,11 +71,12 @@ def user_sentiment_shift(
     spark: SparkSession, base_dir: str, first=FIRST_WEEK, last=LAST_WEEK, min_posts: int = 3, min_shift: float = 0.3
 ) -> DataFrame:
     """Users whose mean sentiment moved strongly between two weeks."""
-    rows = _scored(spark, base_dir, F.col("user").isNotNull())
-    s = score4("sentiment_score")
     ts = F.col("broker_ts")
     in_first = (ts >= F.lit(first[0])) & (ts < F.lit(first[1]))
     in_last = (ts >= F.lit(last[0])) & (ts < F.lit(last[1]))
+    # Only the two weeks are parsed and scored; the time filter reaches the scan.
+    rows = _scored(spark, base_dir, F.col("user").isNotNull() & (in_first | in_last))
+    s = score4("sentiment_score")
     per_user = rows.groupBy("user").agg(
         F.count_if(in_first).alias("_n1"),
         F.avg(F.when(in_first, s)).alias("first_mean"),
