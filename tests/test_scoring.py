@@ -91,3 +91,14 @@ def test_join_scorer_matches_broadcast_scorer(spark, sf001):
     assert by_join.keys() == by_udf.keys()
     diffs = [k for k in by_udf if abs(by_join[k] - by_udf[k]) > 1e-6]
     assert not diffs, [(k, by_join[k], by_udf[k]) for k in diffs[:5]]
+
+
+def test_bundled_default_lexicon(spark):
+    from textpulse.operators.lexicon import read_word_table
+
+    lex = load_lexicon(read_word_table(spark, None, "lexicon"))
+    mods = normalize_modifiers(read_word_table(spark, None, "modifiers"))
+    scorer = Scorer(spark, lex, mods)
+    df = spark.createDataFrame([(p, e) for p, e in PHRASES], "text string, expected double")
+    for r in df.select("expected", F.round(scorer.score("text").cast("double"), 4).alias("s")).collect():
+        assert r.s == r.expected

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.functions.rules import BOOSTER, DAMPENER, NEGATOR
@@ -20,6 +22,26 @@ def normalize_token(token: str | Column) -> Column:
     return F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
 
 
+def read_word_table(spark: SparkSession, path: str | None, kind: str = "lexicon") -> DataFrame:
+    """Reads a lexicon (token, valence) or modifier list (token, kind) file.
+
+    ``path`` may be a parquet file or folder, or a tab-separated text file with
+    a header; without a path the small bundled default is read. The result
+    still needs :func:`load_lexicon` or :func:`normalize_modifiers`.
+    """
+    schema = "token string, valence double" if kind == "lexicon" else "token string, kind string"
+    if path is None:
+        name = "lexicon.tsv" if kind == "lexicon" else "modifiers.tsv"
+        text = resources.files("textpulse.data").joinpath(name).read_text(encoding="utf-8")
+        rows = [line.split("\t") for line in text.splitlines()[1:] if line]
+        typed = [(t, float(v)) for t, v in rows] if kind == "lexicon" else [(t, k) for t, k in rows]
+        return spark.createDataFrame(typed, schema)
+    if path.endswith((".tsv", ".txt", ".csv")):
+        sep = "," if path.endswith(".csv") else "\t"
+        return spark.read.csv(path, schema=schema, sep=sep, header=True)
+    return spark.read.parquet(path)
+
+
 def load_lexicon(entries: DataFrame) -> DataFrame:
     """One mean valence per normalized token.
 
