@@ -90,3 +90,14 @@ def test_unreadable_message_scores_zero(spark):
 
     out = score_messages(_messages(spark).where(F.col("offset") == 11), scorer).collect()
     assert [(r.key, json.loads(r.value)) for r in out] == [(None, {"sentiment_score": 0.0})]
+
+
+def test_clean_posts(spark):
+    from textpulse.operators.records import clean_posts
+
+    # made-up posts: an exact repeat, an edit, odd platform spellings
+    rows = [("a", " ann ", "hi", "android ", 1.0), ("a", " ann ", "hi", "android ", 1.0), ("a", "ann", "hi!", "Android", 2.0),
+            ("b", None, None, " WEB", None), ("c", "", "x", "Fridge", 3.0)]
+    df = spark.createDataFrame(rows, "id string, user string, text string, platform string, timestamp double")
+    got = {r.id: tuple(r)[1:] for r in clean_posts(df).collect()}
+    assert got == {"a": ("ann", "hi!", "Android", 2.0, 2), "b": (None, None, "Web", None, 1), "c": ("", "x", "Fridge", 3.0, 1)}

@@ -105,3 +105,38 @@ def to_posts(df: DataFrame, id: str, user: str, text: str, platform: str, ts: st
         F.col(platform).cast("string").alias("platform"),
         when.cast("double").alias("timestamp"),
     )
+
+
+# Platform names as producers are meant to write them.
+PLATFORMS = ("Android", "iPhone", "Web", "API")
+
+
+def clean_posts(posts: DataFrame) -> DataFrame:
+    """One clean row per post id from a table of posts.
+
+    Users are trimmed (an empty user stays empty), platforms matching a known
+    name in any case or with surrounding spaces take that name, other
+    platforms are kept trimmed. For each id the row with the latest timestamp
+    wins (null timestamps last, then by text, null last), which also removes
+    exact repeats and earlier edits. ``versions`` counts the id's distinct rows.
+    """
+    from textpulse.operators.lexicon import normalize_token
+
+    trimmed_platform = F.regexp_replace(F.col("platform"), "(?U)^\\s+|\\s+$", "")
+    canon = F.coalesce(
+        *[F.when(normalize_token("platform") == p.lower(), F.lit(p)) for p in PLATFORMS], trimmed_platform
+    )
+    rows = posts.select(
+        "id",
+        F.regexp_replace(F.col("user"), "(?U)^\\s+|\\s+$", "").alias("user"),
+        "text",
+        canon.alias("platform"),
+        "timestamp",
+    ).distinct()
+    order = F.struct(
+        F.col("timestamp").isNull().alias("a"), (-F.col("timestamp")).alias("b"),
+        F.col("text").isNull().alias("c"), F.col("text").alias("d"),
+    )
+    return rows.groupBy("id").agg(
+        F.min_by(F.struct("user", "text", "platform", "timestamp"), order).alias("_r"), F.count(F.lit(1)).alias("versions")
+    ).select("id", "_r.*", "versions")
