@@ -4,7 +4,6 @@ import os
 import tempfile
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
 
 from textpulse.operators.tables import export_by_day, merge_latest, read_latest
 

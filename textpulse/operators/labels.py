@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse.functions.report import LABELS, NEGATIVE, NEUTRAL, POSITIVE, label_sentiment, score4
+from textpulse.functions.report import LABELS, NEGATIVE, NEUTRAL, POSITIVE, score4
 from textpulse.operators.lexicon import normalize_token
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textpulse.functions.report import label_sentiment
 from textpulse.operators import labels as L
