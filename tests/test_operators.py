@@ -44,7 +44,8 @@ def test_number_rows_is_consecutive(spark):
 def test_rolling_mean_matches_window(spark):
     df = spark.createDataFrame(_user_rows(), "partition int, offset bigint, user string, broker_ts timestamp, s double")
     order = [F.col("broker_ts"), F.col("partition"), F.col("offset")]
-    got = rolling_mean(df, "user", order, "s", 10).select("partition", "offset", "user", "n", "rolling_mean").collect()
+    # small blocks, so that many windows reach back across a block edge
+    got = rolling_mean(df, "user", order, "s", 10, block=16).select("partition", "offset", "user", "n", "rolling_mean").collect()
     w = Window.partitionBy("user").orderBy(*order).rowsBetween(-9, 0)
     want = df.select("partition", "offset", "user", F.count("s").over(w).cast("int"), F.avg("s").over(w)).collect()
     assert_same_rows(got, want, places=9)

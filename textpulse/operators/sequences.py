@@ -4,7 +4,8 @@ A window partitioned by user sends all of a user's rows to one task. Instead,
 rows are globally sorted by (key, order...) - a range-partitioned sort that
 splits even a single hot key across many tasks - and numbered consecutively.
 Neighbouring rows of a key then sit at neighbouring numbers, and look-backs
-become equi-joins or bounded fan-outs on that number, which hash evenly.
+become equi-joins on that number or bounded windows over fixed-size blocks
+of numbers, which hash evenly.
 """
 
 from __future__ import annotations
@@ -46,27 +47,30 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keep_part
     return out if keep_part else out.drop("_part")
 
 
-def rolling_mean(df: DataFrame, key: str, order: list[Column], value: str, size: int) -> DataFrame:
+def rolling_mean(df: DataFrame, key: str, order: list[Column], value: str, size: int, block: int = 100_000) -> DataFrame:
     """Mean of ``value`` over each row and the key's previous ``size - 1`` rows.
 
-    Each row is sent to the ``size`` row numbers it contributes to; grouping
-    by (key, target number) then gives every row its window, n and mean. Every
-    group holds at most ``size`` rows, whatever the key's size.
+    Rows are numbered in global (key, order) order and cut into blocks of
+    ``block`` consecutive numbers. The last ``size - 1`` rows of every block
+    are copied into the next block as look-back only, so an ordinary bounded
+    window per (key, block) sees every row's full window. Each window
+    partition holds at most ``block + size - 1`` rows, however many rows one
+    key has, and the shuffle carries each row once plus a thin halo.
     """
+    if size - 1 > block:
+        raise ValueError("block must be at least size - 1")
     numbered = number_rows(df, [F.col(key), *order])
-    fanned = numbered.select(
-        "*",
-        F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_k"),
-    ).withColumn("_target", F.col("seq") + F.col("_k"))
-    keep = [c for c in df.columns if c not in (key, value)]
-    own = F.col("_k") == 0
-    agg = fanned.groupBy(key, "_target").agg(
-        F.count(F.lit(1)).cast("int").alias("n"),
-        F.avg(value).alias("rolling_mean"),
-        F.max(own).alias("_own"),
-        *[F.max_by(F.col(c), own).alias(c) for c in keep],
+    home = numbered.withColumns({"_block": F.floor(F.col("seq") / block), "_halo": F.lit(False)})
+    halo = numbered.where(F.col("seq") % block >= block - (size - 1)).withColumns(
+        {"_block": F.floor(F.col("seq") / block) + 1, "_halo": F.lit(True)}
+    )
+    w = Window.partitionBy(key, "_block").orderBy("seq").rowsBetween(-(size - 1), 0)
+    both = home.unionByName(halo)
+    return (
+        both.withColumns({"n": F.count(F.lit(1)).over(w).cast("int"), "rolling_mean": F.avg(value).over(w)})
+        .where(~F.col("_halo"))
+        .drop("_block", "_halo", "seq")
     )
-    return agg.where("_own").drop("_own", "_target")
 
 
 def sessions(df: DataFrame, key: str, ts: str, order: list[Column], value: str, gap_seconds: int) -> DataFrame:
