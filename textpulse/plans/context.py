@@ -64,7 +64,7 @@ class Tables:
     def scorer(self) -> Scorer:
         lex_path = table_path(self.base_dir, "lexicon_entries")
         mod_path = table_path(self.base_dir, "word_modifiers")
-        key = (id(self.spark.sparkContext), lex_path, _file_stamp(lex_path), mod_path, _file_stamp(mod_path))
+        key = (self.spark.sparkContext.applicationId, lex_path, _file_stamp(lex_path), mod_path, _file_stamp(mod_path))
         if key not in _SCORERS:
             _SCORERS[key] = Scorer(self.spark, self.lexicon(), self.modifiers())
         return _SCORERS[key]
