@@ -27,3 +27,12 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_properties(spark):
+    from textpulse.functions.sentiment import Scorer
+
+    lex = spark.createDataFrame([("good", 2.0), ("bad", -2.5), (":)", 2.0)], "token string, valence double")
+    mods = spark.createDataFrame([("very", "booster"), ("not", "negator")], "token string, kind string")
+    return spark, Scorer(spark, lex, mods)
