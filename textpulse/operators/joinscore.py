@@ -108,3 +108,11 @@ class JoinScorer:
 
     def add_score(self, df: DataFrame, text: str = "text", name: str = "sentiment_score") -> DataFrame:
         return score_by_join(df, self.lexicon, self.modifiers, text, name, self.settings)
+
+    def score(self, text) -> Column:
+        raise TypeError(
+            "this lexicon is beyond the broadcast bound: score whole batch DataFrames with add_score; "
+            "column expressions and streaming jobs need a lexicon that can be broadcast"
+        )
+
+    score_or_default = score

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textpulse.functions.sentiment import Scorer
+from textpulse.functions.sentiment import build_scorer
 from textpulse.operators.lexicon import load_lexicon, normalize_modifiers
 from textpulse.operators.records import parse_messages, spread_over_cores, with_sentiment
 from textpulse.sources.tables import read_table, table_path
@@ -61,12 +61,13 @@ class Tables:
         return normalize_modifiers(self.table("word_modifiers"))
 
     @cached_property
-    def scorer(self) -> Scorer:
+    def scorer(self):
+        """The broadcast scorer, or the join scorer for a lexicon beyond the broadcast bound."""
         lex_path = table_path(self.base_dir, "lexicon_entries")
         mod_path = table_path(self.base_dir, "word_modifiers")
         key = (self.spark.sparkContext.applicationId, lex_path, _file_stamp(lex_path), mod_path, _file_stamp(mod_path))
         if key not in _SCORERS:
-            _SCORERS[key] = Scorer(self.spark, self.lexicon(), self.modifiers())
+            _SCORERS[key] = build_scorer(self.spark, self.lexicon(), self.modifiers())
         return _SCORERS[key]
 
     def parsed(self) -> DataFrame:
