@@ -158,7 +158,8 @@ def test_sessions_match_brute_force(spark):
     rows += [(0, 10_000, "edge", t0, 0.1), (0, 10_001, "edge", t0 + timedelta(minutes=30), 0.2),
              (0, 10_002, "edge", t0 + timedelta(minutes=59), 0.3)]
     df = spark.createDataFrame(rows, "partition int, offset bigint, user string, broker_ts timestamp, s double").repartition(4)
-    got = sessions(df, "user", "broker_ts", [F.col("partition"), F.col("offset")], "s", 1800).collect()
+    # small blocks, so that many sessions span a block edge
+    got = sessions(df, "user", "broker_ts", [F.col("partition"), F.col("offset")], "s", 1800, block=16).collect()
     want, by_user = [], defaultdict(list)
     for p, o, u, ts, v in rows:
         by_user[u].append((ts, p, o, v))

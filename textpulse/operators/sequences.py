@@ -73,34 +73,47 @@ def rolling_mean(df: DataFrame, key: str, order: list[Column], value: str, size:
     )
 
 
-def sessions(df: DataFrame, key: str, ts: str, order: list[Column], value: str, gap_seconds: int) -> DataFrame:
-    """Sessions of each key: maximal runs of rows at most ``gap_seconds`` apart.
+def sessions(
+    df: DataFrame, key: str, ts: str, order: list[Column], value: str, gap_seconds: int, block: int = 1_000_000
+) -> DataFrame:
+    """Sessions of each key: maximal runs of rows less than ``gap_seconds`` apart.
 
     A gap of exactly ``gap_seconds`` starts a new session. Rows are numbered in
-    global (key, time) order; a row starts a session when the row numbered just
-    before it has another key or lies ``gap_seconds`` or more earlier, found by
-    an equi-join on the row number. Session numbers are the running count of
-    starts, summed per sorted partition and offset by the counts of earlier
-    partitions. Every step is balanced however many rows one key holds, and the
-    final per-session aggregation combines map-side.
+    global (key, time) order and cut into blocks of ``block`` numbers; each
+    block also receives the last row of the block before it. One window pass
+    per block finds each row's predecessor (a session starts at a new key or
+    after the gap) and counts starts so far; adding the starts of all earlier
+    blocks (one small row per block) gives every row a global session number.
+    Every window partition holds at most ``block + 1`` rows however many rows
+    one key has, and the per-session aggregation combines map-side.
 
     Returns (key, session_start, session_end, posts, mean) with session_end the
     last time plus the gap.
     """
-    numbered = number_rows(df.select(key, ts, value, *[c for c in order]), [F.col(key), F.col(ts), *order], keep_part=True)
-    prev = numbered.select((F.col("seq") + 1).alias("seq"), F.col(key).alias("_pkey"), F.col(ts).alias("_pts"))
-    flagged = numbered.join(prev, "seq", "left").withColumn(
-        "_begins",
-        (
-            F.col("_pkey").isNull()
-            | (F.col("_pkey") != F.col(key))
-            | (F.unix_micros(ts) - F.unix_micros("_pts") >= F.lit(gap_seconds * 1_000_000))
-        ).cast("long"),
+    numbered = number_rows(df.select(key, ts, value, *order), [F.col(key), F.col(ts), *order])
+    blk = F.floor(F.col("seq") / block)
+    home = numbered.withColumns({"_block": blk, "_halo": F.lit(False)})
+    halo = numbered.where(F.col("seq") % block == block - 1).withColumns({"_block": blk + 1, "_halo": F.lit(True)})
+    by_seq = Window.partitionBy("_block").orderBy("seq")
+    gap_us = F.lit(gap_seconds * 1_000_000)
+    begins = (
+        F.lag(key).over(by_seq).isNull()
+        | (F.lag(key).over(by_seq) != F.col(key))
+        | (F.unix_micros(ts) - F.unix_micros(F.lag(ts).over(by_seq)) >= gap_us)
     )
-    offsets = _part_offsets(flagged, F.col("_begins"))
-    running = F.sum("_begins").over(Window.partitionBy("_part").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0))
-    sessioned = flagged.withColumn("_local", running).join(F.broadcast(offsets), "_part").withColumn(
-        "_session", F.col("_start") + F.col("_local")
+    flagged = home.unionByName(halo).withColumn("_begins", begins.cast("long")).where(~F.col("_halo"))
+    running = F.sum("_begins").over(by_seq.rowsBetween(Window.unboundedPreceding, 0))
+    # One row per block, so the global window over blocks is small.
+    offsets = (
+        flagged.groupBy("_block")
+        .agg(F.sum("_begins").alias("_n"))
+        .withColumn("_start", F.sum("_n").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
+        .select("_block", F.coalesce("_start", F.lit(0)).alias("_start"))
+    )
+    sessioned = (
+        flagged.withColumn("_local", running)
+        .join(F.broadcast(offsets), "_block")
+        .withColumn("_session", F.col("_start") + F.col("_local"))
     )
     return sessioned.groupBy(key, "_session").agg(
         F.min(ts).alias("session_start"),
