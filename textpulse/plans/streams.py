@@ -102,12 +102,17 @@ def _minute_windows(rows: DataFrame) -> DataFrame:
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "posts", "negative", "mean_score")
 
 
+# How far broker times may run out of order across topic partitions before a
+# message would count as late; windows close only once the watermark passes.
+BROKER_DISORDER = "10 minutes"
+
+
 def tumbling_minute_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute counts, negative counts and mean sentiment on the input stream."""
     t = Tables(spark, base_dir)
     run = run_folder(spark, "tumbling_minute_sentiment")
     return A.final_windows(
-        spark, _message_rows(t, True), _message_rows(t, False), _minute_windows, "broker_ts", "1 minute", "1 minute",
+        spark, _message_rows(t, True), _message_rows(t, False), _minute_windows, "broker_ts", BROKER_DISORDER, "1 minute",
         os.path.join(run, "windows"), os.path.join(run, "checkpoint"), prepare=_add_score(t),
     )
 
