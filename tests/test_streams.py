@@ -111,3 +111,46 @@ def test_drop_retries_matches_greedy_rule(spark):
             last[pid] = sec
             want.append((pid, f"t{off}"))
     assert got == sorted(want)
+
+
+def _staged_topic(spark, sf001, parts=4):
+    """The input table staged as ``parts`` files in broker-time order, as a topic grows."""
+    from datetime import timezone
+
+    t = Tables(spark, sf001)
+    m = t.table("post_messages")
+    folder = tempfile.mkdtemp(prefix="staged-")
+    cuts = [datetime(2026, 5, 1, tzinfo=timezone.utc) + timedelta(days=8 * i) for i in range(1, parts)]
+    ts = F.col("timestamp")
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (ts >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (ts < F.lit(hi))
+        m.where(cond).coalesce(1).write.mode("append").parquet(folder)
+    return t, FolderTopic(folder, glob="*.parquet", files_per_trigger=1)
+
+
+def test_multi_batch_streams_equal_batch(spark, sf001):
+    from textpulse.streaming import aggregates as A
+    from textpulse.streaming.pipeline import read_topic_folder, run_pipeline
+
+    t, topic = _staged_topic(spark, sf001)
+    assert spark.read.parquet(topic.path).count() == t.table("post_messages").count()
+    run = tempfile.mkdtemp(prefix="multi-")
+    sink = FolderTopic(os.path.join(run, "out"))
+    await_completion(run_pipeline(spark, topic, sink, os.path.join(run, "ck"), t.scorer, {"availableNow": True}, EARLIEST))
+    got = read_topic_folder(spark, sink.path).collect()
+    want = score_messages(t.table("post_messages"), t.scorer).collect()
+    assert_same_rows(_parsed_json(got), _parsed_json(want))
+
+    stream = parse_messages(read_messages(spark, topic, start=EARLIEST, stream=True))
+    windows = A.final_windows(
+        spark, stream, parse_messages(t.table("post_messages")), streams._minute_windows, "broker_ts", "10 minutes",
+        "1 minute", os.path.join(run, "w"), os.path.join(run, "wck"),
+        prepare=lambda rows: rows.withColumn("sentiment_score", t.scorer.score("text")),
+    ).collect()
+    expected = streams._minute_windows(streams._scored_rows(t, False)).collect()
+    assert_same_rows([tuple(r) for r in windows], [tuple(r) for r in expected])
