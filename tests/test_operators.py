@@ -177,3 +177,41 @@ def test_sessions_match_brute_force(spark):
     assert_same_rows([tuple(r) for r in got], want, places=9)
     edge = sorted((r.session_start, r.posts) for r in got if r.user == "edge")
     assert [p for _, p in edge] == [1, 2]
+
+
+def test_propagation_equals_pairwise_cooccurrence(spark):
+    from textpulse.operators.tokens import propagate_valences
+
+    # made-up posts and lexicon
+    posts = ["good cake cake", "bad cake", "good good tea", "tea bad", "cake tea good", "xyz", "cake"]
+    lex = {"good": 2.0, "bad": -2.0}
+    df = spark.createDataFrame([(0, i, t) for i, t in enumerate(posts)], "partition int, offset bigint, text string")
+    lexdf = spark.createDataFrame(list(lex.items()), "token string, valence double")
+    got = {r.token: (r.valence, r.posts) for r in propagate_valences(df, lexdf, min_posts=1).collect()}
+    num, den, support = Counter(), Counter(), Counter()
+    for text in posts:
+        toks = text.split()
+        for u in set(t for t in toks if t not in lex):
+            support[u] += 1
+            for k in toks:
+                if k in lex:
+                    num[u] += lex[k]
+                    den[u] += 1
+    want = {u: (num[u] / den[u], support[u]) for u in support if den[u]}
+    assert got.keys() == want.keys()
+    for u in want:
+        assert math.isclose(got[u][0], want[u][0]) and got[u][1] == want[u][1]
+
+
+def test_learned_valences_follow_labels(spark):
+    from textpulse.operators.learning import token_valences
+
+    rows = [("great day", "positive"), ("great fun", "positive"), ("great", "positive"), ("awful day", "negative"),
+            ("awful", "negative"), ("awful fun", "negative"), ("plain day", "neutral")]
+    df = spark.createDataFrame(rows, "text string, human string")
+    lex = spark.createDataFrame([("great", 3.0)], "token string, valence double")
+    got = {r.token: r for r in token_valences(df, lex, min_posts=3).collect()}
+    assert set(got) == {"great", "awful", "day"}
+    assert got["great"].learned_valence == round(4.0 * 3 / 5, 4) and got["great"].lexicon_valence == 3.0
+    assert got["awful"].learned_valence == round(-4.0 * 3 / 5, 4)
+    assert got["day"].learned_valence == 0.0 and got["day"].posts == 3
