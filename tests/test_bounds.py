@@ -39,3 +39,39 @@ def test_top_tokens_are_the_most_frequent(spark, sf001):
     c100 = freq[min(100, len(freq)) - 1][0]
     assert all(top[tok] == occ for occ, tok in freq if tok in top)
     assert all(tok in top for occ, tok in freq if occ > c100)
+
+
+def _within_rank(values, q, got):
+    values = sorted(values)
+    n = len(values)
+    exact_rank = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return ranks and min(ranks) - 0.01 * n <= exact_rank <= max(ranks) + 0.01 * n
+
+
+def test_score_quantiles_within_rank_bound(spark, sf001):
+    from textpulse.functions.report import score4
+
+    rows = Tables(spark, sf001).scored().select("platform", score4("sentiment_score").alias("s")).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.platform, []).append(r.s)
+    for r in analytics.score_quantiles_by_platform(spark, sf001).collect():
+        vals = groups[r.platform]
+        assert r.posts == len(vals)
+        for q, got in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
+            assert _within_rank(vals, q, got), (r.platform, q)
+
+
+def test_latency_percentiles_within_rank_bound(spark, sf001):
+    from textpulse.plans import delivery
+
+    lat = delivery.end_to_end_latency(spark, sf001).collect()
+    days = {}
+    for r in lat:
+        days.setdefault(r.in_at.date(), []).append(r.latency_ms)
+    for r in delivery.latency_percentiles(spark, sf001).collect():
+        vals = days[r.day]
+        assert r.posts == len(vals)
+        for q, got in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            assert _within_rank(vals, q, got), (r.day, q)
