@@ -102,3 +102,15 @@ def test_bundled_default_lexicon(spark):
     df = spark.createDataFrame([(p, e) for p, e in PHRASES], "text string, expected double")
     for r in df.select("expected", F.round(scorer.score("text").cast("double"), 4).alias("s")).collect():
         assert r.s == r.expected
+
+
+def test_long_punctuation_runs_tokenize_in_linear_time(spark):
+    import time
+
+    # made-up junk text with very long punctuation runs
+    texts = ["a" + "!" * 60000 + "b good", "!" * 60000, "good " + "-" * 60000 + "x", ":" + ")" * 50000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    start = time.time()
+    got = [r.t for r in df.select(tokens("text").alias("t")).collect()]
+    assert time.time() - start < 30
+    assert got == [rules.tokenize(t) for t in texts]

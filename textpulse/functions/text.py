@@ -6,13 +6,17 @@ computed in the JVM agree with what the scorer sees.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Runs of space, tab, LF, CR and form feed separate tokens.
 TOKEN_SEPARATORS = "[ \\t\\n\\r\\f]+"
-# ASCII punctuation at either end of a token (Java's \p{Punct} is ASCII-only).
-EDGE_PUNCTUATION = "^\\p{Punct}+|\\p{Punct}+$"
+# The ASCII punctuation characters stripped from token ends. Trimming a
+# character set is linear in the token length, where an end-anchored regular
+# expression backtracks quadratically on long runs of punctuation.
+PUNCTUATION = string.punctuation
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +26,7 @@ def _col(c: str | Column) -> Column:
 def tokens(text: str | Column) -> Column:
     """Scorer tokens of a text in original case; empty array for null text."""
     parts = F.split(F.coalesce(_col(text), F.lit("")), TOKEN_SEPARATORS)
-    pairs = F.transform(parts, lambda raw: F.struct(raw.alias("raw"), F.regexp_replace(raw, EDGE_PUNCTUATION, "").alias("cut")))
+    pairs = F.transform(parts, lambda raw: F.struct(raw.alias("raw"), F.btrim(raw, F.lit(PUNCTUATION)).alias("cut")))
     chosen = F.transform(pairs, lambda p: F.when(F.length(p["cut"]) >= 2, p["cut"]).otherwise(p["raw"]))
     return F.filter(chosen, lambda t: F.length(t) >= 2)
 

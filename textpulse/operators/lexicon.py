@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.rules import BOOSTER, DAMPENER, NEGATOR
 
-# Unicode white space at either end of a string.
-_EDGE_SPACE = "(?U)^\\s+|\\s+$"
+# Unicode white space, as Python's str.isspace defines it, trimmed from both
+# ends of tokens and kinds (a character-set trim, linear in the length).
+WHITE_SPACE = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 # Kinds of modifier word, strongest claim first: a word listed as both a
 # negator and a booster acts as a negator.
 KIND_PRIORITY = (NEGATOR, BOOSTER, DAMPENER)
@@ -19,7 +20,7 @@ KIND_PRIORITY = (NEGATOR, BOOSTER, DAMPENER)
 def normalize_token(token: str | Column) -> Column:
     """A token trimmed of surrounding white space and lower-cased."""
     c = F.col(token) if isinstance(token, str) else token
-    return F.lower(F.regexp_replace(c, _EDGE_SPACE, ""))
+    return F.lower(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def read_word_table(spark: SparkSession, path: str | None, kind: str = "lexicon") -> DataFrame:

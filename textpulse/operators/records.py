@@ -120,15 +120,15 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     wins (null timestamps last, then by text, null last), which also removes
     exact repeats and earlier edits. ``versions`` counts the id's distinct rows.
     """
-    from textpulse.operators.lexicon import normalize_token
+    from textpulse.operators.lexicon import WHITE_SPACE, normalize_token
 
-    trimmed_platform = F.regexp_replace(F.col("platform"), "(?U)^\\s+|\\s+$", "")
+    trimmed_platform = F.btrim(F.col("platform"), F.lit(WHITE_SPACE))
     canon = F.coalesce(
         *[F.when(normalize_token("platform") == p.lower(), F.lit(p)) for p in PLATFORMS], trimmed_platform
     )
     rows = posts.select(
         "id",
-        F.regexp_replace(F.col("user"), "(?U)^\\s+|\\s+$", "").alias("user"),
+        F.btrim(F.col("user"), F.lit(WHITE_SPACE)).alias("user"),
         "text",
         canon.alias("platform"),
         "timestamp",
