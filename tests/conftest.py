@@ -9,7 +9,7 @@ from textpulse.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     root = tempfile.mkdtemp(prefix="textpulse-tests-")
-    session = build_session("local[8]", "textpulse-tests", shuffle_partitions=8, checkpoint_dir=os.path.join(root, "checkpoints"))
+    session = build_session("local[8]", "textpulse-tests", shuffle_partitions=8, checkpoint_dir=os.path.join(root, "checkpoints"), driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

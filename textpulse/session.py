@@ -16,9 +16,16 @@ def build_session(
     app_name: str = "textpulse",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
-    """A session with the settings these jobs assume: UTC time and AQE."""
+    """A session with the settings these jobs assume: UTC time and AQE.
+
+    ``driver_memory`` matters in local mode, where the driver JVM runs every
+    task; it only takes effect when no JVM is running yet.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_DIR_KEY, checkpoint_dir)
     if master:
