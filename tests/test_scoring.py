@@ -114,3 +114,20 @@ def test_long_punctuation_runs_tokenize_in_linear_time(spark):
     got = [r.t for r in df.select(tokens("text").alias("t")).collect()]
     assert time.time() - start < 30
     assert got == [rules.tokenize(t) for t in texts]
+
+
+def test_guarded_scorer_survives_failing_rows(spark):
+    from dataclasses import replace
+
+    import pytest as _pytest
+
+    # settings chosen so that every text with a sentiment word fails to score
+    broken = replace(rules.DEFAULT_SETTINGS, alpha=-1e9)
+    lex = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
+    mods = spark.createDataFrame(list(MODIFIERS.items()), "token string, kind string")
+    scorer = Scorer(spark, lex, mods, settings=broken)
+    df = spark.createDataFrame([("good day",), ("plain day",), (None,)], "text string")
+    got = [r.s for r in df.select(scorer.score_or_default("text").alias("s")).collect()]
+    assert got == [0.0, 0.0, 0.0]
+    with _pytest.raises(Exception):
+        df.select(scorer.score("text").alias("s")).collect()
