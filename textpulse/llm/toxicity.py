@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from textpulse.llm import text
 from textpulse.llm.labelled import held_out, training_texts
-from textpulse.llm.storage import Workspace, without
+from textpulse.llm.storage import Workspace
 from textpulse.sources.tables import read_table
 
 SIZES = (4, 5, 6)
@@ -185,4 +186,6 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
     """``docs`` without those that score at least ``threshold``; rows and columns else as they are."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    score = F.arrow_udf(lambda column: pa.array(shared.value.score(column)), DoubleType())
+    return docs.where(score(docs["text"]) < threshold)
