@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.llm.storage import Workspace
+from textpulse.llm.storage import Workspace, texts_of
 from textpulse.sources.tables import read_table
 
 #: Bytes of the first split; each later split takes four times as many.
@@ -100,7 +100,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     split = work.save(leaders.join(parts, "digit").select("id", "next_part", "goes_on").distinct())
     equal = [split.where("not goes_on").select("id", F.col("next_part").alias("group"))]
     open_ids = split.where("goes_on").select("id", F.col("next_part").alias("part"))
-    texts = docs.join(open_ids, docs.doc_id == open_ids.id).select("id", "part", "text")
+    texts = texts_of(docs, open_ids, "id").select("id", "part", "text")
     rows = work.save(texts.mapInArrow(_rest_of_text, "id long, part long, rest binary"))
 
     width = 4 * FIRST_BYTES

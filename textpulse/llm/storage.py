@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.session import run_folder
@@ -36,3 +36,27 @@ def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """``docs`` without the documents whose ``doc_id`` is in ``doc_ids``; all columns stay, whatever their names."""
     key = free_name(docs, "_left_out")
     return docs.join(doc_ids.select(doc_ids["doc_id"].alias(key)), docs["doc_id"] == F.col(key), "left_anti")
+
+
+#: Bits of the filter that :func:`texts_of` sends to all executors: 8 MB.
+FILTER_BITS = 1 << 26
+
+
+def texts_of(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) joined with the rows of ``ids`` whose ``key`` is the ``doc_id``.
+
+    A bitmap of fixed size keeps most other texts out of the shuffle. With more ids than
+    bits it keeps out less, but the result is the same.
+    """
+
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS)) + 1
+
+    bitmaps = ids.groupBy(F.bitmap_bucket_number(slot(key)).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot(key))).alias("_bits")
+    )
+    position = F.bitmap_bit_position(slot("doc_id"))
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.shiftright(position, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    may_match = F.expr("1").bitwiseAND(F.call_function("shiftright", byte, (position % 8).cast("int"))) == 1
+    named = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot("doc_id")) == F.col("_bucket")).where(may_match)
+    return named.select("doc_id", "text").join(ids, F.col("doc_id") == F.col(key))
