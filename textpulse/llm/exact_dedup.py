@@ -69,7 +69,7 @@ def _first_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rest_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rest = pc.binary_slice(_lowered(batch.column("text")).cast(pa.binary()), FIRST_BYTES)
+        rest = pa.array([t[FIRST_BYTES:] for t in _lowered(batch.column("text")).cast(pa.binary()).to_pylist()], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("part"), rest], ["id", "part", "rest"])
 
 
