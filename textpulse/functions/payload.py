@@ -63,13 +63,13 @@ def json_type(value: Column) -> Column:
 
 
 def serialize_record(*columns: str | Column) -> Column:
-    """The given columns as one JSON object in column order, omitting nulls."""
-    return F.to_json(F.struct(*[_col(c) for c in columns]))
+    """The given columns as one JSON object in column order, omitting nulls.
 
-
-def flatten_record(df, column: str = "record"):
-    """Lifts the fields of a parsed struct column to top-level columns."""
-    return df.select(f"{column}.*")
+    A timestamp or score that is not a finite number is written bare, as the
+    parsing rules accept it, and not as a string.
+    """
+    record = F.to_json(F.struct(*[_col(c) for c in columns]))
+    return F.regexp_replace(record, r'(?<!\\)"(timestamp|sentiment_score)":"(NaN|-?Infinity)"', '"$1":$2')
 
 
 def post_columns(struct: Column) -> list[Column]:
@@ -84,7 +84,6 @@ __all__ = [
     "json_object",
     "json_type",
     "serialize_record",
-    "flatten_record",
     "post_columns",
     "STRING_FIELDS",
 ]

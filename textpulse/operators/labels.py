@@ -77,9 +77,9 @@ def latest_post_rows(posts: DataFrame, extra: tuple[str, ...] = ("platform",)) -
 def labelled_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """Posts with a human majority label: id, text, platform and ``human``."""
     m = majority(votes(labels)).where(F.col("majority").isNotNull())
-    return latest_post_rows(posts).join(
-        m.select(F.col("post_id").alias("id"), F.col("majority").alias("human")), "id"
-    )
+    m = m.select(F.col("post_id").alias("id"), F.col("majority").alias("human"))
+    # Only labelled posts are grouped; the others never enter that shuffle.
+    return latest_post_rows(posts.join(m.select("id"), "id", "left_semi")).join(m, "id")
 
 
 def confusion(evaluated: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def token_valences(
     lexicon: DataFrame,
     text: str = "text",
     label: str = "human",
-    min_posts: int = 3,
+    min_posts: int = 1,
     prior_posts: float = 2.0,
     scale: float = 4.0,
 ) -> DataFrame:

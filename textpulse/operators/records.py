@@ -49,12 +49,9 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df
 
 
-spread_for_scoring = spread_over_cores
-
-
 def with_sentiment(df: DataFrame, scorer, text: str = "text", name: str = "sentiment_score") -> DataFrame:
     """Appends the text's sentiment score, keeping every row and column."""
-    return scorer.add_score(spread_for_scoring(df), text, name)
+    return scorer.add_score(df, text, name)
 
 
 def with_label(df: DataFrame, score: str = "sentiment_score", name: str = "label") -> DataFrame:

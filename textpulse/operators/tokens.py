@@ -140,7 +140,7 @@ def propagate_valences(
     df: DataFrame,
     lexicon: DataFrame,
     message_key: tuple[str, ...] = ("partition", "offset"),
-    min_posts: int = 3,
+    min_posts: int = 1,
     text: str = "text",
 ) -> DataFrame:
     """Valence estimates for unknown tokens from the known tokens they co-occur with.

@@ -51,8 +51,12 @@ class Tables:
         return spread_over_cores(df) if name in GROWING_TABLES else df
 
     def topic(self, name: str) -> FolderTopic:
-        """A table of messages seen as a topic folder (for streaming reads)."""
-        return FolderTopic(self.base_dir, glob=table_path("", name).lstrip("/"))
+        """A table of messages seen as a topic folder (for streaming reads).
+
+        A stream takes no single file as its path, but it does take a pattern, which
+        matches the table whether it is a file or a folder of part files.
+        """
+        return FolderTopic(table_path(self.base_dir, name)[:-1] + "[t]")
 
     def lexicon(self) -> DataFrame:
         return load_lexicon(self.table("lexicon_entries"))

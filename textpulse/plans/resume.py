@@ -1,6 +1,6 @@
 """Resume scenario for the scoring stream.
 
-The input table is staged into a topic folder in two parts, as if messages
+The input topic is staged into a topic folder in two parts, as if messages
 arrived over time: first the messages received before the split, then the
 rest. The library's pipeline runs three times on one checkpoint and sink.
 """

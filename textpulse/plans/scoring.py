@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from textpulse.functions.report import label_sentiment as label_of, score4
 from textpulse.functions.sentiment import Scorer
 from textpulse.operators import lexicon as lex
-from textpulse.operators.records import spread_for_scoring, with_sentiment as add_score
+from textpulse.operators.records import spread_over_cores, with_sentiment as add_score
 from textpulse.plans.context import Tables
 from textpulse.schemas import POST_FIELDS
 from textpulse.session import run_folder
@@ -52,7 +52,7 @@ def with_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_or_default(spark: SparkSession, base_dir: str) -> DataFrame:
     """A never-null score for every input message, whatever its text field holds."""
     t = Tables(spark, base_dir)
-    p = spread_for_scoring(t.parsed())
+    p = spread_over_cores(t.parsed())
     return p.select("partition", "offset", t.scorer.score_or_default("text").alias("sentiment_score"))
 
 
@@ -97,6 +97,6 @@ def rescore_with_trusted_lexicon(spark: SparkSession, base_dir: str) -> DataFram
     """Messages whose label changes when lexicon rows without raw ratings are dropped."""
     t = Tables(spark, base_dir)
     trusted = Scorer(spark, lex.load_lexicon(lex.trusted_entries(t.table("lexicon_entries"))), t.modifiers())
-    p = spread_for_scoring(t.parsed())
+    p = spread_over_cores(t.parsed())
     both = p.select("partition", "offset", t.scorer.score("text").alias("base_score"), trusted.score("text").alias("variant_score"))
     return both.where(label_of("base_score") != label_of("variant_score"))

@@ -53,7 +53,7 @@ def modifier_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.modifier_usage(t.parsed(), t.modifiers())
 
 
-def expand_lexicon_by_propagation(spark: SparkSession, base_dir: str, min_posts: int = 3) -> DataFrame:
+def expand_lexicon_by_propagation(spark: SparkSession, base_dir: str, min_posts: int = 1) -> DataFrame:
     """Valence estimates for unknown post tokens from co-occurring known tokens."""
     t = Tables(spark, base_dir)
     known = t.lexicon().union(t.modifiers().select("token", F.lit(None).cast("double").alias("valence")))

@@ -74,6 +74,8 @@ def read_messages(spark: SparkSession, endpoint: Endpoint, start=LATEST, stream:
         if since is not None:
             millis = str(int(since.timestamp() * 1000))
             reader = reader.option("startingTimestamp", millis)
+            # A partition without messages since then starts at its end.
+            reader = reader.option("startingOffsetsByTimestampStrategy", "latest")
         elif stream or start == EARLIEST:
             reader = reader.option("startingOffsets", start if stream else EARLIEST)
         df = reader.load()

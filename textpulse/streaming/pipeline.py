@@ -7,7 +7,6 @@ Restarting on the same checkpoint continues after the last committed batch.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textpulse.operators.records import parse_messages, to_messages
+from textpulse.operators.tables import path_exists
 from textpulse.schemas import POST_FIELDS
 from textpulse.sources.topics import EARLIEST, LATEST, Endpoint, read_messages, write_messages
 
@@ -56,7 +56,7 @@ def run_pipeline(
 
 def resume_pipeline(spark: SparkSession, source: Endpoint, sink: Endpoint, checkpoint: str, scorer, trigger: dict | None = None, **kw) -> StreamingQuery:
     """Restarts the scoring stream on an existing checkpoint."""
-    if not os.path.isdir(checkpoint) and "://" not in checkpoint:
+    if not path_exists(spark, checkpoint):
         raise FileNotFoundError(f"no checkpoint at {checkpoint}")
     return run_pipeline(spark, source, sink, checkpoint, scorer, trigger=trigger, start=EARLIEST, **kw)
 
@@ -68,7 +68,7 @@ def replay_pipeline(
 
     The checkpoint must be new: reusing one would resume instead of replay.
     """
-    if os.path.exists(checkpoint):
+    if path_exists(spark, checkpoint):
         raise FileExistsError(f"replay needs a new checkpoint, {checkpoint} exists")
     return run_pipeline(spark, source, sink, checkpoint, scorer, trigger=trigger, start=since, **kw)
 
