@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -23,8 +24,10 @@ from textpulse.sources.tables import read_table
 
 SIZES = (4, 5, 6)
 TABLE_BITS = 20
-#: N-grams that the classifier uses: those that tell most, by ratio and frequency.
+#: N-grams that the classifier uses: those that tell most, by ratio and frequency. Fewer than 65536.
 FEATURES = 20_000
+#: Filled cells of the training table that are worked on at a time.
+BLOCK_CELLS = 1 << 19
 #: Documents of a class that must hold an n-gram before it can be a feature.
 MIN_DOCS = 3
 TOXIC_SCORE = 0.7
@@ -85,27 +88,43 @@ def _feature_rows(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> It
         for first, n, rows, values in _present(batch.column("text"), features):
             ends = np.searchsorted(rows, np.arange(n + 1))
             for i in range(n):
-                found[first + i] = values[ends[i] : ends[i + 1]].astype(np.int32).tobytes()
+                found[first + i] = values[ends[i] : ends[i + 1]].astype(np.uint16).tobytes()
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "features"])
 
 
-def fit_logistic(rows: np.ndarray, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, decay: float = 1e-5, steps: int = 300) -> tuple[np.ndarray, float]:
+def _blocks(features: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """(rows, row within the block, feature) of the filled cells, for rows with about ``BLOCK_CELLS`` of them."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    first = 0
+    while first < len(lengths):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_CELLS, "right")) - 1)
+        yield slice(first, last), np.repeat(np.arange(last - first), lengths[first:last]), features[ends[first] : ends[last]]
+        first = last
+
+
+def fit_logistic(features: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, labels: np.ndarray, decay: float = 1e-5, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and bias of a regularised logistic regression on presence features of given sizes.
 
-    ``rows`` and ``features`` name the filled cells. Both classes weigh the same in all.
-    Accelerated gradient descent.
+    ``features`` names the filled cells row by row, ``lengths`` how many each row has. Both
+    classes weigh the same in all. Accelerated gradient descent, a block of rows at a time,
+    so that memory beyond ``features`` doesn't grow with them.
     """
     n = len(labels)
     weight = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
-    scale = sizes[features]
-    norm = np.bincount(rows, scale**2, minlength=n).max(initial=1.0)
-    rate = 4.0 / (norm + 1)
-    rate = min(1.0, 20 * rate)
+
+    def products(values: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` over each row's features."""
+        out = np.zeros(n)
+        for rows, row, feature in _blocks(features, lengths):
+            out[rows] = np.bincount(row, values[feature], minlength=rows.stop - rows.start)
+        return out
+
+    rate = min(1.0, 80.0 / (products(sizes**2).max(initial=1.0) + 1))
     w, b = np.zeros(len(sizes)), 0.0
     ahead_w, ahead_b, momentum = w, b, 1.0
     loss_before = np.inf
     for _ in range(steps):
-        z = np.bincount(rows, ahead_w[features] * scale, minlength=n) + ahead_b
+        z = products(ahead_w * sizes) + ahead_b
         p = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
         loss = weight @ (np.logaddexp(0, z) - labels * z) + decay / 2 * ahead_w @ ahead_w
         if loss > loss_before:  # too fast: start again from the last point with half the rate
@@ -113,7 +132,9 @@ def fit_logistic(rows: np.ndarray, features: np.ndarray, sizes: np.ndarray, labe
             continue
         loss_before = loss
         error = (p - labels) * weight
-        gradient = np.bincount(features, error[rows] * scale, minlength=len(sizes)) + decay * ahead_w
+        gradient = decay * ahead_w
+        for rows, row, feature in _blocks(features, lengths):
+            gradient += np.bincount(feature, error[rows][row], minlength=len(sizes)) * sizes
         next_w, next_b = ahead_w - rate * gradient, ahead_b - rate * error.sum()
         next_momentum = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         push = (momentum - 1) / next_momentum
@@ -156,10 +177,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     features[[r.slot for r in best]] = np.arange(1, len(best) + 1)
     ratios = np.array([0.0, *(r.ratio for r in best)])
     shared = docs.sparkSession.sparkContext.broadcast(features)
-    found = texts.mapInArrow(lambda b: _feature_rows(b, shared.value), "label int, features binary").collect()
-    filled = [np.frombuffer(r.features, np.int32) for r in found]
-    rows = np.repeat(np.arange(len(filled)), [len(f) for f in filled])
-    weights, bias = fit_logistic(rows, np.concatenate(filled), ratios, np.array([r.label for r in found], float))
+    found = texts.mapInArrow(lambda b: _feature_rows(b, shared.value), "label int, features binary").toArrow()
+    filled = np.concatenate([np.frombuffer(f.as_py(), np.uint16) for f in found["features"]])
+    lengths = pc.binary_length(found["features"]).to_numpy() // 2
+    weights, bias = fit_logistic(filled, lengths, ratios, found["label"].to_numpy().astype(float))
     return ToxicityModel(features, weights * ratios, bias)
 
 
