@@ -271,10 +271,10 @@ def _scores(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator[pa
             out[2].append(np.bincount(found.doc, logs[back], docs) + np.log10(model.end_count + EXTRA))
             out[3].append(np.bincount(owner, each, docs))
             beyond = ~known[back]
-            keys, times = np.unique(np.stack([found.doc[beyond].astype(np.uint64), hashes[back][beyond]]), axis=1, return_counts=True) if beyond.any() else (np.zeros((2, 0), np.uint64), np.zeros(0, np.int64))
-            rare_words.append(keys[1])
+            owners, words, times = text.count_pairs(found.doc[beyond], hashes[back][beyond])
+            rare_words.append(words)
             rare_times.append(times)
-            rare_docs[first + 1 : first + docs + 1] += np.bincount(keys[0].astype(np.int64), minlength=docs)
+            rare_docs[first + 1 : first + docs + 1] += np.bincount(owners, minlength=docs)
         n_tokens, n_known, counts, classes = (np.concatenate(c) if c else np.zeros(0) for c in out)
         structs = pa.StructArray.from_arrays(
             [pa.array(np.concatenate([np.zeros(0, np.uint64), *rare_words]).view(np.int64)), pa.array(np.concatenate([np.zeros(0, np.int64), *rare_times]).astype(np.int32))],

@@ -114,10 +114,23 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def unique_by(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (group, value) pairs in order; ``group`` must already be ascending."""
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting; ``numpy.unique`` hashes, which takes many times as long for large arrays."""
+    values = np.sort(values)
+    keep = np.ones(len(values), bool)
+    keep[1:] = values[1:] != values[:-1]
+    return values[keep]
+
+
+def count_pairs(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (group, value) pairs in order, and how often each occurs."""
     order = np.lexsort((value, group))
     group, value = group[order], value[order]
     keep = np.ones(len(value), bool)
     keep[1:] = (group[1:] != group[:-1]) | (value[1:] != value[:-1])
-    return group[keep], value[keep]
+    return group[keep], value[keep], np.diff(np.append(np.flatnonzero(keep), len(value)))
+
+
+def unique_by(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (group, value) pairs in order."""
+    return count_pairs(group, value)[:2]

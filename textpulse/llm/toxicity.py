@@ -57,7 +57,7 @@ def _present(column: pa.Array, features: np.ndarray | None = None) -> Iterator[t
 
     ``features`` maps slots to features from 1; slots that map to 0 are left out.
     """
-    for first, data, offsets in text.chunks(column):
+    for first, data, offsets in text.chunks(column, 1 << 18):
         rows, values = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for at, slots in _ngrams(data, offsets):
             if features is not None:
@@ -66,7 +66,7 @@ def _present(column: pa.Array, features: np.ndarray | None = None) -> Iterator[t
                 at, slots = at[used], slots[used]
             rows.append(np.searchsorted(offsets, at, "right") - 1)
             values.append(slots.astype(np.int64))
-        pairs = np.unique(np.concatenate(rows) << 32 | np.concatenate(values))
+        pairs = text.distinct(np.concatenate(rows) << 32 | np.concatenate(values))
         yield first, len(offsets) - 1, pairs >> 32, pairs & 0xFFFFFFFF
 
 
