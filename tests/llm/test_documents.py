@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from textpulse.llm import token_files
+from textpulse.llm import near_duplicates, token_files
 from textpulse.llm.decontamination import find_benchmark_passages, hit_words, remove_contaminated
 from textpulse.llm.exact_dedup import find_exact_copies
 from textpulse.llm.language_model import exchange_clusters, fit_class_model, score_texts
@@ -74,8 +74,9 @@ def test_exact_copies(spark, docs, nothing, one_row_without_id):
     assert [(r.keep_id, r.group_size) for r in twice] == [(110, 2)] * 2
 
 
-def test_near_duplicates(docs, nothing, one_row_without_id):
-    for width, similarity in ((5, 80), (3, 90)):
+def test_near_duplicates(docs, nothing, one_row_without_id, monkeypatch):
+    for width, similarity, block in ((5, 80, near_duplicates.BLOCK_SHINGLES), (3, 90, near_duplicates.BLOCK_SHINGLES), (5, 80, 100)):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
         sets = {}
         for i, t in TEXTS:
             w = re.findall(r"[^ \t-\r]+", lowered(t))
