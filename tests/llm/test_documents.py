@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from textpulse.llm import near_duplicates, token_files
+from textpulse.llm import language_model, near_duplicates, text, token_files
 from textpulse.llm.decontamination import find_benchmark_passages, hit_words, remove_contaminated
 from textpulse.llm.exact_dedup import find_exact_copies
 from textpulse.llm.language_model import exchange_clusters, fit_class_model, score_texts
@@ -215,6 +215,29 @@ def test_class_model(docs, nothing):
     assert all(np.isfinite(r.score) for r in score_texts(docs, empty, counts).collect())
 
 
+def test_rare_words_take_classes_from_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "WORD_UNITS", 20)
+    rng = random.Random(11)
+    # Two made-up languages whose rare words all end alike.
+    languages = [([f"{c}{i}" for i in range(10)], [f"{c}rare{i}zz" for i in range(150)]) for c in "ab"]
+    texts = [" ".join(x for w in rare for x in (*rng.choices(common, k=2), w)) for common, rare in languages for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "a1 arare1zz brare1zz new newer b1 arare2zz"])), "doc_id long, text string")
+    scores = []
+    for broadcast_words in (1_000, 20):
+        model, known = fit_class_model(docs.where("doc_id < 6"), 5, broadcast_words)
+        of = {r.word: r["class"] for r in known.collect()}
+        # Rounds end while up to a hundredth of the tokens would still move.
+        (a, in_a), (b, in_b) = (collections.Counter(of[word_hash(w)] for w in rare).most_common(1)[0] for _, rare in languages)
+        assert len(of) == 320 and a != b and min(in_a, in_b) >= 0.95 * 150
+        scores.append([r.score for r in score_texts(docs, model, known).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def word_hash(word):
+    data = np.frombuffer(word.encode(), np.uint8)
+    return text.words(data, np.array([0, len(data)]), text.NONSPACE).hashes().view(np.int64)[0]
+
+
 def test_exchange_finds_two_languages():
     bigrams = np.zeros((21, 21))
     bigrams[1:11, 1:11], bigrams[11:, 11:] = 5, 5

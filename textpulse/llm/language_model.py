@@ -1,12 +1,14 @@
 """Perplexity under a class-based bigram model.
 
 Exchange clustering assigns word units to classes: each unit moves to the class that
-most raises the likelihood of the class bigrams, until few still move. Frequent words are
-units of their own; all others share the unit of their last two bytes. A text's
-probability is the product of class transitions and of word emissions from the classes.
-
-The counts of all words stay in a table that grows with the corpus. Only those of the
-most frequent words, a fixed number, are broadcast; the rest are joined.
+most raises the likelihood of the class bigrams, until few still move. It begins with
+frequent words as units of their own and all others in the unit of their last two bytes;
+from there every word moves by its own neighbours. A text's probability is the product of
+class transitions and of word emissions from the classes.
+
+The counts and classes of all words stay in a table that grows with the corpus. Only those
+of the most frequent words, a fixed number, are broadcast; the rest are joined. A word that
+the corpus does not have takes the class that its last two bytes began with.
 """
 
 from __future__ import annotations
@@ -17,17 +19,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textpulse.llm import text
 from textpulse.llm.labelled import held_out
 from textpulse.llm.storage import Workspace
+from textpulse.llm.word_classes import exchange_words, look_up
 from textpulse.sources.tables import read_table
 
 CLASSES = 48
 WORD_UNITS, ENDING_UNITS = 1000, 500
-#: Words whose counts are broadcast, 12 bytes each.
+#: Words whose counts and classes are broadcast, 14 bytes each.
 BROADCAST_WORDS = 1_500_000
 #: Added to each word's count, and once per class for all unknown words.
 EXTRA = 0.5
@@ -182,13 +185,20 @@ class ClassModel:
     class_tokens: np.ndarray  # log10 of what a word's count is divided by, per class
     words: np.ndarray  # most frequent, hashes in order
     counts: np.ndarray
+    word_class: np.ndarray
     end_count: int
     tokens: int
     distinct: int
 
 
-def fit_class_model(docs: DataFrame, classes: int = CLASSES) -> tuple[ClassModel, DataFrame]:
-    """The model of the texts of ``docs``, and ``word`` (a 64-bit hash) with its count ``n`` for all words.
+def _first_classes(batches: Iterator[pa.RecordBatch], units: Units, unit_class: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        of = unit_class[units.of(batch.column("word").to_numpy().view(np.uint64), batch.column("ending").to_numpy())]
+        yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(of.astype(np.int32))], ["word", "class"])
+
+
+def fit_class_model(docs: DataFrame, classes: int = CLASSES, broadcast_words: int = BROADCAST_WORDS) -> tuple[ClassModel, DataFrame]:
+    """The model of the texts of ``docs``, and ``word`` (a 64-bit hash) with its count ``n`` and ``class`` for all words.
 
     Words end at white space and are compared without regard to the case of A-Z. Each
     text ends with a token of its own.
@@ -200,7 +210,7 @@ def fit_class_model(docs: DataFrame, classes: int = CLASSES) -> tuple[ClassModel
     counts = work.save(counts.agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
     ends = docs.count()
     by_count = counts.orderBy(F.desc("n"), "word")
-    frequent = by_count.limit(BROADCAST_WORDS).select("word", "n").toArrow()
+    frequent = by_count.limit(broadcast_words).select("word", "n").toArrow()
     words, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
 
     top = np.sort(words[np.argsort(-n, kind="stable")[:WORD_UNITS]])
@@ -221,64 +231,68 @@ def fit_class_model(docs: DataFrame, classes: int = CLASSES) -> tuple[ClassModel
     member = np.zeros((units.size, classes))
     member[np.arange(units.size), unit_class] = 1
     between = member.T @ bigrams @ member
+    total = counts.agg(F.sum("n"), F.count("*")).first()
+    start = counts.select("word", "ending").mapInArrow(lambda b: _first_classes(b, shared.value, unit_class), "word long, class int")
+    least = int(n.min()) if len(n) else 0
+    last = int(words[n == least].view(np.int64).max()) if len(n) else 0
+    near = counts.where((F.col("n") > least) | ((F.col("n") == least) & (F.col("word") <= last))).select("word")
+    word_classes, between = exchange_words(docs, work.save(start), near, between, total[1], work)
+
     share = (between.sum(0) + EXTRA) / (between.sum() + EXTRA * classes)
     transition = np.log10((between + share) / (between.sum(1, keepdims=True) + 1))
-
-    class_of_ending = spark.createDataFrame(
-        [(e, int(unit_class[u])) for e, u in enumerate(ending_unit.tolist()) if u > 1] or [(0, int(unit_class[1]))], "ending long, class long"
-    )
-    rare = counts.join(own, "word", "left_anti").join(F.broadcast(class_of_ending), "ending", "left")
-    rare = rare.groupBy(F.coalesce("class", F.lit(int(unit_class[1]))).alias("class")).agg(F.count("*").alias("words")).collect()
-    distinct = np.bincount(unit_class[2 : 2 + len(top)], minlength=classes).astype(float)
-    for r in rare:
-        distinct[r["class"]] += r.words
+    distinct = np.zeros(classes)
+    for r in word_classes.groupBy("class").agg(F.count("*").alias("words")).collect():
+        distinct[r["class"]] = r.words
     class_tokens = np.log10(between.sum(0) + EXTRA * (distinct + 1))
     class_tokens[0] = np.log10(ends + EXTRA)
 
-    total = counts.agg(F.sum("n"), F.count("*")).first()
+    known = work.save(counts.select("word", "n").join(word_classes, "word"))
+    frequent = known.join(near, "word", "left_semi").toArrow()
+    words = frequent["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = ClassModel(units, unit_class, transition, class_tokens, words[order], n[order].astype(np.int32), ends, (total[0] or 0) + ends, total[1] + (ends > 0))
-    return model, counts.select("word", "n")
+    n, of = frequent["n"].to_numpy()[order].astype(np.int32), frequent["class"].to_numpy()[order].astype(np.int16)
+    model = ClassModel(units, unit_class, transition, class_tokens, words[order], n, of, ends, (total[0] or 0) + ends, total[1] + (ends > 0))
+    return model, known
 
 
-_SCORES = "row long, doc_id long, n_tokens long, n_known long, counts double, classes double, rare array<struct<word:long,times:int>>"
+_SCORES = "row long, doc_id long, n_tokens long, n_known long, counts double, classes double, rare array<struct<word:long,place:int,first:int,before:int,after:int>>"
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator[pa.RecordBatch]:
-    """Per document the parts of its score that need no join, and its words beyond the broadcast counts."""
+    """Per document the parts of its score that need no join, and its words beyond the broadcast counts.
+
+    Those come with their place, the class to take if the corpus does not have them, and the
+    classes of both neighbours, -1 for a neighbour of the same kind.
+    """
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
         out: list[list[np.ndarray]] = [[], [], [], []]
-        rare_words, rare_times, rare_docs = [], [], np.zeros(batch.num_rows + 1, np.int64)
+        rare: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(5)]
+        rare_docs = np.zeros(batch.num_rows + 1, np.int64)
         for first, data, offsets in text.chunks(batch.column("text")):
             docs = len(offsets) - 1
             found = text.words(data, offsets, text.NONSPACE)
             hashes, at, back = np.unique(found.hashes(), return_index=True, return_inverse=True)
-            units = model.units.of(hashes, _endings(found)[at])
-            count = np.full(len(hashes), -1)
-            if len(model.words) and len(hashes):
-                place = np.minimum(np.searchsorted(model.words, hashes), len(model.words) - 1)
-                count = np.where(model.words[place] == hashes, model.counts[place], -1)
+            count = look_up(model.words, model.counts, hashes)
             known = count > 0
-            tokens, ends = _sequences(found, units[back], docs)
-            classes = model.unit_class[tokens]
-            before = np.concatenate([[0], classes[:-1]])
-            each = model.transition[before, classes] - model.class_tokens[classes]
+            tokens, ends = _sequences(found, np.where(known, look_up(model.words, model.word_class, hashes), -1)[back], docs)
+            before = np.concatenate([[0], tokens[:-1]])
+            each = np.where((before < 0) | (tokens < 0), 0, model.transition[before, tokens] - model.class_tokens[tokens])
             owner = np.repeat(np.arange(docs), np.diff(np.concatenate([[0], ends + 1])))
             logs = np.where(known, np.log10(np.maximum(count, 0) + EXTRA), 0)
             out[0].append(np.diff(found.first) + 1)
             out[1].append(np.bincount(found.doc, known[back], docs) + (model.end_count > 0))
             out[2].append(np.bincount(found.doc, logs[back], docs) + np.log10(model.end_count + EXTRA))
             out[3].append(np.bincount(owner, each, docs))
+            place = np.flatnonzero(tokens < 0)
             beyond = ~known[back]
-            owners, words, times = text.count_pairs(found.doc[beyond], hashes[back][beyond])
-            rare_words.append(words)
-            rare_times.append(times)
-            rare_docs[first + 1 : first + docs + 1] += np.bincount(owners, minlength=docs)
+            first_class = model.unit_class[model.units.of(hashes, _endings(found)[at])][back][beyond]
+            for column, values in zip(rare, (hashes[back][beyond].view(np.int64), place, first_class, before[place], tokens[place + 1])):
+                column.append(values)
+            rare_docs[first + 1 : first + docs + 1] += np.bincount(found.doc[beyond], minlength=docs)
         n_tokens, n_known, counts, classes = (np.concatenate(c) if c else np.zeros(0) for c in out)
         structs = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([np.zeros(0, np.uint64), *rare_words]).view(np.int64)), pa.array(np.concatenate([np.zeros(0, np.int64), *rare_times]).astype(np.int32))],
-            ["word", "times"],
+            [pa.array(np.concatenate(c), pa.int32() if k else pa.int64()) for k, c in enumerate(rare)], ["word", "place", "first", "before", "after"]
         )
         yield pa.RecordBatch.from_arrays(
             [
@@ -305,13 +319,19 @@ def score_texts(docs: DataFrame, model: ClassModel, word_counts: DataFrame) -> D
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     parts = Workspace(docs.sparkSession, "text-scores").save(docs.mapInArrow(lambda b: _scores(b, shared.value), _SCORES))
-    rare = parts.select("row", F.inline("rare")).join(word_counts, "word", "left")
+    rare = parts.select("row", F.inline("rare")).join(word_counts, "word", "left").withColumn("class", F.coalesce("class", "first"))
+    steps = F.lit((model.transition - model.class_tokens).reshape(-1))
+    size = len(model.transition)
+    earlier = F.lag("class").over(Window.partitionBy("row").orderBy("place"))
+    rare = rare.withColumn("before", F.when(F.col("before") < 0, earlier).otherwise(F.col("before")))
+    onward = F.when(F.col("after") < 0, 0.0).otherwise(F.get(steps, F.col("class") * size + F.col("after")))
     rare = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + EXTRA)).alias("rare_counts"),
+        F.count("n").alias("rare_known"),
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + EXTRA)).alias("rare_counts"),
+        F.sum(F.get(steps, F.col("before") * size + F.col("class")) + onward).alias("rare_classes"),
     )
     counts = F.col("counts") + F.coalesce("rare_counts", F.lit(0.0))
-    score = counts + F.col("classes")
+    score = counts + F.col("classes") + F.coalesce("rare_classes", F.lit(0.0))
     return parts.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
