@@ -162,9 +162,10 @@ def test_word_by_word_ids_are_those_of_the_text(encoder):
     assert encoder.encode(texts) == want
 
 
-def test_packing(docs, nothing, encoder):
+def test_packing(docs, nothing, one_row_without_id, encoder):
     ids = {i: encoder.encode([t or ""])[0] + bytes(4) for i, t in TEXTS}
-    rows = pack_documents(docs, tokenizer_file(), length=64, open_windows=3).collect()
+    ids[None] = encoder.encode(["text"])[0] + bytes(4)
+    rows = pack_documents(docs.union(one_row_without_id), tokenizer_file(), length=64, open_windows=3).collect()
     sequences, pieces = collections.defaultdict(list), collections.defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, len(r.ids) // 4))

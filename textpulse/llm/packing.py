@@ -33,7 +33,7 @@ _KINDS = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(
 class Piece:
     """Consecutive token ids of one document, four bytes each."""
 
-    doc_id: int
+    doc_id: int | None
     start: int
     ids: bytes
     doc_tokens: int
@@ -153,11 +153,11 @@ def pack_documents(
     unsigned 32-bit integers), ``doc_tokens`` (ids of the document with ``end_id``),
     ``sequence_id`` and ``offset`` (ids before it in the sequence). Each id is in exactly one
     piece. Only the last windows of the second step can be shorter than ``length``. A repeated
-    row is packed as a document of its own.
+    row is packed as a document of its own, and so is one without a ``doc_id``; its pieces have none.
     """
     work = Workspace(docs.sparkSession, "packing")
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
     first = work.save(docs.mapInArrow(lambda b: _pack_texts(b, shared.value, end_id, length, open_windows), _SCHEMA))
     task = F.shiftright("sequence", 33)
     rest = first.where("not closed")
