@@ -8,3 +8,10 @@ Conventions shared by the operators:
 * Inputs may carry further columns of any name; only the named ones are read.
 * Intermediate results go to the shared folder named by ``spark.checkpoint.dir``.
 """
+
+from pyspark import cloudpickle
+
+import textpulse
+
+# Python workers may not have this package on their path, so its functions travel with the task.
+cloudpickle.register_pickle_by_value(textpulse)

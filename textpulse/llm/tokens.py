@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import sys
+import types
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 
 import numpy as np
 
+T = TypeVar("T")
+
 
 def tokenizer_file(folder: str | None = None) -> str:
     """The JSON text of the byte-level BPE tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -14,6 +19,42 @@ def tokenizer_file(folder: str | None = None) -> str:
         return f.read()
 
 
+def kept_in_worker(make: Callable[[str], T], tokenizer_json: str) -> T:
+    """``make(tokenizer_json)``, which this Python worker keeps from task to task; one object for each ``make``.
+
+    This package travels to the workers with every task, so its own globals start anew there each time.
+    """
+    kept = sys.modules.setdefault("_kept_in_worker", types.ModuleType("_kept_in_worker")).__dict__
+    if kept.get(make.__qualname__, (None,))[0] != tokenizer_json:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        kept[make.__qualname__] = tokenizer_json, make(tokenizer_json)
+    return kept[make.__qualname__][1]
+
+
+class Memory:
+    """Values of recently used short keys, at most twice ``size``; the longest unused half goes at once."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def get(self, key: str) -> bytes | None:
+        value = self.recent.get(key)
+        if value is None:
+            value = self.older.get(key)
+            if value is not None:
+                self.put(key, value)
+        return value
+
+    def put(self, key: str, value: bytes) -> None:
+        if len(key) > 64:
+            return
+        if len(self.recent) >= self.size:
+            self.older, self.recent = self.recent, {}
+        self.recent[key] = value
+
+
 def _ids(encoding) -> bytes:
     return np.array(encoding.ids, np.uint32).tobytes()
 
@@ -24,32 +65,31 @@ class TextEncoder:
     The split pattern of byte-level BPE never joins characters across the start of white
     space, so the ids of words with their leading space or line feed, one after the
     other, are those of the text. Texts with other runs of white space are encoded
-    whole. About ``remembered`` words are kept.
+    whole. The ids of about ``remembered`` words are kept, those used recently longest.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 800_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.remembered = remembered
-        self.known: dict[str, bytes] = {}
+        self.known = Memory(remembered)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
         texts = list(texts)
         # A line feed before each text makes its first word one of those that start a line.
         split = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
-        new = set().union(*split).difference(self.known)
-        new = [word for word in new if word and len(word) <= 64 and not word[-1].isspace()]
-        if len(self.known) + len(new) > self.remembered:
-            self.known = {}
-            new = [word for word in set().union(*split) if word and len(word) <= 64 and not word[-1].isspace()]
+        words = set().union(*split).difference(self.known.recent)
+        new = [w for w in words if w and len(w) <= 64 and not w[-1].isspace() and self.known.get(w) is None]
         spaced = [word if word[0] == "\n" else " " + word for word in new]
-        self.known.update(zip(new, map(_ids, self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False))))
+        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)):
+            self.known.put(word, _ids(encoding))
         out = []
         for text, words in zip(texts, split):
-            ids = [*map(self.known.get, words)]
+            ids = [*map(self.known.recent.get, words)]
+            if None in ids:
+                ids = [*map(self.known.get, words)]
             if None in ids:
                 out.append(_ids(self.tokenizer.encode(text, add_special_tokens=False)))
             else:
@@ -57,12 +97,6 @@ class TextEncoder:
         return out
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
-
-
 def shared_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of this Python worker, kept from task to task for what it remembers."""
-    if tokenizer_json not in _ENCODERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-        _ENCODERS[tokenizer_json] = TextEncoder(tokenizer_json)
-    return _ENCODERS[tokenizer_json]
+    return kept_in_worker(TextEncoder, tokenizer_json)
