@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm.text import slices
-from textpulse.llm.tokens import Memory, kept_in_worker
+from textpulse.llm.tokens import Memory
+from textpulse.llm.workers import kept_in_worker
 from textpulse.sources.tables import read_table
 
 #: Shift of the last letter of a word, so that a letter with the end mark is a letter of its own.

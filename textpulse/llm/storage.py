@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
+from typing import Any
+
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,16 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def share(df: DataFrame, value: Any) -> Broadcast:
+    """``value`` for all tasks over ``df``, with its classes, which workers may be unable to import."""
+    return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def shared(value: Broadcast) -> Any:
+    """In a task, what :func:`share` was given."""
+    return pickle.loads(value.value)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer one if ``df`` has a column of that name."""
     taken = {c.lower() for c in df.columns}

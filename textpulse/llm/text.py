@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from textpulse.llm.workers import kept_in_worker
+
 CHUNK_BYTES = 1 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -61,7 +62,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BY
                 yield batch.slice(first, last - first)
 
 
-@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for factor in (_BASE, _INVERSE):
@@ -90,7 +90,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
         size = 1 << max(20, int(len(self.data)).bit_length())
-        power, inverse = _powers(size)
+        power, inverse = kept_in_worker(_powers, size)
         total = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(self.data * power[: len(self.data)], out=total[1:])
         return mix((total[self.end] - total[self.start]) * inverse[self.start])

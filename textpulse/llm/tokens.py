@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
-import types
-from collections.abc import Callable, Iterable
-from typing import TypeVar
+from collections.abc import Iterable
 
 import numpy as np
 
-T = TypeVar("T")
+from textpulse.llm.workers import kept_in_worker
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -19,18 +16,6 @@ def tokenizer_file(folder: str | None = None) -> str:
         return f.read()
 
 
-def kept_in_worker(make: Callable[[str], T], tokenizer_json: str) -> T:
-    """``make(tokenizer_json)``, which this Python worker keeps from task to task; one object for each ``make``.
-
-    This package travels to the workers with every task, so its own globals start anew there each time.
-    """
-    kept = sys.modules.setdefault("_kept_in_worker", types.ModuleType("_kept_in_worker")).__dict__
-    if kept.get(make.__qualname__, (None,))[0] != tokenizer_json:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-        kept[make.__qualname__] = tokenizer_json, make(tokenizer_json)
-    return kept[make.__qualname__][1]
-
-
 class Memory:
     """Values of recently used short keys, at most twice ``size``; the longest unused half goes at once."""
 
@@ -71,6 +56,7 @@ class TextEncoder:
     def __init__(self, tokenizer_json: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known = Memory(remembered)
