@@ -5,9 +5,11 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from textpulse.functions.payload import decode_payload
+from textpulse.functions.report import score4
 from textpulse.plans import streams
 from textpulse.plans.context import Tables
 from textpulse.sources.topics import EARLIEST, FolderTopic, read_messages
@@ -40,11 +42,17 @@ def test_replay_starts_at_broker_time(spark, sf001):
     assert_same_rows(_parsed_json(got), _parsed_json(want))
 
 
+def _minutes(t):
+    """Minute windows of the whole input, grouped at once."""
+    scored = t.scored().select(F.window("broker_ts", "1 minute").alias("w"), score4("sentiment_score").alias("s"))
+    agg = scored.groupBy("w").agg(F.count("*").alias("n"), F.count_if(F.col("s") < -0.05).alias("neg"), F.avg("s").alias("mean"))
+    return [tuple(r) for r in agg.select("w.start", "w.end", "n", "neg", "mean").collect()]
+
+
 def test_minute_windows_equal_batch(spark, sf001):
     t = Tables(spark, sf001)
     got = streams.tumbling_minute_sentiment(spark, sf001).collect()
-    want = streams._minute_windows(streams._scored_rows(t, False)).collect()
-    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want])
+    assert_same_rows([tuple(r) for r in got], _minutes(t))
 
 
 def test_event_time_windows_cover_all(spark, sf001):
@@ -71,18 +79,21 @@ def test_report_stream_equals_batch(spark, sf001):
     assert sorted(r.line for r in got) == sorted(r.line for r in want)
 
 
-def test_latency_join_equals_batch(spark, sf001):
-    t = Tables(spark, sf001)
-    got = streams.stream_latency_join(spark, sf001).collect()
+def _latency_pairs(t):
     i = parse_messages(t.table("post_messages")).where(F.col("id").isNotNull()).alias("i")
     o = t.table("scored_messages").where(F.col("key").isNotNull()).select(decode_payload("key").alias("k"), "partition", "offset", "timestamp").alias("o")
     cond = (F.col("i.id") == F.col("o.k")) & (F.col("o.timestamp") >= F.col("i.broker_ts")) & (
         F.col("o.timestamp") <= F.col("i.broker_ts") + F.expr("INTERVAL 1 HOUR"))
-    want = i.join(o, cond).select(
+    pairs = i.join(o, cond).select(
         "i.partition", "i.offset", "o.partition", "o.offset", "i.id",
         ((F.unix_micros("o.timestamp") - F.unix_micros("i.broker_ts")) / 1000.0),
-    ).collect()
-    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want])
+    )
+    return [tuple(r) for r in pairs.collect()]
+
+
+def test_latency_join_equals_batch(spark, sf001):
+    t = Tables(spark, sf001)
+    assert_same_rows([tuple(r) for r in streams.stream_latency_join(spark, sf001).collect()], _latency_pairs(t))
 
 
 def test_drop_retries_matches_greedy_rule(spark):
@@ -134,7 +145,6 @@ def _staged_topic(spark, sf001, parts=4):
 
 
 def test_multi_batch_streams_equal_batch(spark, sf001):
-    from textpulse.streaming import aggregates as A
     from textpulse.streaming.pipeline import read_topic_folder, run_pipeline
 
     t, topic = _staged_topic(spark, sf001)
@@ -146,11 +156,33 @@ def test_multi_batch_streams_equal_batch(spark, sf001):
     want = score_messages(t.table("post_messages"), t.scorer).collect()
     assert_same_rows(_parsed_json(got), _parsed_json(want))
 
-    stream = parse_messages(read_messages(spark, topic, start=EARLIEST, stream=True))
-    windows = A.final_windows(
-        spark, stream, parse_messages(t.table("post_messages")), streams._minute_windows, "broker_ts", "10 minutes",
-        "1 minute", os.path.join(run, "w"), os.path.join(run, "wck"),
-        prepare=lambda rows: rows.withColumn("sentiment_score", t.scorer.score("text")),
-    ).collect()
-    expected = streams._minute_windows(streams._scored_rows(t, False)).collect()
-    assert_same_rows([tuple(r) for r in windows], [tuple(r) for r in expected])
+
+def _late_topic(spark, base_dir, order):
+    """A folder of tables whose messages come in four files, by broker time backwards or by topic partition."""
+    folder = tempfile.mkdtemp(prefix="late-")
+    for name in ("post_messages", "scored_messages"):
+        messages = Tables(spark, base_dir).table(name)
+        part = F.pmod("partition", F.lit(4)) if order == "partition" else F.least(F.floor((31 - F.dayofmonth("timestamp")) / 8), F.lit(3))
+        for k in range(4):
+            messages.where(part == k).coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+    for name in ("lexicon_entries", "word_modifiers"):
+        os.symlink(os.path.join(base_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("order", ["time backwards", "partition"])
+def test_no_late_message_is_lost(spark, sf001, order, monkeypatch):
+    """One file per micro-batch gives the results of the whole table at once."""
+    folder = _late_topic(spark, sf001, order)
+    monkeypatch.setattr(Tables, "topic", lambda t, name: FolderTopic(os.path.join(t.base_dir, f"{name}.parquet"), files_per_trigger=1))
+    t = Tables(spark, sf001)
+    assert_same_rows([tuple(r) for r in streams.tumbling_minute_sentiment(spark, folder).collect()], _minutes(t))
+
+    hours = streams.spikes(streams.window_sums(t.scored(), "broker_ts", "1 hour")).collect()
+    assert hours
+    assert_same_rows([tuple(r) for r in streams.negative_spike_alerts(spark, folder).collect()], [tuple(r) for r in hours])
+
+    counts = streams._five_minute_counts(streams._post_time_rows(t.table("post_messages"))).collect()
+    assert_same_rows([tuple(r) for r in streams.event_time_window_counts(spark, folder).collect()], [tuple(r) for r in counts])
+
+    assert_same_rows([tuple(r) for r in streams.stream_latency_join(spark, folder).collect()], _latency_pairs(t))

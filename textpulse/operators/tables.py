@@ -1,18 +1,17 @@
 """Writing result tables: day-partitioned exports and keyed merges.
 
-Both write plain parquet folders. A merge writes a new version folder next to
-the previous ones, so readers never see a half-written table and rerunning a
-merge only adds an identical version.
+Both write plain parquet folders. A merge adds a folder with its own rows next to
+the previous ones, so readers never see a half-written table.
 """
 
 from __future__ import annotations
 
-import os
-import re
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textpulse.operators.batchlog import BatchLog
 from textpulse.schemas import POST_FIELDS
 
 
@@ -31,57 +30,53 @@ def export_by_day(rows: DataFrame, path: str, day: str = "day") -> None:
     )
 
 
-_VERSION = re.compile(r"^version=(\d+)$")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system it names."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    found = []
-    for status in fs.listStatus(hpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+def append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+    """Appends the rows whose ``key`` the table at ``path`` lacks, so that running it again adds nothing.
+
+    ``rows`` must not repeat a key. Keys are compared with nulls being equal.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        there = spark.read.schema(rows.schema).parquet(path).select(*[F.col(k).alias(f"_there_{k}") for k in key])
+        same = [F.col(k).eqNullSafe(F.col(f"_there_{k}")) for k in key]
+        rows = rows.join(there, reduce(Column.__and__, same), "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+#: Rows of a keyed score table, with the message that each comes from.
+SCORES = "id string, user string, text string, platform string, timestamp double, sentiment_score float, updated_at timestamp, src_partition int, src_offset long"
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a merged table."""
-    versions = _versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no table versions under {path}")
-    return spark.read.parquet(os.path.join(path, f"version={versions[-1]:06d}"))
+def _latest(rows: DataFrame) -> DataFrame:
+    """For each id, the row of its latest message by broker time, partition and offset."""
+    order = ["updated_at", "src_partition", "src_offset"]
+    rest = [c for c in rows.columns if c not in ("id", *order)]
+    return rows.groupBy("id").agg(F.max(F.struct(*order, *rest)).alias("_m")).select("id", "_m.*").select(*rows.columns)
 
 
-def merge_latest(batch: DataFrame, path: str, key: str = "id") -> None:
-    """Merges scored messages into the table at ``path``, keyed by ``key``.
+class ScoreTable:
+    """Scored posts keyed by id, of which the latest message counts.
 
-    ``batch`` holds parsed, scored messages (with broker_ts, partition and
-    offset). For every key the row from the latest message by (broker time,
-    partition, offset) wins, whether it was already in the table or is new;
-    merging the same batch twice gives the same table.
+    A merge writes only the rows of its batch; readers merge them with what was there. Merging a
+    batch again changes nothing. ``compact`` keeps reading fast when many batches have come.
     """
-    spark = batch.sparkSession
-    fields = [c for c in (*POST_FIELDS, "sentiment_score") if c != key]
-    incoming = batch.select(
-        key, *fields, F.col("broker_ts").alias("updated_at"),
-        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"),
-    )
-    versions = _versions(spark, path)
-    if versions:
-        current = spark.read.parquet(os.path.join(path, f"version={versions[-1]:06d}"))
-        incoming = current.unionByName(incoming)
-    latest = F.max(F.struct("updated_at", "src_partition", "src_offset", *fields))
-    merged = incoming.groupBy(key).agg(latest.alias("_m")).select(key, "_m.*")
-    merged = merged.select(key, *fields, "updated_at", "src_partition", "src_offset")
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("errorifexists").parquet(os.path.join(path, f"version={nxt:06d}"))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = BatchLog(spark, path, SCORES)
+
+    def merge(self, batch: DataFrame, number: int | None = None) -> None:
+        """Adds parsed, scored messages (with broker_ts, partition and offset); a stream gives its batch ``number``."""
+        origin = [F.col("broker_ts").alias("updated_at"), F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset")]
+        self.log.append(_latest(batch.where("id is not null").select(*POST_FIELDS, "sentiment_score", *origin)), number)
+
+    def read(self) -> DataFrame:
+        return _latest(self.log.read())
+
+    def compact(self) -> None:
+        self.log.compact(_latest)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.payload import decode_payload
 from textpulse.operators import delivery as D
-from textpulse.operators.tables import export_by_day, merge_latest, read_latest
+from textpulse.operators.tables import ScoreTable, export_by_day
 from textpulse.plans.context import Tables
 from textpulse.schemas import POST_FIELDS
 from textpulse.session import run_folder
@@ -118,11 +118,10 @@ UPSERT_SPLIT = datetime(2026, 5, 16, tzinfo=timezone.utc)
 def upsert_scores_table(spark: SparkSession, base_dir: str, split: datetime = UPSERT_SPLIT) -> DataFrame:
     """Merges scored posts into a table keyed by id in two batches; the latest message wins."""
     t = Tables(spark, base_dir)
-    scored = t.scored(F.col("id").isNotNull())
-    path = os.path.join(run_folder(spark, "upsert_scores_table"), "scores")
-    for batch in (scored.where(F.col("broker_ts") < F.lit(split)), scored.where(F.col("broker_ts") >= F.lit(split))):
-        merge_latest(batch, path)
-    return read_latest(spark, path).select(*POST_FIELDS, "sentiment_score", "updated_at")
+    table = ScoreTable(spark, os.path.join(run_folder(spark, "upsert_scores_table"), "scores"))
+    for batch in (F.col("broker_ts") < F.lit(split), F.col("broker_ts") >= F.lit(split)):
+        table.merge(t.scored(F.col("id").isNotNull() & batch))
+    return table.read().select(*POST_FIELDS, "sentiment_score", "updated_at")
 
 
 def export_scored_posts_daily(spark: SparkSession, base_dir: str) -> DataFrame:

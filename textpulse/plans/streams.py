@@ -8,6 +8,7 @@ returns what it wrote, read back.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from textpulse.functions.payload import decode_payload
 from textpulse.functions.report import NEGATIVE, label_sentiment, score4
-from textpulse.operators.records import parse_messages
+from textpulse.operators.batchlog import BatchLog
+from textpulse.operators.records import parse_messages, with_sentiment
+from textpulse.operators.tables import append_new
 from textpulse.plans.context import Tables
 from textpulse.session import run_folder
 from textpulse.sources.topics import EARLIEST, FolderTopic, read_messages
@@ -80,41 +83,35 @@ def stream_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.latest_counts(spark, log, ["platform", "label"])
 
 
-def _message_rows(t: Tables, stream: bool) -> DataFrame:
-    messages = _stream(t, "post_messages") if stream else t.table("post_messages")
-    return parse_messages(messages)
+def _scored_stream(t: Tables) -> DataFrame:
+    return with_sentiment(parse_messages(_stream(t, "post_messages")), t.scorer)
 
 
-def _add_score(t: Tables):
-    return lambda rows: rows.withColumn("sentiment_score", t.scorer.score("text"))
-
-
-def _scored_rows(t: Tables, stream: bool) -> DataFrame:
-    return _add_score(t)(_message_rows(t, stream))
-
-
-def _minute_windows(rows: DataFrame) -> DataFrame:
-    agg = rows.groupBy(F.window("broker_ts", "1 minute").alias("w")).agg(
+def window_sums(rows: DataFrame, time: str, width: str) -> DataFrame:
+    """Posts, negative posts and the sum of scores, in units of 0.0001, of scored rows per time window."""
+    return rows.groupBy(F.window(time, width).alias("w")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(label_sentiment("sentiment_score") == NEGATIVE).alias("negative"),
-        F.avg(score4("sentiment_score")).alias("mean_score"),
-    )
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "posts", "negative", "mean_score")
+        F.sum(F.round(score4("sentiment_score") * 10_000).cast("long")).alias("score_units"),
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "posts", "negative", "score_units")
 
 
-# How far broker times may run out of order across topic partitions before a
-# message would count as late; windows close only once the watermark passes.
-BROKER_DISORDER = "10 minutes"
+WINDOW_SUMS = "window_start timestamp, window_end timestamp, posts long, negative long, score_units long"
+
+
+def _final_sums(spark: SparkSession, job: str, stream: DataFrame, partial: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """The sums of every window once the stream has reached the end of its input."""
+    run = run_folder(spark, job)
+    log = BatchLog(spark, os.path.join(run, "sums"), schema)
+    await_completion(A.add_partial_sums(stream, partial, log, os.path.join(run, "checkpoint")))
+    return A.add_up(log.read(), ["window_start", "window_end"])
 
 
 def tumbling_minute_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-minute counts, negative counts and mean sentiment on the input stream."""
-    t = Tables(spark, base_dir)
-    run = run_folder(spark, "tumbling_minute_sentiment")
-    return A.final_windows(
-        spark, _message_rows(t, True), _message_rows(t, False), _minute_windows, "broker_ts", BROKER_DISORDER, "1 minute",
-        os.path.join(run, "windows"), os.path.join(run, "checkpoint"), prepare=_add_score(t),
-    )
+    """Per-minute counts, negative counts and mean sentiment on the input stream; late messages count too."""
+    stream = _scored_stream(Tables(spark, base_dir))
+    sums = _final_sums(spark, "tumbling_minute_sentiment", stream, lambda rows: window_sums(rows, "broker_ts", "1 minute"), WINDOW_SUMS)
+    return sums.select("window_start", "window_end", "posts", "negative", (F.col("score_units") / 10_000 / F.col("posts")).alias("mean_score"))
 
 
 def _post_time_rows(messages: DataFrame) -> DataFrame:
@@ -129,39 +126,26 @@ def _five_minute_counts(rows: DataFrame) -> DataFrame:
 
 
 def event_time_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-minute post counts by post time, tolerating ten minutes of lateness."""
-    t = Tables(spark, base_dir)
-    run = run_folder(spark, "event_time_window_counts")
-    return A.final_windows(
-        spark, _post_time_rows(_stream(t, "post_messages")), _post_time_rows(t.table("post_messages")),
-        _five_minute_counts, "event_ts", "10 minutes", "5 minutes", os.path.join(run, "windows"), os.path.join(run, "checkpoint"),
-    )
-
+    """Five-minute post counts by post time. Posts of any lateness count, and none in the future closes a window early."""
+    stream = _post_time_rows(_stream(Tables(spark, base_dir), "post_messages"))
+    schema = "window_start timestamp, window_end timestamp, posts long"
+    return _final_sums(spark, "event_time_window_counts", stream, _five_minute_counts, schema)
 
-def _spike_windows(min_posts: int, min_share: float):
-    def build(rows: DataFrame) -> DataFrame:
-        agg = rows.groupBy(F.window("broker_ts", "1 hour").alias("w")).agg(
-            F.count(F.lit(1)).alias("posts"),
-            F.count_if(label_sentiment("sentiment_score") == NEGATIVE).alias("negative"),
-        )
-        agg = agg.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "posts", "negative",
-            (F.col("negative") / F.col("posts")).alias("negative_share"),
-        )
-        return agg.where((F.col("posts") >= min_posts) & (F.col("negative_share") >= min_share))
 
-    return build
+def spikes(sums: DataFrame, min_posts: int = 5, min_share: float = 0.5) -> DataFrame:
+    """The windows with enough posts of which at least ``min_share`` are negative."""
+    share = (F.col("negative") / F.col("posts")).alias("negative_share")
+    rows = sums.select("window_start", "posts", "negative", share)
+    return rows.where((F.col("posts") >= min_posts) & (F.col("negative_share") >= min_share))
 
 
 def negative_spike_alerts(spark: SparkSession, base_dir: str, min_posts: int = 5, min_share: float = 0.5) -> DataFrame:
     """One alert per broker hour in which negative posts reach half of the traffic."""
-    t = Tables(spark, base_dir)
-    run = run_folder(spark, "negative_spike_alerts")
-    alerts = A.final_windows(
-        spark, _message_rows(t, True), _message_rows(t, False), _spike_windows(min_posts, min_share), "broker_ts", "1 hour",
-        "1 hour", os.path.join(run, "alerts"), os.path.join(run, "checkpoint"), prepare=_add_score(t),
-    )
-    return alerts.select("window_start", "posts", "negative", "negative_share")
+    stream = _scored_stream(Tables(spark, base_dir))
+    sums = _final_sums(spark, "negative_spike_alerts", stream, lambda rows: window_sums(rows, "broker_ts", "1 hour"), WINDOW_SUMS)
+    alerts = os.path.join(run_folder(spark, "negative_spike_alerts"), "alerts")
+    append_new(spikes(sums, min_posts, min_share), alerts, ["window_start"])
+    return spark.read.parquet(alerts)
 
 
 def dedupe_stream_within_watermark(spark: SparkSession, base_dir: str, minutes: int = 10) -> DataFrame:
@@ -175,19 +159,20 @@ def dedupe_stream_within_watermark(spark: SparkSession, base_dir: str, minutes:
     return spark.read.schema(kept.schema).parquet(path)
 
 
+def arrivals(messages: DataFrame, answer: bool) -> DataFrame:
+    """Messages of either topic by post id: the parsed id of an input message, the key of an output message."""
+    if answer:
+        rows = messages.select(decode_payload("key").alias("id"), "partition", "offset", F.col("timestamp").alias("at"))
+    else:
+        rows = parse_messages(messages).select("id", "partition", "offset", F.col("broker_ts").alias("at"))
+    return rows.where("id is not null").select("id", F.lit(answer).alias("answer"), "partition", "offset", "at")
+
+
 def stream_latency_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Input and output messages of the same post joined as streams, with their delay."""
     t = Tables(spark, base_dir)
     run = run_folder(spark, "stream_latency_join")
-    ins = parse_messages(_stream(t, "post_messages")).where(F.col("id").isNotNull()).select(
-        "id", F.col("partition").alias("in_partition"), F.col("offset").alias("in_offset"), F.col("broker_ts").alias("in_ts")
-    )
-    outs = _stream(t, "scored_messages").where(F.col("key").isNotNull()).select(
-        decode_payload("key").alias("out_id"), F.col("partition").alias("out_partition"),
-        F.col("offset").alias("out_offset"), F.col("timestamp").alias("out_ts"),
-    )
-    pairs = A.latency_pairs(ins, outs, "1 hour")
-    path = os.path.join(run, "pairs")
-    q = pairs.writeStream.format("parquet").option("path", path).option("checkpointLocation", os.path.join(run, "checkpoint"))
-    await_completion(q.outputMode("append").trigger(availableNow=True).start())
-    return spark.read.schema(pairs.schema).parquet(path)
+    both = arrivals(_stream(t, "post_messages"), False).union(arrivals(_stream(t, "scored_messages"), True))
+    seen, pairs = BatchLog(spark, os.path.join(run, "seen"), A.ARRIVALS), BatchLog(spark, os.path.join(run, "pairs"), A.PAIRS)
+    await_completion(A.add_latency_pairs(both, seen, pairs, os.path.join(run, "checkpoint")))
+    return pairs.read()

@@ -1,14 +1,14 @@
-"""Stateful stream operators: running counts, event-time windows, dedup, joins.
+"""Stream operators that remember: running counts, window sums, dedup, joins.
 
-State is bounded by watermarks and kept in the query's checkpoint, so a
-restarted query continues with the counts and open windows it had.
+Window sums and joined messages are kept in batch logs beside the checkpoint, so late rows still
+count; other state is bounded by watermarks and kept in the checkpoint. A restarted query
+continues with what it had.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -16,60 +16,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from textpulse.operators.batchlog import BatchLog
 from textpulse.schemas import POST_FIELDS
-from textpulse.streaming.pipeline import await_completion
-
-
-def _watermark_of(query: StreamingQuery) -> datetime | None:
-    marks = []
-    for p in query.recentProgress:
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            marks.append(datetime.fromisoformat(wm.replace("Z", "+00:00")))
-    return max(marks) if marks else None
-
-
-def final_windows(
-    spark: SparkSession,
-    stream: DataFrame,
-    batch: DataFrame,
-    build: Callable[[DataFrame], DataFrame],
-    time_col: str,
-    delay: str,
-    span: str,
-    sink: str,
-    checkpoint: str,
-    prepare: Callable[[DataFrame], DataFrame] = lambda df: df,
-) -> DataFrame:
-    """Runs a windowed aggregation in append mode to the end of its input.
-
-    ``prepare`` adds derived columns (such as the score) to input rows and
-    ``build`` turns them into one row per window with a ``window_end``
-    column; ``span`` is the window length. The stream emits each window once
-    the watermark on ``time_col`` has passed its end. When the input ends,
-    the windows the watermark has not closed are computed from ``batch`` (the
-    same rows read as a table), restricted to rows within ``span`` of the
-    watermark before anything is derived, so the result holds every window
-    once: the stream's final windows plus these.
+
+
+def add_partial_sums(
+    stream: DataFrame, partial: Callable[[DataFrame], DataFrame], log: BatchLog, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Adds the sums that ``partial`` makes of each micro-batch to ``log``.
+
+    The query holds no state between batches, so a row counts however late or out of order it
+    arrives. ``partial`` returns one row per key of the batch, with sums that can be added up.
     """
-    agg = build(prepare(stream).withWatermark(time_col, delay))
-    query = (
-        agg.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    await_completion(query)
-    emitted = spark.read.schema(agg.schema).parquet(sink)
-    mark = _watermark_of(query)
-    if mark is None:
-        return build(prepare(batch))
-    mark_col = F.lit(mark.astimezone(timezone.utc))
-    recent = batch.where(F.col(time_col) > mark_col - F.expr(f"INTERVAL {span}"))
-    still_open = build(prepare(recent)).where(F.col("window_end") > mark_col)
-    return emitted.unionByName(still_open)
+
+    def add(batch: DataFrame, number: int) -> None:
+        log.append(partial(batch), number)
+
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key with the totals of all other columns."""
+    totals = [F.sum(c).alias(c) for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(*totals)
 
 
 def running_counts(
@@ -153,27 +123,46 @@ def drop_retries(stream: DataFrame, window_minutes: int = 10, buckets: int = 256
     return deduped.unionByName(no_id)
 
 
-def latency_pairs(inputs: DataFrame, outputs: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Stream-stream join of input and output messages with the same post id.
+#: An input or output message by the id of its post.
+ARRIVALS = "id string, answer boolean, partition int, offset long, at timestamp"
+PAIRS = "in_partition int, in_offset long, out_partition int, out_offset long, id string, latency_ms double"
 
-    ``inputs`` has (id, in_partition, in_offset, in_ts) and ``outputs`` has
-    (out_id, out_partition, out_offset, out_ts). A pair matches when the
-    output arrives at or after the input and at most ``within`` later; both
-    sides carry a watermark of that length, which bounds the join state.
-    """
-    i = inputs.withWatermark("in_ts", within)
-    o = outputs.withWatermark("out_ts", within)
-    cond = (
-        (F.col("id") == F.col("out_id"))
-        & (F.col("out_ts") >= F.col("in_ts"))
-        & (F.col("out_ts") <= F.col("in_ts") + F.expr(f"INTERVAL {within}"))
-    )
-    joined = i.join(o, cond, "inner")
+
+def _pairs(asked: DataFrame, answered: DataFrame, within: str) -> DataFrame:
+    i, o = asked.where("not answer").alias("i"), answered.where("answer").alias("o")
+    latest = F.col("i.at") + F.expr(f"INTERVAL {within}")
+    joined = i.join(o, (F.col("i.id") == F.col("o.id")) & F.col("o.at").between(F.col("i.at"), latest))
     return joined.select(
-        "in_partition",
-        "in_offset",
-        "out_partition",
-        "out_offset",
-        "id",
-        ((F.unix_micros("out_ts") - F.unix_micros("in_ts")) / F.lit(1000.0)).alias("latency_ms"),
+        F.col("i.partition").alias("in_partition"),
+        F.col("i.offset").alias("in_offset"),
+        F.col("o.partition").alias("out_partition"),
+        F.col("o.offset").alias("out_offset"),
+        F.col("i.id").alias("id"),
+        ((F.unix_micros("o.at") - F.unix_micros("i.at")) / F.lit(1000.0)).alias("latency_ms"),
     )
+
+
+def add_latency_pairs(
+    arrivals: DataFrame, seen: BatchLog, pairs: BatchLog, checkpoint: str, within: str = "1 hour", trigger: dict | None = None
+) -> StreamingQuery:
+    """Pairs of input and output messages of one post, the output at most ``within`` after the input.
+
+    ``arrivals`` is one stream of both topics (:data:`ARRIVALS`), kept in ``seen``. Each micro-batch is joined
+    with itself and with the earlier messages within reach of its own times, so every pair is
+    found once, by the batch that brings its second message, in whatever order they arrive.
+    """
+
+    def add(batch: DataFrame, number: int) -> None:
+        seen.append(batch, number)
+        # Read back, so that the topics are parsed once for all the steps below.
+        earlier = seen.read(before=number)
+        batch = seen.read_batch(number)
+        first, last = batch.agg(F.min("at"), F.max("at")).first()
+        if first is not None:
+            reach = F.expr(f"INTERVAL {within}")
+            earlier = earlier.where(F.col("at").between(F.lit(first) - reach, F.lit(last) + reach))
+        both = earlier.union(batch)
+        pairs.append(_pairs(batch, both, within).union(_pairs(earlier, batch, within)), number)
+
+    writer = arrivals.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
