@@ -74,6 +74,39 @@ def tokenize(text: str) -> list[str]:
     return tokens
 
 
+def phrase_tree(lexicon: dict[str, float]) -> tuple[dict, dict[str, float]]:
+    """The lexicon's phrases as a tree of lower-cased tokens, and the valence of each.
+
+    A phrase is an entry of two or more tokens. Entries with equal tokens take their mean
+    valence. A phrase is spelled with a space after each token, so no single token equals it.
+    """
+    tree: dict = {}
+    found: dict[str, list[float]] = {}
+    for entry, valence in lexicon.items():
+        tokens = [token.lower() for token in tokenize(entry)]
+        if len(tokens) > 1:
+            node = tree
+            for token in tokens:
+                node = node.setdefault(token, {})
+            node[None] = True
+            found.setdefault("".join(f"{token} " for token in tokens), []).append(valence)
+    return tree, {phrase: math.fsum(values) / len(values) for phrase, values in found.items()}
+
+
+def join_phrases(tokens: list[str], tree: dict) -> list[str]:
+    """``tokens`` with the longest phrase that starts at each place as one token, from left to right."""
+    out, at = [], 0
+    while at < len(tokens):
+        node, end, place = tree, at + 1, at
+        while place < len(tokens) and (node := node.get(tokens[place].lower())) is not None:
+            place += 1
+            if None in node:
+                end = place
+        out.append("".join(f"{token} " for token in tokens[at:end]) if end > at + 1 else tokens[at])
+        at = end
+    return out
+
+
 def _is_negation(token_lower: str, modifiers: dict[str, str]) -> bool:
     return modifiers.get(token_lower) == NEGATOR or token_lower.endswith("n't")
 
@@ -83,9 +116,14 @@ def raw_sum(
     lexicon: dict[str, float],
     modifiers: dict[str, str],
     settings: ScorerSettings = DEFAULT_SETTINGS,
+    tokens: list[str] | None = None,
 ) -> float:
-    """Sum of rule-adjusted valences, rounded, before exclamation marks."""
-    tokens = tokenize(text)
+    """Sum of rule-adjusted valences, rounded, before exclamation marks.
+
+    ``tokens`` are those of the text, unless phrases were joined in them.
+    """
+    if tokens is None:
+        tokens = tokenize(text)
     lowers = [t.lower() for t in tokens]
     try:
         first_but = lowers.index("but")
@@ -150,3 +188,21 @@ def score(
     if not text:
         return 0.0
     return normalize(raw_sum(text, lexicon, modifiers, settings), text, settings)
+
+
+def score_phrases(
+    text: str | None,
+    lexicon: dict[str, float],
+    modifiers: dict[str, str],
+    tree: dict,
+    settings: ScorerSettings = DEFAULT_SETTINGS,
+) -> tuple[float, int]:
+    """The score of one text in which phrases count as single tokens, and how many there are.
+
+    ``lexicon`` holds the phrases of ``tree`` too, both from :func:`phrase_tree`. A phrase can be modified like any
+    token, but its words no longer count by themselves and it modifies nothing.
+    """
+    if not text:
+        return 0.0, 0
+    tokens = join_phrases(tokenize(text), tree)
+    return normalize(raw_sum(text, lexicon, modifiers, settings, tokens), text, settings), sum(token[-1] == " " for token in tokens)

@@ -68,6 +68,7 @@ class Scorer:
     ):
         lex = _bounded_dict(lexicon, "token", "valence", max_entries, "lexicon")
         mods = _bounded_dict(modifiers, "token", "kind", max_entries, "modifier list")
+        self._spark = spark
         self.tables = ScorerTables(lex, mods, settings)
         # Broadcast values are plain pickles, so only built-in types go in them.
         self._broadcast = spark.sparkContext.broadcast((lex, mods))
@@ -85,6 +86,23 @@ class Scorer:
         c = F.col(text) if isinstance(text, str) else text
         return F.coalesce(self._guarded(c.cast("string")), F.lit(default).cast("float"))
 
+    def score_phrases(self, text: str | Column) -> Column:
+        """The score in which the lexicon's phrases count as single tokens, and their number: a struct
+        of ``score`` and ``phrases``. Without phrases the score is that of :meth:`score`."""
+        lexicon, modifiers, settings = self.tables.lexicon, self.tables.modifiers, self.tables.settings
+        tree, phrases = rules.phrase_tree(lexicon)
+        shared = self._spark.sparkContext.broadcast((lexicon | phrases, modifiers, tree))
+
+        def score_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            words, modifier_words, phrase_tree = shared.value
+            for texts in batches:
+                rows = [rules.score_phrases(t, words, modifier_words, phrase_tree, settings) for t in texts]
+                yield pd.DataFrame({"score": pd.Series([r[0] for r in rows], dtype="float32"), "phrases": pd.Series([r[1] for r in rows], dtype="int32")})
+
+        score_batches.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+        udf = F.pandas_udf(score_batches, "score float, phrases int").asNondeterministic()
+        return udf(F.col(text) if isinstance(text, str) else text)
+
     def add_score(self, df: DataFrame, text: str = "text", name: str = "sentiment_score") -> DataFrame:
         """``df`` with the score of ``text`` appended as ``name``."""
         return df.withColumn(name, self.score(F.col(text)))

@@ -63,6 +63,10 @@ class BatchLog:
         merged = [snapshots[last]] if snapshots else []
         return self._read(merged + [folder for n, folder in sorted(batches.items()) if n > last])
 
+    def numbers(self) -> list[int]:
+        """The numbers of all batches, in order."""
+        return sorted(self._folders("batch"))
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
         return self._read([self._folders("batch")[batch]])

@@ -74,12 +74,12 @@ def latest_post_rows(posts: DataFrame, extra: tuple[str, ...] = ("platform",)) -
     return posts.groupBy("id").agg(chosen.alias("_r")).select("id", "_r.*")
 
 
-def labelled_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Posts with a human majority label: id, text, platform and ``human``."""
+def labelled_posts(posts: DataFrame, labels: DataFrame, extra: tuple[str, ...] = ("platform",)) -> DataFrame:
+    """Posts with a human majority label: id, text, the ``extra`` columns and ``human``."""
     m = majority(votes(labels)).where(F.col("majority").isNotNull())
     m = m.select(F.col("post_id").alias("id"), F.col("majority").alias("human"))
     # Only labelled posts are grouped; the others never enter that shuffle.
-    return latest_post_rows(posts.join(m.select("id"), "id", "left_semi")).join(m, "id")
+    return latest_post_rows(posts.join(m.select("id"), "id", "left_semi"), extra).join(m, "id")
 
 
 def confusion(evaluated: DataFrame) -> DataFrame:

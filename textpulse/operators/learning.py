@@ -7,6 +7,8 @@ class totals.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +46,10 @@ def train_naive_bayes(training: DataFrame, text: str = "text", label: str = "hum
 
 def predict_naive_bayes(posts: DataFrame, model: DataFrame, priors: dict, key: str = "id", text: str = "text") -> DataFrame:
     """Predicted class and confidence for every post; tokens outside the
-    vocabulary are ignored and a post without known tokens gets the priors."""
-    import math
+    vocabulary are ignored and a post without known tokens gets the priors.
+    Without any training posts everything is neutral, with no confidence."""
+    if not priors:
+        return posts.select(key, F.lit(NEUTRAL).alias("predicted"), F.lit(None).cast("double").alias("confidence"))
 
     toks = message_tokens(posts, text, keep=(key,)).join(small_side(model), "token")
     sums = toks.groupBy(key).agg(*[F.sum(f"lp_{c}").alias(f"ll_{c}") for c in LABELS])

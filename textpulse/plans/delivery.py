@@ -14,6 +14,8 @@ from textpulse.operators.tables import ScoreTable, export_by_day
 from textpulse.plans.context import Tables
 from textpulse.schemas import POST_FIELDS
 from textpulse.session import run_folder
+from textpulse.sources.topics import FolderTopic
+from textpulse.streaming.pipeline import append_missing_scores
 
 
 def _validated(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,12 +98,36 @@ def throughput_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.throughput(both, "minute")
 
 
-def end_to_end_latency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per post, the time from its first input message to its first scored message."""
+def _answers(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
     t = Tables(spark, base_dir)
     ins = D.first_arrival(t.parsed(), F.col("id"), "broker_ts", "in_at")
     outs = D.first_arrival(t.table("scored_messages"), decode_payload("key"), "timestamp", "out_at")
-    return ins.join(outs, "id").withColumn("latency_ms", D.latency_ms("in_at", "out_at"))
+    return ins.join(outs, "id", how).withColumn("latency_ms", D.latency_ms("in_at", "out_at"))
+
+
+def end_to_end_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per post, the time from its first input message to its first scored message."""
+    return _answers(spark, base_dir, "inner")
+
+
+def latency_target_report(spark: SparkSession, base_dir: str, target_ms: float = 500.0) -> DataFrame:
+    """Posts per day that were answered within the latency target, later, or never."""
+    posts = _answers(spark, base_dir, "left").groupBy(F.to_date("in_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("latency_ms") < target_ms).alias("on_time"),
+        F.count_if(F.col("latency_ms") >= target_ms).alias("late"),
+        F.count_if(F.col("latency_ms").isNull()).alias("unanswered"),
+    )
+    return posts.withColumn("on_time_share", F.col("on_time") / F.col("posts"))
+
+
+def backfill_missing_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores the posts that never got an output message and appends them to a copy of the scored topic."""
+    t = Tables(spark, base_dir)
+    run = run_folder(spark, "backfill_missing_scores")
+    topic = FolderTopic(os.path.join(run, "topic"))
+    t.table("scored_messages").write.parquet(topic.path)
+    return append_missing_scores(t.table("post_messages"), topic, t.scorer, os.path.join(run, "missing"))
 
 
 def latency_percentiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:

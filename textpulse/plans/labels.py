@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textpulse.functions.report import label_sentiment
 from textpulse.operators import labels as L
+from textpulse.operators.annotators import estimate_labels
 from textpulse.operators.delivery import first_message_per_id
+from textpulse.operators.evaluation import precision_and_recall
 from textpulse.operators.learning import predict_naive_bayes, token_valences, train_naive_bayes
+from textpulse.operators.lexicon_versions import LexiconVersions, propose_update
 from textpulse.operators.records import with_sentiment as add_score
 from textpulse.plans.context import Tables
+from textpulse.session import run_folder
 
 
 def _votes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,3 +83,37 @@ def sample_posts_for_labeling(spark: SparkSession, base_dir: str, fraction: floa
     posts = add_score(first_message_per_id(t.parsed()), t.scorer).withColumn("label", label_sentiment("sentiment_score"))
     fractions = {lab: fraction for lab in ("positive", "negative", "neutral")}
     return posts.sampleBy("label", fractions, seed).select("id", "text", "label")
+
+
+def estimate_true_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each labelled post's likeliest label, trusting annotators as far as their votes prove reliable."""
+    return estimate_labels(_votes(spark, base_dir))
+
+
+TEST_START = datetime(2026, 5, 22, tzinfo=timezone.utc)
+
+
+def validate_retrained_model(spark: SparkSession, base_dir: str, test_start: datetime = TEST_START) -> DataFrame:
+    """Naive Bayes trained on older labelled posts beside the lexicon scorer, both tested on newer ones."""
+    t = Tables(spark, base_dir)
+    time = F.col("timestamp")
+    labelled = L.labelled_posts(t.table("post_records"), t.table("post_labels"), extra=("timestamp",))
+    labelled = labelled.where(time.isNotNull() & (F.abs(time) < float("inf")))  # NaN is above infinity
+    model, priors = train_naive_bayes(labelled.where(time < test_start.timestamp()))
+    newer = labelled.where(time >= test_start.timestamp()).select("id", "text", "human")
+    learned = newer.select("id", "human").join(predict_naive_bayes(newer, model, priors), "id").select(F.lit("naive_bayes").alias("model"), "human", "predicted")
+    ruled = add_score(newer, t.scorer).select(F.lit("lexicon").alias("model"), "human", label_sentiment("sentiment_score").alias("predicted"))
+    return precision_and_recall(learned.union(ruled), ["naive_bayes", "lexicon"])
+
+
+def lexicon_update_proposal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes a new lexicon version with valences learned from human labels, and returns every token's change."""
+    t = Tables(spark, base_dir)
+    training = L.labelled_posts(t.table("post_records"), t.table("post_labels"))
+    proposal = propose_update(token_valences(training, t.lexicon()), t.lexicon(), t.modifiers())
+    run = run_folder(spark, "lexicon_update_proposal")
+    proposal.write.parquet(os.path.join(run, "proposal"))
+    proposal = spark.read.schema(proposal.schema).parquet(os.path.join(run, "proposal"))
+    new = proposal.where("new_valence is not null").select("token", F.col("new_valence").alias("valence"))
+    LexiconVersions(spark, os.path.join(run, "lexicon")).publish(new)
+    return proposal

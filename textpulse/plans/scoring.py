@@ -100,3 +100,12 @@ def rescore_with_trusted_lexicon(spark: SparkSession, base_dir: str) -> DataFram
     p = spread_over_cores(t.parsed())
     both = p.select("partition", "offset", t.scorer.score("text").alias("base_score"), trusted.score("text").alias("variant_score"))
     return both.where(label_of("base_score") != label_of("variant_score"))
+
+
+def score_posts_with_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message's score word by word, and with the lexicon's phrases of several words."""
+    t = Tables(spark, base_dir)
+    scored = t.scored().withColumn("_p", t.scorer.score_phrases("text"))
+    return scored.select(
+        "partition", "offset", "id", F.col("sentiment_score").alias("word_score"), F.col("_p.score").alias("phrase_score"), F.col("_p.phrases").alias("phrases")
+    )

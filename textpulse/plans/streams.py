@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from textpulse.functions.payload import decode_payload
 from textpulse.functions.report import NEGATIVE, label_sentiment, score4
 from textpulse.operators.batchlog import BatchLog
+from textpulse.operators.evaluation import distinctive_words
+from textpulse.operators.lexicon import load_lexicon
+from textpulse.operators.lexicon_versions import LexiconVersions, revalued
 from textpulse.operators.records import parse_messages, with_sentiment
 from textpulse.operators.tables import append_new
 from textpulse.plans.context import Tables
 from textpulse.session import run_folder
 from textpulse.sources.topics import EARLIEST, FolderTopic, read_messages
 from textpulse.streaming import aggregates as A
-from textpulse.streaming.pipeline import await_completion, read_topic_folder, replay_pipeline, run_pipeline
+from textpulse.streaming.pipeline import VERSIONED_SCORES, await_completion, read_topic_folder, replay_pipeline, run_pipeline, score_with_versions
 from textpulse.streaming.report import read_report, write_report
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -148,6 +151,35 @@ def negative_spike_alerts(spark: SparkSession, base_dir: str, min_posts: int = 5
     return spark.read.parquet(alerts)
 
 
+def explain_negative_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that the negative posts of each spike hour use more than negative posts usually do."""
+    t = Tables(spark, base_dir)
+    path = os.path.join(run_folder(spark, "explain_negative_spikes"), "scored")
+    # Scored once; of other than negative posts only the count matters.
+    negative = label_sentiment("sentiment_score") == NEGATIVE
+    rows = t.scored().select("broker_ts", "sentiment_score", F.when(negative, F.col("text")).alias("text"))
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    found = spikes(window_sums(rows, "broker_ts", "1 hour"))
+    return distinctive_words(rows.where(negative).select(F.date_trunc("hour", "broker_ts").alias("window_start"), "text"), found)
+
+
+LEXICON_CHANGE = datetime(2026, 5, 16, tzinfo=timezone.utc)
+
+
+def swap_lexicon_in_stream(spark: SparkSession, base_dir: str, change: datetime = LEXICON_CHANGE) -> DataFrame:
+    """Scores the input stream with a lexicon that is replaced at a broker time, and tells which version scored what."""
+    t = Tables(spark, base_dir)
+    run = run_folder(spark, "swap_lexicon_in_stream")
+    versions = LexiconVersions(spark, os.path.join(run, "lexicon"))
+    versions.publish(t.lexicon())
+    versions.publish(load_lexicon(revalued(t.table("lexicon_entries"))), change)
+    output = BatchLog(spark, os.path.join(run, "scores"), VERSIONED_SCORES)
+    stream = _stream(t, "post_messages")
+    await_completion(score_with_versions(stream, versions, t.modifiers(), output, os.path.join(run, "checkpoint"), AVAILABLE_NOW))
+    return output.read()
+
+
 def dedupe_stream_within_watermark(spark: SparkSession, base_dir: str, minutes: int = 10) -> DataFrame:
     """Drops producer retries (repeats of a post id within ten minutes) from the input stream."""
     t = Tables(spark, base_dir)

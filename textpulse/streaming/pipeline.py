@@ -8,12 +8,18 @@ Restarting on the same checkpoint continues after the last committed batch.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textpulse.operators.records import parse_messages, to_messages
+from textpulse.functions.payload import decode_payload
+from textpulse.functions.sentiment import Scorer
+from textpulse.operators.batchlog import BatchLog
+from textpulse.operators.delivery import first_message_per_id
+from textpulse.operators.lexicon_versions import LexiconVersions
+from textpulse.operators.records import parse_messages, to_messages, with_sentiment
 from textpulse.operators.tables import path_exists
 from textpulse.schemas import POST_FIELDS
 from textpulse.sources.topics import EARLIEST, LATEST, Endpoint, read_messages, write_messages
@@ -73,6 +79,58 @@ def replay_pipeline(
     return run_pipeline(spark, source, sink, checkpoint, scorer, trigger=trigger, start=since, **kw)
 
 
+def append_missing_scores(messages: DataFrame, sink: Endpoint, scorer, staging: str) -> DataFrame:
+    """Scores the posts without an answer in the topic ``sink``, appends the answers and returns them.
+
+    A post is answered if its id is the key of any message there. Each other id is scored once,
+    from its earliest message. The answers are written to ``staging`` first, a new folder, so that the topic is
+    not read while it grows; running this again on the topic finds nothing left to append.
+    """
+    spark = messages.sparkSession
+    keys = read_messages(spark, sink, start=EARLIEST, stream=False).select(decode_payload("key").alias("id"))
+    missing = first_message_per_id(parse_messages(messages)).join(keys.where("id is not null"), "id", "left_anti")
+    answers = to_messages(with_sentiment(missing.select(*POST_FIELDS), scorer), "id")
+    answers.write.parquet(staging)
+    answers = spark.read.schema(answers.schema).parquet(staging)
+    write_messages(answers, sink)
+    return answers
+
+
+def score_with_versions(
+    messages: DataFrame, versions: LexiconVersions, modifiers: DataFrame, output: BatchLog, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Scores a stream of messages, each with the lexicon version that is valid at its broker time.
+
+    Versions are looked up at the start of every micro-batch, so a new one is taken up without a
+    restart, and how the stream is cut into batches doesn't matter as long as a version is
+    published before the messages it is for. ``output`` gets :data:`VERSIONED_SCORES`, one row per message.
+    """
+    spark = messages.sparkSession
+    known: dict[int, tuple[datetime, Scorer]] = {}
+
+    def score(batch: DataFrame, number: int) -> None:
+        for version in versions.numbers():
+            if version not in known:
+                known[version] = versions.valid_from(version), Scorer(spark, versions.read(version), modifiers)
+        # By time; of versions valid from the same time on, the newest counts.
+        starts = {start: version for version, (start, _) in sorted(known.items())}
+        times = sorted(starts)
+        parts = []
+        for start, end in zip(times, [*times[1:], None]):
+            rows = batch if start == times[0] else batch.where(F.col("broker_ts") >= F.lit(start))
+            rows = rows if end is None else rows.where(F.col("broker_ts") < F.lit(end))
+            scored = known[starts[start]][1].score("text").alias("sentiment_score")
+            parts.append(rows.select("partition", "offset", "id", F.lit(starts[start]).alias("lexicon_version"), scored))
+        output.append(reduce(DataFrame.union, parts), number)
+
+    writer = parse_messages(messages).writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+#: The score of a message and the lexicon version it was made with.
+VERSIONED_SCORES = "partition int, offset long, id string, lexicon_version int, sentiment_score float"
+
+
 def await_completion(query: StreamingQuery) -> StreamingQuery:
     """Waits for a query started with an ``availableNow`` or ``once`` trigger."""
     query.awaitTermination()
