@@ -58,6 +58,21 @@ def test_nan_timestamp_is_a_number(spark):
     assert r.ok and r.r.timestamp != r.r.timestamp
 
 
+def test_timestamps_in_quotes_are_null(spark):
+    quoted = ['{"id":"a","timestamp":"%s"}' % word for word in ("NaN", "Infinity", "-Infinity", "1")]
+    bare = ['{"id":"a","timestamp":%s}' % word for word in ("NaN", "Infinity", "-Infinity", "1")]
+    df = spark.createDataFrame([(p,) for p in quoted + bare], "p string").coalesce(1)
+    rows = [r.r for r in df.select(parse_post("p").alias("r")).collect()]
+    assert [r.id for r in rows] == ["a"] * 8
+    assert [r.timestamp for r in rows[:4]] == [None] * 4
+    assert [str(r.timestamp) for r in rows[4:]] == ["nan", "inf", "-inf", "1.0"]
+
+
+def test_keys_repeated_inside_are_readable(spark):
+    df = spark.createDataFrame([('{"id":"a","extra":{"k":1,"k":2}}',)], "p string")
+    assert df.select(json_object("p").isNotNull().alias("ok")).first().ok
+
+
 def test_decode_replaces_invalid_bytes(spark):
     df = spark.createDataFrame([(b"\xc3\x28ab",), (b"",), (None,)], "v binary")
     got = [r.d for r in df.select(decode_payload("v").alias("d")).collect()]

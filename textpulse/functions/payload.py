@@ -37,7 +37,15 @@ def parse_payload(payload: str | Column, schema: T.StructType = POST_SCHEMA) ->
     becomes null while the other fields survive. Unreadable payloads give a
     null struct.
     """
-    return F.from_json(_col(payload), schema, {"mode": "PERMISSIVE"})
+    record = F.from_json(_col(payload), schema, {"mode": "PERMISSIVE"})
+    numbers = [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    # Spark also reads the strings "NaN" and "Infinity" as numbers. Such a payload can still be read
+    # where these bare words are forbidden; the few payloads that come this far are read once more.
+    quoted = F.from_json(_col(payload), "map<string,string>", {"allowNonNumericNumbers": "false"}).isNotNull()
+    for name in numbers:
+        number = record[name]
+        record = record.withField(name, F.when(F.isnan(number) | (F.abs(number) == float("inf")), F.when(~quoted, number)).otherwise(number))
+    return record
 
 
 def parse_post(payload: str | Column) -> Column:
@@ -52,7 +60,8 @@ def json_object(payload: str | Column) -> Column:
     """The payload's top-level object as a map of JSON values, or null.
 
     Null exactly when the payload is not a readable JSON object under the same
-    rules as :func:`parse_payload`.
+    rules as :func:`parse_payload`, if ``spark.sql.variant.allowDuplicateKeys`` is on; else
+    also when an object inside it repeats a key.
     """
     return F.from_json(_col(payload), _OBJECT_SCHEMA)
 

@@ -167,9 +167,14 @@ def raw_sum(
 
 def normalize(total: float, text: str, settings: ScorerSettings = DEFAULT_SETTINGS) -> float:
     """Adds the exclamation emphasis to a rounded sum and maps it into [-1, 1]."""
+    return bounded_score(total, text.count("!"), settings)
+
+
+def bounded_score(total: float, marks: int, settings: ScorerSettings = DEFAULT_SETTINGS) -> float:
+    """The score in [-1, 1] of a rounded sum, in a text with so many exclamation marks."""
     if total == 0:
         return 0.0
-    marks = min(text.count("!"), settings.max_exclamations)
+    marks = min(marks, settings.max_exclamations)
     if total > 0:
         total += settings.exclamation_step * marks
     else:

@@ -45,7 +45,7 @@ def _bounded_dict(df: DataFrame, key: str, value: str, limit: int, what: str) ->
     # One job: at most limit + 1 rows ever reach the driver.
     rows = df.select(key, value).limit(limit + 1).collect()
     if len(rows) > limit:
-        raise LexiconTooLarge(f"{what} has more than the {limit} entries that may be broadcast")
+        raise LexiconTooLarge(f"{what} has more than the {limit} entries that may be broadcast; operators.joinscore.JoinScorer scores tables with any number")
     return {r[0]: r[1] for r in rows}
 
 
@@ -113,26 +113,6 @@ class Scorer:
         return rules.score(text, t.lexicon, t.modifiers, t.settings)
 
 
-def build_scorer(
-    spark: SparkSession,
-    lexicon: DataFrame,
-    modifiers: DataFrame,
-    settings: rules.ScorerSettings = rules.DEFAULT_SETTINGS,
-    max_entries: int = MAX_BROADCAST_ENTRIES,
-):
-    """The broadcast scorer when the lexicon fits the bound, else the join scorer.
-
-    Only the broadcast scorer offers column expressions for streaming jobs;
-    the join scorer scores batch DataFrames through ``add_score``.
-    """
-    try:
-        return Scorer(spark, lexicon, modifiers, settings, max_entries)
-    except LexiconTooLarge:
-        from textpulse.operators.joinscore import JoinScorer
-
-        return JoinScorer(lexicon, modifiers, settings)
-
-
 def _make_udf(broadcast, settings: rules.ScorerSettings, guarded: bool):
     def score_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         lexicon, modifiers = broadcast.value

@@ -4,29 +4,28 @@ Each row's tokens are exploded with their positions and joined to the
 lexicon as ordinary rows, so the lexicon can be any size (a hot token such as
 "the" is split by adaptive skew-join handling). The tokens are gathered back
 per row, which only ever holds one text's tokens, and the scoring rules run as
-higher-order functions over that array. The result equals the broadcast
-scorer's up to the rare 4-decimal tie that Spark rounds half-up.
+higher-order functions over that array. The result equals the broadcast scorer's.
 
-This path works on batch DataFrames; streaming jobs use the broadcast scorer.
+Choose :class:`JoinScorer` by name for batch DataFrames; streaming jobs need the broadcast scorer.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.rules import BOOSTER, DAMPENER, DEFAULT_SETTINGS, NEGATOR, ScorerSettings
+from textpulse.functions.rules import BOOSTER, DAMPENER, DEFAULT_SETTINGS, NEGATOR, ScorerSettings, bounded_score
 from textpulse.functions.text import tokens
 from textpulse.operators.joins import small_side
 from textpulse.session import checkpoint_root
 
 
-def _rule_score(arr: Column, first_but: Column, has_lower: Column, marks: Column, st: ScorerSettings) -> Column:
-    """Score of one row from its (pos, tok, low, valence, kind) array, ordered by pos.
+def _rule_sum(arr: Column, first_but: Column, has_lower: Column, st: ScorerSettings) -> Column:
+    """Sum of rule-adjusted valences of one row from its (pos, tok, low, valence, kind) array, ordered by pos.
 
     ``first_but`` is the 0-based position of the first 'but' (null if none),
-    ``has_lower`` whether the text has a-z, ``marks`` its number of '!'.
-    These are columns computed once per row, never inside the per-token lambda.
+    ``has_lower`` whether the text has a-z. These are columns computed once per row, never inside the per-token lambda.
     """
 
     def contribution(x: Column, i: Column) -> Column:
@@ -56,12 +55,17 @@ def _rule_score(arr: Column, first_but: Column, has_lower: Column, marks: Column
         )
         return F.when(base.isNull() | (base == 0), F.lit(0.0)).otherwise(v * contrast)
 
-    total = F.aggregate(F.transform(arr, contribution), F.lit(0.0), lambda acc, x: acc + x)
-    s9 = F.round(total, st.sum_decimals)
-    marks = F.least(marks, F.lit(st.max_exclamations))
-    s = F.when(s9 > 0, s9 + st.exclamation_step * marks).otherwise(s9 - st.exclamation_step * marks)
-    score = F.round(s / F.sqrt(s * s + st.alpha), st.score_decimals)
-    return F.when(s9 == 0, F.lit(0.0)).otherwise(score)
+    return F.aggregate(F.transform(arr, contribution), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def _finish(settings: ScorerSettings):
+    """The last step of both scorers, so that they round alike."""
+
+    def finish(total: pd.Series, marks: pd.Series) -> pd.Series:
+        scores = [bounded_score(round(t, settings.sum_decimals), m, settings) for t, m in zip(total, marks)]
+        return pd.Series(scores, dtype="float32")
+
+    return F.pandas_udf(finish, "float")
 
 
 def score_by_join(
@@ -95,13 +99,12 @@ def score_by_join(
         F.min(F.when(F.col("low") == "but", F.col("pos"))).alias("_but"),
     )
     with_arr = rows.join(per_row, "_rid", "left")
-    rule = _rule_score(F.col("_arr"), F.col("_but"), F.col("_has_lower"), F.col("_marks"), settings)
-    score = F.when(F.col("_arr").isNull(), F.lit(0.0)).otherwise(rule)
-    return with_arr.withColumn(name, score.cast("float")).drop("_rid", "_arr", "_but", "_has_lower", "_marks")
+    total = F.coalesce(_rule_sum(F.col("_arr"), F.col("_but"), F.col("_has_lower"), settings), F.lit(0.0))
+    return with_arr.withColumn(name, _finish(settings)(total, F.col("_marks"))).drop("_rid", "_arr", "_but", "_has_lower", "_marks")
 
 
 class JoinScorer:
-    """A scorer for batch jobs whose lexicon is too large to broadcast."""
+    """A scorer for whole tables that takes a lexicon of any size."""
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame, settings: ScorerSettings = DEFAULT_SETTINGS):
         self.lexicon, self.modifiers, self.settings = lexicon, modifiers, settings
@@ -111,8 +114,7 @@ class JoinScorer:
 
     def score(self, text) -> Column:
         raise TypeError(
-            "this lexicon is beyond the broadcast bound: score whole batch DataFrames with add_score; "
-            "column expressions and streaming jobs need a lexicon that can be broadcast"
+            "this scorer joins whole batch DataFrames in add_score; column expressions and streaming jobs need Scorer"
         )
 
     score_or_default = score

@@ -36,6 +36,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When ``path`` last changed, in milliseconds, or None if it doesn't exist."""
+    if not path_exists(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).getModificationTime()
+
+
 def append_new(rows: DataFrame, path: str, key: list[str]) -> None:
     """Appends the rows whose ``key`` the table at ``path`` lacks, so that running it again adds nothing.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from textpulse.functions.sentiment import build_scorer
+from textpulse.functions.sentiment import Scorer
 from textpulse.operators.lexicon import load_lexicon, normalize_modifiers
 from textpulse.operators.records import parse_messages, spread_over_cores, with_sentiment
+from textpulse.operators.tables import modified_at
 from textpulse.sources.tables import read_table, table_path
 from textpulse.sources.topics import FolderTopic
 
@@ -27,13 +27,6 @@ GROWING_TABLES = frozenset(
 _SCORERS: dict = {}
 
 
-def _file_stamp(path: str):
-    try:
-        return os.path.getmtime(path)
-    except OSError:
-        return None
-
-
 class Tables:
     """The tables of one folder, plus the scorer built from its lexicon.
 
@@ -45,6 +38,7 @@ class Tables:
         self.spark = spark
         self.base_dir = base_dir
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys wins
 
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.base_dir, name)
@@ -66,12 +60,12 @@ class Tables:
 
     @cached_property
     def scorer(self):
-        """The broadcast scorer, or the join scorer for a lexicon beyond the broadcast bound."""
+        """The scorer with this folder's lexicon, built again when its files change."""
         lex_path = table_path(self.base_dir, "lexicon_entries")
         mod_path = table_path(self.base_dir, "word_modifiers")
-        key = (self.spark.sparkContext.applicationId, lex_path, _file_stamp(lex_path), mod_path, _file_stamp(mod_path))
+        key = (self.spark.sparkContext.applicationId, lex_path, modified_at(self.spark, lex_path), mod_path, modified_at(self.spark, mod_path))
         if key not in _SCORERS:
-            _SCORERS[key] = build_scorer(self.spark, self.lexicon(), self.modifiers())
+            _SCORERS[key] = Scorer(self.spark, self.lexicon(), self.modifiers())
         return _SCORERS[key]
 
     def parsed(self) -> DataFrame:

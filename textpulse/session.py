@@ -18,7 +18,7 @@ def build_session(
     checkpoint_dir: str | None = None,
     driver_memory: str | None = None,
 ) -> SparkSession:
-    """A session with the settings these jobs assume: UTC time and AQE.
+    """A session with the settings these jobs assume: UTC time, AQE and JSON keys that may repeat.
 
     ``driver_memory`` matters in local mode, where the driver JVM runs every
     task; it only takes effect when no JVM is running yet.
@@ -32,6 +32,7 @@ def build_session(
         builder = builder.master(master)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
