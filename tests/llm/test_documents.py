@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from textpulse.llm import language_model, near_duplicates, text, token_files
@@ -16,9 +17,10 @@ from textpulse.llm.line_dedup import decide, find_repeated_lines, keep_lines
 from textpulse.llm.near_duplicates import find_near_duplicates, keep_one_of_each
 from textpulse.llm.packing import pack_documents
 from textpulse.llm.quality import fit_quality, score_quality
-from textpulse.llm.revisits import resolve_revisits
+from textpulse.llm.revisits import canonical_url, resolve_revisits
+from textpulse.llm.storage import Workspace
 from textpulse.llm.tokens import TextEncoder, tokenizer_file
-from textpulse.llm.toxicity import fit_toxicity, score_toxicity
+from textpulse.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 # Names that the operators use inside.
@@ -146,6 +148,8 @@ def test_benchmark_passages(spark, docs, nothing, one_row_without_id):
         found = find_benchmark_passages(docs.union(one_row_without_id), items, broadcast_chars=size)
         got = found.select("doc_id", "n_words", hit_words(found.spans), "items").collect()
         assert {r[0]: tuple(r[1:]) for r in got} == wanted
+    copies = docs.where("doc_id = 103").union(docs.where("doc_id = 103"))
+    assert find_benchmark_passages(copies, items, broadcast_chars=40).count() == 2
     kept = remove_contaminated(docs, found)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, w in wanted.items() if not w[2]}
     assert find_benchmark_passages(nothing, items).count() == 0 and find_benchmark_passages(docs, items.limit(0)).count() == len(TEXTS)
@@ -267,6 +271,19 @@ def test_classifiers_on_held_out_documents(spark, nothing):
         assert score(nothing, fit(docs, known.limit(0))).count() == 0
 
 
+def test_labels_of_one_class_remove_nothing(spark):
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(20)], "doc_id long, text string")
+    for label in (0, 1):
+        labels = spark.createDataFrame([(0, label), (1, label)], "doc_id long, label int")
+        assert remove_toxic(docs, fit_toxicity(docs, labels)).count() == 20
+
+
+def test_addresses(spark):
+    urls = {"HTTP://www.A.org:80/p/#x": "a.org/p", "a.org/p?next=/a/": "a.org/p?next=/a/", "a.org/p?next=/a": "a.org/p?next=/a", "https://a.org/": "a.org", "a.org?q=/": "a.org?q=/"}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.key for r in rows.select("url", canonical_url(F.col("url")).alias("key")).collect()} == urls
+
+
 def test_revisits(spark):
     rows = [
         ("a1", "http://www.Site.org:80/x/#top", 1, "response", {"etag": "1", "server": "s", "date": "1"}),
@@ -292,3 +309,16 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf001).columns == docs.columns, name
+
+
+def test_pipeline_on_documents(spark, sf001):
+    """All stages over a whole table: clean documents stay, and each token of the rest lies in one sequence."""
+    docs, kept = spark.read.parquet(f"{sf001}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = Workspace(spark, "pipeline-test").save(stage(spark, docs, sf001))
+        kept[name] = {r.doc_id for r in docs.select("doc_id").collect()}
+    clean = {r.doc_id for r in spark.read.parquet(f"{sf001}/labels.parquet").where("toxic = 0").select("doc_id").collect()}
+    assert len(kept["toxicity"] & clean) >= 0.99 * len(clean)
+    assert kept["line dedup"] == kept["toxicity"] and len(kept["near duplicates"]) >= 0.7 * len(kept["line dedup"])
+    pieces = corpus_pipeline.run(spark, sf001).groupBy("doc_id").agg(F.sum(F.length("ids") / 4).alias("n"), F.max("doc_tokens").alias("all")).collect()
+    assert {r.doc_id for r in pieces} == kept["benchmark decontamination"] and all(r.n == r["all"] for r in pieces)

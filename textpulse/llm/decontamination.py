@@ -3,7 +3,7 @@
 The distinct word windows of the items are broadcast as a hash set. Each document
 is scanned once; a window whose hash is in the set counts only if its words are
 equal too. Items beyond the size that one broadcast may have are scanned for in
-several groups, whose hits are then put together.
+several passes, each of which adds its hits to those of the passes before.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.llm import text
-from textpulse.llm.storage import without
+from textpulse.llm.storage import Workspace, share, shared, without
 from textpulse.sources.tables import read_table
 
 WINDOW = 10
@@ -25,7 +25,7 @@ WINDOW = 10
 BROADCAST_CHARS = 8_000_000
 
 SPAN = "struct<first_word:int,last_word:int,first_char:int,last_char:int>"
-HITS = f"doc_id long, n_words long, spans array<{SPAN}>, items array<long>"
+HITS = f"doc_id long, text string, n_words long, spans array<{SPAN}>, items array<long>"
 
 
 class WindowIndex:
@@ -66,15 +66,22 @@ class WindowIndex:
                     yield i, size, items
 
 
-def _scan(index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index = index.value
+def _scan(index: WindowIndex, batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
+    """Adds what ``index`` finds in each text to the row's ``spans`` and ``items``; the ``last`` pass leaves out the text."""
     for batch in batches:
         rows = []
+        spans_before, items_before = (batch.column(c).to_pylist() for c in ("spans", "items"))
         for first, data, offsets in text.chunks(batch.column("text")):
             found = text.words(data, offsets, text.ALPHANUMERIC)
-            runs: dict[int, list[list[int]]] = {}
+            hits = [(i, size, hit) for i, size, hit in index.find(found)]
             items: dict[int, set[int]] = {}
-            for i, size, hit in sorted(index.find(found), key=lambda x: x[:2]):
+            for doc in range(len(offsets) - 1):
+                if items_before[first + doc]:
+                    items[doc] = set(items_before[first + doc])
+                    start = int(found.first[doc])
+                    hits += [(start + s["first_word"], s["last_word"] - s["first_word"], ()) for s in spans_before[first + doc]]
+            runs: dict[int, list[list[int]]] = {}
+            for i, size, hit in sorted(hits, key=lambda x: x[:2]):
                 doc = int(found.doc[i])
                 items.setdefault(doc, set()).update(hit)
                 own = runs.setdefault(doc, [])
@@ -95,11 +102,12 @@ def _scan(index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").cast(pa.int64()),
+                pa.nulls(batch.num_rows, pa.string()) if last else batch.column("text").cast(pa.string()),
                 pa.array([r[0] for r in rows], pa.int64()),
                 pa.array([[dict(zip(names, s)) for s in r[1]] for r in rows], pa.list_(pa.struct([(n, pa.int32()) for n in names]))),
                 pa.array([r[2] for r in rows], pa.list_(pa.int64())),
             ],
-            ["doc_id", "n_words", "spans", "items"],
+            ["doc_id", "text", "n_words", "spans", "items"],
         )
 
 
@@ -120,40 +128,16 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, width: int = WIND
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(1, math.ceil(chars / broadcast_chars))
-    parts = []
+    none = [F.lit(0).cast("long").alias("n_words"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans"), F.expr("cast(array() as array<long>)").alias("items")]
+    rows, work = docs.select("doc_id", "text", *none), Workspace(spark, "benchmark-passages")
     for k in range(groups):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k)
-        index = spark.sparkContext.broadcast(WindowIndex([(r[0], r[1]) for r in own.collect()], width))
-        parts.append(docs.mapInArrow(lambda batches, index=index: _scan(index, batches), HITS))
-    if groups == 1:
-        return parts[0]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    return found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        _merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
-
-
-def _merged(spans):
-    """Overlapping and touching ranges of a sorted array as one range each."""
-
-    def add(done, span):
-        last = F.element_at(done, -1)
-        joined = F.struct(
-            last.first_word.alias("first_word"),
-            F.greatest(last.last_word, span.last_word).alias("last_word"),
-            last.first_char.alias("first_char"),
-            F.greatest(last.last_char, span.last_char).alias("last_char"),
-        )
-        meets = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1)).last_word >= span.first_word)
-        return F.when(meets, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(joined))).otherwise(
-            F.concat(done, F.array(span))
-        )
-
-    return F.aggregate(spans, F.expr(f"cast(array() as array<{SPAN}>)"), add)
+        index = share(docs, WindowIndex([(r[0], r[1]) for r in own.collect()], width))
+        last = k == groups - 1
+        rows = rows.mapInArrow(lambda batches, index=index, last=last: _scan(shared(index), batches, last), HITS)
+        if not last:
+            rows = work.save(rows)  # so that only one group's windows are in memory
+    return rows.drop("text")
 
 
 def hit_words(spans) -> F.Column:

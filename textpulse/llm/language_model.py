@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from textpulse.llm import text
 from textpulse.llm.labelled import held_out
-from textpulse.llm.storage import Workspace
+from textpulse.llm.storage import Workspace, share, shared
 from textpulse.llm.word_classes import exchange_words, look_up
 from textpulse.sources.tables import read_table
 
@@ -221,8 +221,8 @@ def fit_class_model(docs: DataFrame, classes: int = CLASSES, broadcast_words: in
     ending_unit[endings] = 2 + len(top) + np.arange(len(endings))
     units = Units(top, 2 + np.arange(len(top)), ending_unit)
 
-    shared = spark.sparkContext.broadcast(units)
-    pairs = docs.mapInArrow(lambda b: _bigrams(b, shared.value), "pair long, same long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    units_for_tasks = share(docs, units)
+    pairs = docs.mapInArrow(lambda b: _bigrams(b, shared(units_for_tasks)), "pair long, same long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     bigrams = np.zeros(units.size**2)
     bigrams[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
     bigrams = bigrams.reshape(units.size, units.size)
@@ -232,14 +232,14 @@ def fit_class_model(docs: DataFrame, classes: int = CLASSES, broadcast_words: in
     member[np.arange(units.size), unit_class] = 1
     between = member.T @ bigrams @ member
     total = counts.agg(F.sum("n"), F.count("*")).first()
-    start = counts.select("word", "ending").mapInArrow(lambda b: _first_classes(b, shared.value, unit_class), "word long, class int")
+    start = counts.select("word", "ending").mapInArrow(lambda b: _first_classes(b, shared(units_for_tasks), unit_class), "word long, class int")
     least = int(n.min()) if len(n) else 0
     last = int(words[n == least].view(np.int64).max()) if len(n) else 0
     near = counts.where((F.col("n") > least) | ((F.col("n") == least) & (F.col("word") <= last))).select("word")
     word_classes, between = exchange_words(docs, work.save(start), near, between, total[1], work)
 
-    share = (between.sum(0) + EXTRA) / (between.sum() + EXTRA * classes)
-    transition = np.log10((between + share) / (between.sum(1, keepdims=True) + 1))
+    by_class = (between.sum(0) + EXTRA) / (between.sum() + EXTRA * classes)
+    transition = np.log10((between + by_class) / (between.sum(1, keepdims=True) + 1))
     distinct = np.zeros(classes)
     for r in word_classes.groupBy("class").agg(F.count("*").alias("words")).collect():
         distinct[r["class"]] = r.words
@@ -316,9 +316,9 @@ def score_texts(docs: DataFrame, model: ClassModel, word_counts: DataFrame) -> D
     ``unigram_score`` (by word counts alone), ``score`` and ``perplexity``. A null text has only
     its end. There is a row per document row, repeated ones included.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = share(docs, model)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    parts = Workspace(docs.sparkSession, "text-scores").save(docs.mapInArrow(lambda b: _scores(b, shared.value), _SCORES))
+    parts = Workspace(docs.sparkSession, "text-scores").save(docs.mapInArrow(lambda b: _scores(b, shared(model)), _SCORES))
     rare = parts.select("row", F.inline("rare")).join(word_counts, "word", "left").withColumn("class", F.coalesce("class", "first"))
     steps = F.lit((model.transition - model.class_tokens).reshape(-1))
     size = len(model.transition)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from textpulse.llm import text
 from textpulse.llm.labelled import held_out, training_texts
+from textpulse.llm.storage import share, shared
 from textpulse.sources.tables import read_table
 
 GOOD_SCORE = 0.7
@@ -135,11 +136,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | ConstantMo
 
 def score_quality(docs: DataFrame, model: QualityModel | ConstantModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) per document row; a null text scores as an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = share(docs, model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = shared(model)
         for batch in batches:
-            found = shared.value.score(document_statistics(batch.column("text")))
+            found = fitted.score(document_statistics(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "score"])
 
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")

@@ -19,11 +19,14 @@ UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires
 
 
 def canonical_url(url: Column) -> Column:
-    """The address without scheme, ``www.``, default port, fragment and final slash, its host in lower case."""
+    """The address without scheme, ``www.``, default port and fragment, its host in lower case.
+
+    A final slash of the path goes too; one that ends a query stays, as it belongs to a value.
+    """
     rest = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     rest = F.regexp_replace(rest, "#.*$", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^[^/?]*", 0)), r"^www\.|:(80|443)$", "")
-    return F.concat(host, F.regexp_replace(F.regexp_replace(rest, r"^[^/?]*", ""), "/$", ""))
+    return F.concat(host, F.regexp_replace(F.regexp_replace(rest, r"^[^/?]*", ""), r"^([^?]*)/$", "$1"))
 
 
 def resolve_revisits(captures: DataFrame) -> DataFrame:

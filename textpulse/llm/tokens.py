@@ -53,13 +53,30 @@ class TextEncoder:
     whole. The ids of about ``remembered`` words are kept, those used recently longest.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known = Memory(remembered)
+        #: For a space and a line feed, whether each token starts with it; tokens spell them as these letters.
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = {" ": np.zeros(max(vocabulary.values()) + 1, bool), "\n": np.zeros(max(vocabulary.values()) + 1, bool)}
+        for token, number in vocabulary.items():
+            self.begins[" "][number] = token[0] == "Ġ"
+            self.begins["\n"][number] = token[0] == "Ċ"
+
+    def _learn(self, words: list[str], skipped: int) -> None:
+        """Encodes words that all begin with the same white space as one text; a token with it begins each word's ids."""
+        for first in range(0, len(words), 1_000):
+            some = words[first : first + 1_000]
+            (encoding,) = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            edges = [*np.flatnonzero(self.begins[some[0][0]][ids]).tolist(), len(ids)]
+            data = ids.tobytes()
+            for word, a, b in zip(some, edges, edges[1:]):
+                self.known.put(word[skipped:], data[4 * a : 4 * b])
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
@@ -68,9 +85,8 @@ class TextEncoder:
         split = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
         words = set().union(*split).difference(self.known.recent)
         new = [w for w in words if w and len(w) <= 64 and not w[-1].isspace() and self.known.get(w) is None]
-        spaced = [word if word[0] == "\n" else " " + word for word in new]
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(spaced, add_special_tokens=False)):
-            self.known.put(word, _ids(encoding))
+        self._learn([" " + word for word in new if word[0] != "\n"], 1)
+        self._learn([word for word in new if word[0] == "\n"], 0)
         out = []
         for text, words in zip(texts, split):
             ids = [*map(self.known.recent.get, words)]

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 
 from textpulse.llm import text
 from textpulse.llm.labelled import held_out, training_texts
-from textpulse.llm.storage import Workspace
+from textpulse.llm.storage import Workspace, share, shared
 from textpulse.sources.tables import read_table
 
 SIZES = (4, 5, 6)
@@ -160,24 +160,24 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded number of labelled documents (see :func:`training_texts`).
 
-    Without labels of both classes the model gives every text the share of toxic labels.
+    Without labels of both classes nothing tells texts apart, and each scores one half.
     """
     texts = Workspace(docs.sparkSession, "toxicity").save(training_texts(docs, labels))
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     features = np.zeros(1 << TABLE_BITS, np.int32)
     if not toxic or not clean:
-        return ToxicityModel(features, np.zeros(1), float(np.log((toxic + 0.5) / (clean + 0.5))))
+        return ToxicityModel(features, np.zeros(1), 0.0)
     counts = texts.mapInArrow(_slot_counts, "slot long, clean long, toxic long").groupBy("slot")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     ratio = F.log((F.col("toxic") + 1) / (toxic + 2)) - F.log((F.col("clean") + 1) / (clean + 2))
-    share = F.col("toxic") / toxic + F.col("clean") / clean
-    counts = counts.where(F.greatest("clean", "toxic") >= MIN_DOCS).select("slot", ratio.alias("ratio"), share.alias("share"))
+    found_in = F.col("toxic") / toxic + F.col("clean") / clean
+    counts = counts.where(F.greatest("clean", "toxic") >= MIN_DOCS).select("slot", ratio.alias("ratio"), found_in.alias("share"))
     best = counts.orderBy(F.desc(F.abs("ratio") * F.sqrt("share")), "slot").limit(FEATURES).collect()
     features[[r.slot for r in best]] = np.arange(1, len(best) + 1)
     ratios = np.array([0.0, *(r.ratio for r in best)])
-    shared = docs.sparkSession.sparkContext.broadcast(features)
-    found = texts.mapInArrow(lambda b: _feature_rows(b, shared.value), "label int, features binary").toArrow()
+    slots = docs.sparkSession.sparkContext.broadcast(features)
+    found = texts.mapInArrow(lambda b: _feature_rows(b, slots.value), "label int, features binary").toArrow()
     filled = np.concatenate([np.frombuffer(f.as_py(), np.uint16) for f in found["features"]])
     lengths = pc.binary_length(found["features"]).to_numpy() // 2
     weights, bias = fit_logistic(filled, lengths, ratios, found["label"].to_numpy().astype(float))
@@ -186,11 +186,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) per document row; a null text scores as an empty one."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model = share(docs, model)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = shared(model)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shared.value.score(batch.column("text")))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fitted.score(batch.column("text")))], ["doc_id", "score"])
 
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     return docs.mapInArrow(scores, "doc_id long, score double")
@@ -207,6 +208,12 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_SCORE) -> DataFrame:
     """``docs`` without those that score at least ``threshold``; rows and columns else as they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = F.arrow_udf(lambda column: pa.array(shared.value.score(column)), DoubleType())
-    return docs.where(score(docs["text"]) < threshold)
+    model = share(docs, model)
+
+    def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fitted = shared(model)
+        for column in columns:
+            yield pa.array(fitted.score(column))
+
+    scores.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return docs.where(F.arrow_udf(scores, DoubleType())(docs["text"]) < threshold)
