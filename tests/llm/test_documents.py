@@ -271,6 +271,30 @@ def test_classifiers_on_held_out_documents(spark, nothing):
         assert score(nothing, fit(docs, known.limit(0))).count() == 0
 
 
+def test_bitmaps_part_no_similar_sets():
+    rng = np.random.default_rng(3)
+    for similarity in (80, 90):
+        sets = []
+        for size in (1, 2, 5, 20, 90, 170, 171, 400, 30_000):
+            base = rng.integers(1, 1 << 63, size).astype(np.uint64)
+            for share in (0, 0.02, 0.05, 0.1, 0.2, 0.5):
+                kept = base[rng.random(size) >= share]
+                sets.append(np.unique(np.concatenate([kept, rng.integers(1, 1 << 63, int(size * share * rng.random())).astype(np.uint64)])))
+        sets = [s for s in sets if len(s)]
+        ids = list(range(len(sets)))
+        links = near_duplicates.possible_links(ids, [len(s) for s in sets], [near_duplicates.parity_bitmap(s) for s in sets], similarity)
+        root = {i: i for i in ids}
+        for a, b in links:
+            old, new = root[a], root[b]
+            root = {i: new if r == old else r for i, r in root.items()}
+        for i in ids:
+            for j in ids[:i]:
+                common = len(np.intersect1d(sets[i], sets[j]))
+                if 100 * common >= similarity * (len(sets[i]) + len(sets[j]) - common):
+                    assert root[i] == root[j]
+        assert len(set(root.values())) >= 9  # the unrelated sets stay apart
+
+
 def test_labels_of_one_class_remove_nothing(spark):
     docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(20)], "doc_id long, text string")
     for label in (0, 1):

@@ -316,9 +316,9 @@ def score_texts(docs: DataFrame, model: ClassModel, word_counts: DataFrame) -> D
     ``unigram_score`` (by word counts alone), ``score`` and ``perplexity``. A null text has only
     its end. There is a row per document row, repeated ones included.
     """
-    model = share(docs, model)
+    fitted = share(docs, model)
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    parts = Workspace(docs.sparkSession, "text-scores").save(docs.mapInArrow(lambda b: _scores(b, shared(model)), _SCORES))
+    parts = Workspace(docs.sparkSession, "text-scores").save(docs.mapInArrow(lambda b: _scores(b, shared(fitted)), _SCORES))
     rare = parts.select("row", F.inline("rare")).join(word_counts, "word", "left").withColumn("class", F.coalesce("class", "first"))
     steps = F.lit((model.transition - model.class_tokens).reshape(-1))
     size = len(model.transition)
