@@ -76,6 +76,17 @@ def test_exact_copies(spark, docs, nothing, one_row_without_id):
     assert [(r.keep_id, r.group_size) for r in twice] == [(110, 2)] * 2
 
 
+def test_exact_copies_that_part_late(spark):
+    """Made-up texts that share all their bytes up to and around the ends of the splits, cut inside characters too."""
+    stem = "aÉ" * 7000
+    texts = [stem[:n] + end for n in (20, 42, 43, 724, 725, 726, 11648, 11650, 14000) for end in ("", "x", "X", "É", "é", "")]
+    got = find_exact_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)).collect()
+    same = collections.defaultdict(list)
+    for i, t in enumerate(texts):
+        same[lowered(t)].append(i)
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in got} == {i: (max(same[lowered(t)]), len(same[lowered(t)])) for i, t in enumerate(texts)}
+
+
 def test_near_duplicates(docs, nothing, one_row_without_id, monkeypatch):
     for width, similarity, block in ((5, 80, near_duplicates.BLOCK_SHINGLES), (3, 90, near_duplicates.BLOCK_SHINGLES), (5, 80, 100)):
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)

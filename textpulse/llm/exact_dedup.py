@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from textpulse.llm.storage import Workspace, texts_of
 from textpulse.sources.tables import read_table
 
-#: Bytes of the first split; each later split takes four times as many.
-FIRST_BYTES = 64
+#: Bytes of the first split, and how many times as many each later split takes.
+FIRST_BYTES, GROWTH = 64, 16
 
 
 def _lowered(column: pa.Array) -> pa.Array:
@@ -42,7 +42,7 @@ def equal_groups(texts: list[bytes]) -> list[list[int]]:
             if len(part) == 1 or len(digit) < width:
                 done.append(part)
             else:
-                open_groups.append((part, start + width, 4 * width))
+                open_groups.append((part, start + width, GROWTH * width))
     return done
 
 
@@ -67,19 +67,26 @@ def _first_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _rest_of_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lower_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rest = pa.array([t[FIRST_BYTES:] for t in _lowered(batch.column("text")).cast(pa.binary()).to_pylist()], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("part"), rest], ["id", "part", "rest"])
+        digits = pa.array([digit.lower() for digit in batch.column("digit").to_pylist()], pa.binary())  # A-Z only, in bytes
+        yield batch.set_column(batch.schema.get_field_index("digit"), "digit", digits)
 
 
-def _shared(rows: DataFrame, *digits: str) -> DataFrame:
-    """The parts that hold more than one leader: their new name, and whether any text goes on."""
+def _split(rows: DataFrame, *digits: str) -> DataFrame:
+    """Rows (``id``, ``more``) whose digits another document has too: ``id``, the new ``part``, and ``more``."""
+    keys = [*digits, "more"]
+    parts = rows.groupBy(*keys).agg(F.min("id").alias("next_part"), F.max("id").alias("_last")).where("next_part < _last")
+    return rows.join(parts.drop("_last"), keys).select("id", F.col("next_part").alias("part"), "more").distinct()
+
+
+def _next_digits(docs: DataFrame, open_ids: DataFrame, start: int, width: int) -> DataFrame:
+    """The ``width`` bytes from ``start`` on of the texts of ``open_ids``; only these bytes are shuffled."""
+    cut = docs.select("doc_id", F.substring(F.col("text").cast("binary"), start + 1, width + 1).alias("text"))
     return (
-        rows.groupBy(*digits)
-        .agg(F.count("*").alias("n"), F.min("id").alias("next_part"), F.max("more").alias("goes_on"))
-        .where("n > 1")
-        .drop("n")
+        texts_of(cut, open_ids.select("id", "part"), "id")
+        .select("id", "part", F.substring("text", 1, width).alias("digit"), (F.length("text") > width).alias("more"))
+        .mapInArrow(_lower_digits, "id long, part long, digit binary, more boolean")
     )
 
 
@@ -95,35 +102,20 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     members = work.save(docs.mapInArrow(_first_split, "doc_id long, leader long, digit binary, more boolean, sha256 binary"))
 
-    leaders = members.where("doc_id = leader").select(F.col("leader").alias("id"), "digit", "more")
-    parts = _shared(leaders, "digit")
-    split = work.save(leaders.join(parts, "digit").select("id", "next_part", "goes_on").distinct())
-    equal = [split.where("not goes_on").select("id", F.col("next_part").alias("group"))]
-    open_ids = split.where("goes_on").select("id", F.col("next_part").alias("part"))
-    texts = texts_of(docs, open_ids, "id").select("id", "part", "text")
-    rows = work.save(texts.mapInArrow(_rest_of_text, "id long, part long, rest binary"))
-
-    width = 4 * FIRST_BYTES
-    while not rows.isEmpty():
-        rows = rows.select(
-            "id", "part", "rest", F.substring("rest", 1, width).alias("digit"), (F.length("rest") > width).alias("more")
-        )
-        parts = _shared(rows, "part", "digit")
-        rest = F.when(F.col("goes_on"), F.expr(f"substring(rest, {width + 1})")).alias("rest")
-        split = work.save(rows.join(parts, ["part", "digit"]).select("id", F.col("next_part").alias("part"), rest))
-        equal.append(split.where("rest is null").select("id", F.col("part").alias("group")))
-        rows = split.where("rest is not null")
-        width *= 4
-
-    groups = equal[0]
-    for more in equal[1:]:
-        groups = groups.union(more)
-    groups = groups.groupBy("id").agg(F.min("group").alias("group"))
-    members = members.join(groups, members.leader == groups.id, "left").select(
-        "doc_id", F.coalesce("group", "leader").alias("group"), "sha256"
-    )
-    sizes = members.groupBy("group").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return members.join(sizes, "group").select("doc_id", "keep_id", "group_size", "sha256")
+    split = work.save(_split(members.where("doc_id = leader").select(F.col("leader").alias("id"), "digit", "more"), "digit"))
+    groups = split.where("not more")
+    start, width = FIRST_BYTES, GROWTH * FIRST_BYTES
+    while not (open_ids := split.where("more")).isEmpty():
+        split = work.save(_split(_next_digits(docs, open_ids, start, width), "part", "digit"))
+        groups = groups.union(split.where("not more"))
+        start, width = start + width, GROWTH * width
+
+    # A group with very many copies has one leader per batch, so its rows are joined by leader and not by group.
+    leaders = members.groupBy("leader").agg(F.count("*").alias("n"))
+    leaders = leaders.join(groups, leaders.leader == groups.id, "left").select("leader", F.coalesce("part", "leader").alias("group"), "n")
+    sizes = leaders.groupBy("group").agg(F.max("leader").alias("keep_id"), F.sum("n").alias("group_size"))
+    found = leaders.join(sizes, "group").select("leader", "keep_id", "group_size")
+    return members.join(found, "leader").select("doc_id", "keep_id", "group_size", "sha256")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
