@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.payload import decode_payload, json_object, json_type
+from textpulse.functions.report import score4
 from textpulse.schemas import POST_FIELDS, STRING_FIELDS
 
 OK, UNREADABLE, MISTYPED, MISSING_ID = "ok", "unreadable", "mistyped", "missing_id"
@@ -61,6 +62,15 @@ def outcome_counts(validated: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("messages") / total)
 
 
+def outcomes_by(validated: DataFrame, key: str, score: str = "sentiment_score") -> DataFrame:
+    """Per value of ``key`` (null is one too): messages, how many had each validation outcome, and their mean score."""
+    return validated.groupBy(key).agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[F.count_if(F.col("reason") == outcome).alias(outcome) for outcome in (OK, UNREADABLE, MISTYPED, MISSING_ID)],
+        F.avg(score4(score)).alias("mean_score"),
+    )
+
+
 def unknown_keys(messages: DataFrame, known: tuple[str, ...] = POST_FIELDS) -> DataFrame:
     """JSON keys outside the post schema: messages using each, first and last seen."""
     obj = json_object(decode_payload("value"))
@@ -72,14 +82,17 @@ def unknown_keys(messages: DataFrame, known: tuple[str, ...] = POST_FIELDS) -> D
     )
 
 
-def first_message_per_id(parsed: DataFrame) -> DataFrame:
-    """One post per id from its earliest message by (broker time, partition, offset)."""
+def first_message_per_id(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One post per id from its earliest message by (broker time, partition, offset).
+
+    ``keep`` may name ``broker_ts``, the time of that message.
+    """
     first = F.min(F.struct("broker_ts", "partition", "offset", *[F.col(c) for c in POST_FIELDS if c != "id"]))
     return (
         parsed.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(first.alias("_m"), F.count(F.lit(1)).alias("copies"))
-        .select("id", *[F.col(f"_m.{c}").alias(c) for c in POST_FIELDS if c != "id"], "_m.partition", "_m.offset", "copies")
+        .select("id", *[F.col(f"_m.{c}").alias(c) for c in POST_FIELDS if c != "id"], "_m.partition", "_m.offset", "copies", *[f"_m.{c}" for c in keep])
     )
 
 
@@ -195,6 +208,33 @@ def latency_ms(start: str | Column, end: str | Column) -> Column:
     return (F.unix_micros(e) - F.unix_micros(s)) / F.lit(1000.0)
 
 
+def backlog(answers: DataFrame) -> DataFrame:
+    """Per minute, the posts that arrived, those that were answered, and those still waiting at its end.
+
+    ``answers`` has a row per post with ``in_at`` and ``out_at`` (null if never answered). An answer
+    from before the arrival counts at the arrival. Minutes without posts have rows too. The running
+    sum is taken within each day and then over the days, so no task holds more than one row per day or
+    the minutes of one day.
+    """
+    minute = [F.date_trunc("minute", c) for c in (F.col("in_at"), F.greatest("in_at", "out_at"))]
+    answered = F.when(F.col("out_at").isNotNull(), F.struct(minute[1].alias("minute"), F.lit(0).alias("came"), F.lit(1).alias("went")))
+    arrived = F.struct(minute[0].alias("minute"), F.lit(1).alias("came"), F.lit(0).alias("went"))
+    events = answers.select(F.inline(F.array_compact(F.array(arrived, answered))))
+    counts = events.groupBy("minute").agg(F.sum("came").alias("arrived"), F.sum("went").alias("answered"))
+
+    span = counts.agg(F.min("minute").alias("first"), F.max("minute").alias("last"))
+    days = span.where("first is not null").select("*", F.explode(F.expr("sequence(date_trunc('day', first), last, interval 1 day)")).alias("day"))
+    minutes = days.select("day", F.explode(F.expr("sequence(greatest(day, first), least(day + interval 1439 minutes, last), interval 1 minute)")).alias("minute"))
+    filled = minutes.join(counts, "minute", "left").select("day", "minute", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("arrived", "answered")])
+
+    change = F.col("arrived") - F.col("answered")
+    per_day = filled.groupBy("day").agg(F.sum(change).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    before = per_day.select("day", F.coalesce(earlier, F.lit(0)).alias("_before"))
+    so_far = F.sum(change).over(Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0))
+    return filled.withColumn("_so_far", so_far).join(before, "day").select("minute", "arrived", "answered", (F.col("_before") + F.col("_so_far")).alias("waiting"))
+
+
 def throughput(messages: DataFrame, unit: str = "minute") -> DataFrame:
     """Messages and value bytes per topic and time unit."""
     return messages.groupBy("topic", F.date_trunc(unit, "timestamp").alias(unit)).agg(

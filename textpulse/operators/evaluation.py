@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textpulse.functions.report import LABELS
+from textpulse.functions.report import LABELS, POSITIVE, score4
 from textpulse.operators.joins import small_side
 from textpulse.operators.tokens import message_tokens
 
@@ -28,6 +29,25 @@ def precision_and_recall(predicted: DataFrame, models: list[str]) -> DataFrame:
     return rows.withColumns({"precision": F.try_divide("correct", "predicted"), "recall": F.try_divide("correct", "posts")})
 
 
+def calibrate(evaluated: DataFrame, score: str = "sentiment_score") -> DataFrame:
+    """For each score that occurs, how likely annotators are to call a post with it positive.
+
+    ``probability`` is the function of the score that never falls and is closest to the posts' human labels in
+    least squares. Scores have four decimals, so at most 20,001 rows take part in the fit, however many posts there are.
+    """
+    positive = (F.col("human") == POSITIVE).cast("double")
+    spark = evaluated.sparkSession
+    per_score = evaluated.groupBy((score4(score) + 0.0).alias("sentiment_score")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg(positive).alias("positive_share")
+    )
+    rows = per_score.collect()
+    per_score = spark.createDataFrame(rows, per_score.schema)
+    if not rows:
+        return per_score.withColumn("probability", F.lit(None).cast("double"))
+    fit = IsotonicRegression(featuresCol="sentiment_score", labelCol="positive_share", weightCol="_weight", predictionCol="probability")
+    return fit.fit(per_score.withColumn("_weight", F.col("posts").cast("double"))).transform(per_score)
+
+
 def distinctive_words(negative: DataFrame, spikes: DataFrame) -> DataFrame:
     """For each spike and word, how much more negative posts use the word than negative posts outside all spikes do.
 

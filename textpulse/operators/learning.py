@@ -44,6 +44,25 @@ def train_naive_bayes(training: DataFrame, text: str = "text", label: str = "hum
     return model, priors
 
 
+def naive_bayes_scores(posts: DataFrame, model: DataFrame, priors: dict, key: str = "id", text: str = "text") -> DataFrame:
+    """For every post the log score ``sc_<class>`` of each class that has training posts."""
+    toks = message_tokens(posts, text, keep=(key,)).join(small_side(model), "token")
+    sums = toks.groupBy(key).agg(*[F.sum(f"lp_{c}").alias(f"ll_{c}") for c in LABELS])
+    score = {c: F.lit(math.log(priors[c])) + F.coalesce(F.col(f"ll_{c}"), F.lit(0.0)) for c in TIE_ORDER if c in priors}
+    return posts.select(key).join(sums, key, "left").select(key, *[s.alias(f"sc_{c}") for c, s in score.items()])
+
+
+def naive_bayes_balance(posts: DataFrame, model: DataFrame, priors: dict, key: str = "id", text: str = "text") -> DataFrame:
+    """For every post how much likelier positive is than negative: ``bayes_score`` from -1 to 1, 0 without training posts."""
+    if not priors:
+        return posts.select(key, F.lit(0.0).alias("bayes_score"))
+    scores = [F.col(f"sc_{c}") for c in priors]
+    best = F.greatest(*scores) if len(scores) > 1 else scores[0]
+    share = {c: F.exp(F.col(f"sc_{c}") - best) if c in priors else F.lit(0.0) for c in LABELS}
+    balance = (share[POSITIVE] - share[NEGATIVE]) / sum(share.values())
+    return naive_bayes_scores(posts, model, priors, key, text).select(key, balance.alias("bayes_score"))
+
+
 def predict_naive_bayes(posts: DataFrame, model: DataFrame, priors: dict, key: str = "id", text: str = "text") -> DataFrame:
     """Predicted class and confidence for every post; tokens outside the
     vocabulary are ignored and a post without known tokens gets the priors.
@@ -51,12 +70,8 @@ def predict_naive_bayes(posts: DataFrame, model: DataFrame, priors: dict, key: s
     if not priors:
         return posts.select(key, F.lit(NEUTRAL).alias("predicted"), F.lit(None).cast("double").alias("confidence"))
 
-    toks = message_tokens(posts, text, keep=(key,)).join(small_side(model), "token")
-    sums = toks.groupBy(key).agg(*[F.sum(f"lp_{c}").alias(f"ll_{c}") for c in LABELS])
-    scored = posts.select(key).join(sums, key, "left")
+    scored = naive_bayes_scores(posts, model, priors, key, text)
     classes = [c for c in TIE_ORDER if c in priors]
-    score = {c: F.lit(math.log(priors[c])) + F.coalesce(F.col(f"ll_{c}"), F.lit(0.0)) for c in classes}
-    scored = scored.select(key, *[score[c].alias(f"sc_{c}") for c in classes])
     best = F.greatest(*[F.col(f"sc_{c}") for c in classes]) if len(classes) > 1 else F.col(f"sc_{classes[0]}")
     predicted = F.coalesce(*[F.when(F.col(f"sc_{c}") == best, F.lit(c)) for c in classes])
     norm = sum(F.exp(F.col(f"sc_{c}") - best) for c in classes)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textpulse.session import checkpoint_root
+from textpulse.session import checkpoint_root, run_folder
 
 
 def _part_offsets(df: DataFrame, value: Column) -> DataFrame:
@@ -34,9 +34,13 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "seq", keep_part
 
     The sorted rows are numbered within each task, per-task counts are summed
     into starting offsets (one small row per task) and added back. The sorted
-    result is checkpointed first so both uses see identical partitions.
+    result is checkpointed first so both uses see identical partitions. The rows
+    are saved before the sort, which reads its input twice to find its ranges.
     """
     checkpoint_root(df.sparkSession)
+    saved = run_folder(df.sparkSession, "sequences")
+    df.write.parquet(saved)
+    df = df.sparkSession.read.schema(df.schema).parquet(saved)
     sorted_df = df.orderBy(*order).withColumns(
         {"_part": F.spark_partition_id(), "_mono": F.monotonically_increasing_id()}
     )

@@ -8,12 +8,13 @@ in most messages is combined in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textpulse.functions.rules import BOOSTER, DAMPENER, NEGATOR
 from textpulse.functions.text import lower_tokens
 from textpulse.operators.joins import bounded_values, small_side
+from textpulse.operators.summaries import top_per_group
 
 HAS_LETTER = "\\p{L}"
 LETTER_OR_DIGIT = "[\\p{L}\\p{Nd}]"
@@ -55,6 +56,27 @@ def top_tokens(freq: DataFrame, k: int = 100) -> DataFrame:
     return freq.orderBy(F.desc("occurrences"), F.asc("token")).limit(k).select("token", "occurrences")
 
 
+def rising_words(posts: DataFrame, k: int = 20, days: int = 7) -> DataFrame:
+    """The ``k`` tokens of each day whose share of posts rose most against the ``days`` before.
+
+    ``posts`` has ``day`` and ``text``; a token counts once per post. Looking back works on one row
+    per token and day, so a frequent token is no larger than a rare one. A day without posts in the
+    days before has nothing to compare with and gives no rows.
+    """
+    number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    before = Window.orderBy(number).rangeBetween(-days, -1)
+    totals = posts.groupBy("day").agg(F.count(F.lit(1)).alias("_all"))
+    totals = totals.withColumn("_all_before", F.sum("_all").over(before)).where("_all_before > 0")  # one row per day
+    words = message_tokens(posts, "text", keep=("day",), distinct=True).groupBy("day", "token").agg(F.count(F.lit(1)).alias("posts"))
+    used_before = F.coalesce(F.sum("posts").over(before.partitionBy("token")), F.lit(0))
+    shares = words.withColumn("_before", used_before).join(F.broadcast(totals), "day").select(
+        "day", "token", "posts", (F.col("posts") / F.col("_all")).alias("share"), (F.col("_before") / F.col("_all_before")).alias("usual_share")
+    )
+    rising = shares.withColumn("_rise", F.round(F.col("share") - F.col("usual_share"), 9)).where("_rise > 0")
+    top = top_per_group(rising, "day", [F.desc("_rise"), F.asc("token")], k)
+    return top.select("day", F.col("rank").cast("int"), "token", "posts", "share", "usual_share")
+
+
 def coverage_by(df: DataFrame, lexicon: DataFrame, key: Column, name: str, text: str = "text") -> DataFrame:
     """Per group: token occurrences, those the lexicon knows, and their share."""
     toks = message_tokens(df.withColumn(name, key), text, keep=(name,))

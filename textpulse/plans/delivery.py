@@ -7,9 +7,11 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from textpulse.functions.payload import decode_payload
+from textpulse.functions.payload import decode_payload, parse_payload
 from textpulse.operators import delivery as D
+from textpulse.operators.records import with_sentiment
 from textpulse.operators.tables import ScoreTable, export_by_day
 from textpulse.plans.context import Tables
 from textpulse.schemas import POST_FIELDS
@@ -49,6 +51,14 @@ def payload_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.outcome_counts(_validated(spark, base_dir))
 
 
+def sentiment_by_client_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages, validation outcomes and mean sentiment per version that the producer wrote into its messages."""
+    t = Tables(spark, base_dir)
+    version = parse_payload("payload", T.StructType([T.StructField("client_version", T.StringType())]))["client_version"]
+    messages = D.validate_messages(t.parsed()).select("text", "reason", version.alias("client_version"))
+    return D.outcomes_by(with_sentiment(messages, t.scorer), "client_version")
+
+
 def schema_drift_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON keys in input messages that the post schema does not know."""
     return D.unknown_keys(Tables(spark, base_dir).table("post_messages"))
@@ -121,6 +131,11 @@ def latency_target_report(spark: SparkSession, base_dir: str, target_ms: float =
     return posts.withColumn("on_time_share", F.col("on_time") / F.col("posts"))
 
 
+def scoring_backlog_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts that still wait for their score at the end of each minute, to see when scoring falls behind."""
+    return D.backlog(_answers(spark, base_dir, "left"))
+
+
 def backfill_missing_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores the posts that never got an output message and appends them to a copy of the scored topic."""
     t = Tables(spark, base_dir)

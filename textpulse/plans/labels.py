@@ -8,14 +8,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textpulse.functions.report import label_sentiment
+from textpulse.functions.report import label_sentiment, score4
 from textpulse.operators import labels as L
 from textpulse.operators.annotators import estimate_labels
 from textpulse.operators.delivery import first_message_per_id
-from textpulse.operators.evaluation import precision_and_recall
-from textpulse.operators.learning import predict_naive_bayes, token_valences, train_naive_bayes
+from textpulse.operators.evaluation import calibrate, precision_and_recall
+from textpulse.operators.learning import naive_bayes_balance, predict_naive_bayes, token_valences, train_naive_bayes
 from textpulse.operators.lexicon_versions import LexiconVersions, propose_update
 from textpulse.operators.records import with_sentiment as add_score
+from textpulse.operators.sequences import number_rows
 from textpulse.plans.context import Tables
 from textpulse.session import run_folder
 
@@ -61,6 +62,11 @@ def tune_label_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.best_threshold(_evaluated(spark, base_dir))
 
 
+def calibrate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely annotators are to call a post positive, for each sentiment score."""
+    return calibrate(_evaluated(spark, base_dir))
+
+
 def naive_bayes_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """A token-count naive Bayes classifier trained on human labels, applied to every post."""
     t = Tables(spark, base_dir)
@@ -85,6 +91,20 @@ def sample_posts_for_labeling(spark: SparkSession, base_dir: str, fraction: floa
     return posts.sampleBy("label", fractions, seed).select("id", "text", "label")
 
 
+def label_queue_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All posts without human labels, those first on which the lexicon scorer and naive Bayes differ most."""
+    t = Tables(spark, base_dir)
+    posts, labels = t.table("post_records"), t.table("post_labels")
+    model, priors = train_naive_bayes(L.labelled_posts(posts, labels))
+    voted = L.votes(labels).select(F.col("post_id").alias("id"))
+    unlabelled = L.latest_post_rows(posts.join(voted, "id", "left_anti"), extra=())
+    both = add_score(unlabelled, t.scorer).join(naive_bayes_balance(unlabelled, model, priors), "id")
+    both = both.select("id", "text", score4("sentiment_score").alias("scorer_score"), "bayes_score")
+    both = both.withColumn("disagreement", F.abs(F.col("scorer_score") - F.col("bayes_score")))
+    queue = number_rows(both, [F.desc("disagreement"), F.asc("id")])
+    return queue.select((F.col("seq") + 1).alias("rank"), *both.columns)
+
+
 def estimate_true_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each labelled post's likeliest label, trusting annotators as far as their votes prove reliable."""
     return estimate_labels(_votes(spark, base_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textpulse.operators import tokens as T
+from textpulse.operators.delivery import first_message_per_id
 from textpulse.plans.context import Tables
 
 
@@ -23,6 +24,12 @@ def top_tokens_approx(spark: SparkSession, base_dir: str, k: int = 100) -> DataF
     return T.top_tokens(token_frequency(spark, base_dir), k)
 
 
+def trending_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty words of each day whose use in posts rose most against the week before; retries don't count."""
+    posts = first_message_per_id(Tables(spark, base_dir).parsed(), keep=("broker_ts",))
+    return T.rising_words(posts.select(F.to_date("broker_ts").alias("day"), "text"))
+
+
 def lexicon_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily share of post tokens that the lexicon knows."""
     t = Tables(spark, base_dir)
