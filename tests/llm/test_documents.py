@@ -208,11 +208,24 @@ def test_token_files(spark, docs, nothing, encoder, tmp_path):
 
 def test_damaged_blocks_are_found():
     ids = np.random.default_rng(1).integers(0, 65536, 9_000)
-    blocks, checks = token_files.encode_blocks(ids)
-    assert (token_files.decode_blocks(blocks, checks, len(ids)) == ids).all()
+    blocks, checks, counts = token_files.encode_blocks(ids)
+    assert (token_files.decode_blocks(blocks, checks, counts, len(ids)) == ids).all()
     blocks[1] = blocks[1][:50] + bytes([blocks[1][50] ^ 1]) + blocks[1][51:]
     with pytest.raises(ValueError):
-        token_files.decode_blocks(blocks, checks, len(ids))
+        token_files.decode_blocks(blocks, checks, counts, len(ids))
+
+
+def test_blocks_are_smaller_than_id_frequencies_allow():
+    """Ids of made-up, very uneven frequencies, of which every other one follows from the one before."""
+    rng = np.random.default_rng(2)
+    ids = np.minimum(rng.zipf(1.3, 60_000), 50_000)
+    ids[1::2] = ids[::2] * 7919 % 50_000
+    for some in (ids, ids[:1], np.zeros(5_000, np.int64), ids[:4_097]):
+        blocks, checks, counts = token_files.encode_blocks(some)
+        assert (token_files.decode_blocks(blocks, checks, counts, len(some)) == some).all()
+    blocks, _, counts = token_files.encode_blocks(ids)
+    share = counts[counts > 0] / len(ids)
+    assert 8 * sum(map(len, blocks)) < -0.9 * len(ids) * (share * np.log2(share)).sum()
 
 
 def test_class_model(docs, nothing):

@@ -1,9 +1,10 @@
 """Compressed files of token ids.
 
 Blocks of ids are coded by a range coder whose probabilities adapt as it goes. The last
-one and the last two ids each predict the next; order-0 statistics give the size class
-of an id that neither foresaw. The distributions learned for how sure the predictions
-are and over all are mixed. Every block starts afresh and has a checksum, so each can be
+one and the last two ids each predict the next (orders 1 and 2); an id that neither
+foresaw is coded by its order-0 frequency among the ids of its row, which are stored once
+per row. How far each prediction is trusted is learned for how sure it is and over all,
+and the two are mixed. Every block starts afresh and has a checksum, so each can be
 decoded, and damage found, on its own. Blocks of one row are coded side by side, one
 numpy lane each.
 
@@ -30,158 +31,174 @@ BLOCK_IDS = 4096
 ROW_IDS = 4_000_000
 
 _SLOTS = 2048  # predictions that a block remembers per order
-_SYMBOLS = 12  # foreseen by two ids, by one id, and ten size classes
 _SURE = 4  # levels of sureness of each prediction
 _RATE = 5
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _W16, _W48 = np.uint64(16), np.uint64(48)
+_SHARE_BITS, _ID_BITS = 16, 20  # precision of the shares of the predictions and of the ids
 
-_ROW = "part int, number int, doc_ids array<long>, lengths array<long>, n_ids long, blocks array<binary>, checksums array<long>"
+_ROW = (
+    "part int, number int, doc_ids array<long>, lengths array<long>, n_ids long, "
+    "counts array<int>, blocks array<binary>, checksums array<long>"
+)
 
 
 class _Model:
-    """The adaptive state of all lanes: what each context was followed by, and how often symbols came."""
+    """The adaptive state of all lanes: what each context was followed by, and how often each order was right.
+
+    A step's symbol is 0 if the last two ids foresaw the id, 1 if only the last one did, else 2.
+    """
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
+        self.base = np.arange(lanes) * _SLOTS
+        self.sureness = np.arange(lanes) * _SURE * _SURE
         self.guess = np.full((2, lanes * _SLOTS), -1, np.int32)
         self.sure = np.zeros((2, lanes * _SLOTS), np.int8)
-        start = np.linspace(0, 1 << 16, _SYMBOLS + 1).astype(np.int32)
-        self.overall = np.tile(start, (lanes, 1))
-        self.by_sureness = np.tile(start, (lanes * _SURE * _SURE, 1))
+        # Where the shares of symbol 0 and of symbols 0 and 1 end, of 65536.
+        start = np.array([[1 << 14], [1 << 15]], np.int32)
+        self.overall = np.repeat(start, lanes, axis=1)
+        self.by_sureness = np.repeat(start, lanes * _SURE * _SURE, axis=1)
         self.previous = np.zeros(lanes, np.int64)
         self.one_before = np.zeros(lanes, np.int64)
-        # Where each cumulative distribution goes after a symbol; every symbol keeps a share.
-        step = np.arange(_SYMBOLS + 1)
-        self.towards = np.array([step * 32 + (step > s) * ((1 << 16) - 32 * _SYMBOLS) for s in range(_SYMBOLS)], np.int32)
+        # Where the two ends move after each symbol; every symbol keeps a share.
+        self.towards = np.array([[65472, 32, 32], [65504, 65504, 64]], np.int32)
+        self.shares = np.zeros((4, lanes), np.int32)
+        self.shares[3] = 1 << _SHARE_BITS
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Guesses by two ids and by one, and the mixed cumulative distribution of the next symbol."""
-        base = self.lane * _SLOTS
+        """Guesses by two ids and by one, and where each symbol's share begins, with the end of the last."""
         both = (self.previous * 40503 + self.one_before * 10007) >> 3
-        self.at = (base + both % _SLOTS, base + self.previous % _SLOTS)
-        self.context = (self.lane * _SURE + self.sure[0][self.at[0]]) * _SURE + self.sure[1][self.at[1]]
-        self.own = self.by_sureness[self.context]
-        return self.guess[0][self.at[0]], self.guess[1][self.at[1]], (self.own + self.own + self.own + self.overall) >> 2
+        self.at = (self.base + both % _SLOTS, self.base + self.previous % _SLOTS)
+        self.levels = [self.sure[order][at] for order, at in enumerate(self.at)]
+        self.context = self.sureness + self.levels[0] * _SURE + self.levels[1]
+        self.own = self.by_sureness[:, self.context]
+        self.shares[1:3] = (3 * self.own + self.overall) >> 2
+        self.guesses = [self.guess[order][at] for order, at in enumerate(self.at)]
+        return *self.guesses, self.shares
 
     def update(self, ids: np.ndarray, symbols: np.ndarray) -> None:
-        towards = self.towards[symbols]
-        self.by_sureness[self.context] = self.own + ((towards - self.own) >> _RATE)
+        towards = self.towards[:, symbols]
+        self.by_sureness[:, self.context] = self.own + ((towards - self.own) >> _RATE)
         self.overall += (towards - self.overall) >> _RATE
         for order, at in enumerate(self.at):
-            right = self.guess[order][at] == ids
-            self.sure[order][at] = np.where(right, np.minimum(self.sure[order][at] + 1, _SURE - 1), 0)
+            right = self.guesses[order] == ids
+            self.sure[order][at] = np.minimum(self.levels[order] + 1, _SURE - 1) * right
             self.guess[order][at] = ids
         self.one_before, self.previous = self.previous, ids
 
 
-def _size_class(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Size class (0 for ids under 128) and the number of low bits that it leaves open."""
-    bits = np.frexp(ids.astype(float))[1]
-    return np.maximum(bits - 7, 0), np.maximum(bits - 1, 7)
+class _Frequencies:
+    """Order-0 shares of the ids of a row: in proportion to their counts, and never empty."""
+
+    def __init__(self, counts: np.ndarray):
+        self.present = np.flatnonzero(counts)
+        so_far = np.concatenate([[0], np.cumsum(counts[self.present], dtype=np.int64)])
+        ends = so_far * ((1 << _ID_BITS) - len(self.present)) // so_far[-1] + np.arange(len(so_far))
+        self.begin, self.size = np.zeros((2, len(counts)), np.uint64)
+        self.begin[self.present], self.size[self.present] = ends[:-1], np.diff(ends)
+
+
+class _Coder:
+    """The interval that each lane has narrowed to, and the 16-bit words that have left it or are still to enter."""
+
+    def __init__(self, lanes: int, words: np.ndarray):
+        self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
+        self.words, self.used = words, np.zeros(lanes, np.int64)
+
+    def narrow(self, lanes: np.ndarray, begin: np.ndarray, size: np.ndarray, bits: int) -> None:
+        """Narrow ``lanes`` to the share from ``begin`` on of ``size``, both out of 2 ** ``bits``."""
+        part = self.width[lanes] >> np.uint64(bits)
+        a, w = self.low[lanes] + part * begin.astype(np.uint64), part * size.astype(np.uint64)
+        self.low[lanes], self.width[lanes] = a, w
+        while True:
+            settled = (a ^ (a + w)) < _TOP
+            ready = np.flatnonzero(settled | (w < _BOTTOM))
+            if not len(ready):
+                return
+            lanes, a, w, settled = lanes[ready], a[ready], w[ready], settled[ready]
+            w = np.where(settled, w, (~a + np.uint64(1)) & (_BOTTOM - np.uint64(1)))
+            self.move(lanes, a)
+            a, w = a << _W16, w << _W16
+            self.low[lanes], self.width[lanes] = a, w
+
+    def move(self, lanes: np.ndarray, low: np.ndarray) -> None:
+        """Write the top word of each lane's interval."""
+        self.words[lanes, self.used[lanes]] = low >> _W48
+        self.used[lanes] += 1
+
+
+class _Decoder(_Coder):
+    def __init__(self, lanes: int, words: np.ndarray):
+        super().__init__(lanes, words)
+        self.code = np.zeros(lanes, np.uint64)
+        for _ in range(4):
+            self.move(np.arange(lanes), self.low)
 
+    def target(self, lanes: np.ndarray, bits: int) -> np.ndarray:
+        """Where the code lies in the interval of each lane, out of 2 ** ``bits``."""
+        at = (self.code[lanes] - self.low[lanes]) // (self.width[lanes] >> np.uint64(bits))
+        return np.minimum(at, np.uint64((1 << bits) - 1)).astype(np.int64)
 
-def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[list[bytes], list[int]]:
-    """Coded blocks of about ``block_ids`` ids (under 65536) and their checksums."""
+    def move(self, lanes: np.ndarray, low: np.ndarray) -> None:
+        """Read the next word of each lane."""
+        at = np.minimum(self.used[lanes], self.words.shape[1] - 1)
+        self.code[lanes] = self.code[lanes] << _W16 | self.words[lanes, at]
+        self.used[lanes] += 1
+
+
+def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[list[bytes], list[int], np.ndarray]:
+    """Coded blocks of about ``block_ids`` ids (under 65536), their checksums, and how often each id occurs."""
     if not len(ids):
-        return [], []
+        return [], [], np.zeros(0, np.int64)
     lanes = -(-len(ids) // block_ids)
     steps = -(-len(ids) // lanes)
     lanes = -(-len(ids) // steps)
     grid = np.zeros(lanes * steps, np.int64)
     grid[: len(ids)] = ids
+    counts = np.bincount(grid)
+    order_0 = _Frequencies(counts)
     grid = grid.reshape(lanes, steps)
     model, lane = _Model(lanes), np.arange(lanes)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    words, used = np.zeros((lanes, 2 * steps + 8), np.uint16), np.zeros(lanes, np.int64)
-    classes, open_bits = _size_class(grid)
-    foreseen = np.zeros((lanes, steps), bool)
-    for t in range(steps):
-        now = grid[:, t]
+    coder = _Coder(lanes, np.zeros((lanes, 3 * steps + 8), np.uint16))
+    for now in np.ascontiguousarray(grid.T):
         by_two, by_one, shares = model.predict()
-        symbol = np.where(by_two == now, 0, np.where(by_one == now, 1, 2 + classes[:, t]))
-        foreseen[:, t] = symbol < 2
-        begin = shares[lane, symbol]
-        part = width >> _W16
-        low = low + part * begin.astype(np.uint64)
-        width = part * (shares[lane, symbol + 1] - begin).astype(np.uint64)
+        symbol = np.where(by_two == now, 0, np.where(by_one == now, 1, 2))
+        begin = shares[symbol, lane]
+        coder.narrow(lane, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
+        new = np.flatnonzero(symbol == 2)
+        coder.narrow(new, order_0.begin[now[new]], order_0.size[now[new]], _ID_BITS)
         model.update(now, symbol)
-        todo = lane
-        while True:
-            a, w = low[todo], width[todo]
-            settled = (a ^ (a + w)) < _TOP
-            ready = settled | (w < _BOTTOM)
-            if not ready.any():
-                break
-            todo, a, w, settled = todo[ready], a[ready], w[ready], settled[ready]
-            w = np.where(settled, w, (~a + np.uint64(1)) & (_BOTTOM - np.uint64(1)))
-            words[todo, used[todo]] = a >> _W48
-            used[todo] += 1
-            low[todo], width[todo] = a << _W16, w << _W16
-    for _ in range(4):
-        words[lane, used] = low >> _W48
-        used += 1
-        low = low << _W16
-    out, checks = [], []
-    lengths = np.where(foreseen, 0, open_bits)
-    for i in range(lanes):
-        n = lengths[i]
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        bits = (np.repeat(grid[i], n) >> place) & 1
-        out.append(int(used[i]).to_bytes(4, "little") + words[i, : used[i]].tobytes() + np.packbits(bits.astype(np.uint8), bitorder="little").tobytes())
-        checks.append(zlib.crc32(grid[i].astype(np.uint16).tobytes()))
-    return out, checks
-
-
-def decode_blocks(blocks: list[bytes], checksums: list[int], n_ids: int) -> np.ndarray:
+    for k in range(4):
+        coder.move(lane, coder.low << np.uint64(16 * k))
+    blocks = [words[:used].tobytes() for words, used in zip(coder.words, coder.used)]
+    return blocks, [zlib.crc32(row.astype(np.uint16).tobytes()) for row in grid], counts
+
+
+def decode_blocks(blocks: list[bytes], checksums: list[int], counts: np.ndarray, n_ids: int) -> np.ndarray:
     """The ids of :func:`encode_blocks`; raises ValueError if a block is damaged."""
     if not blocks:
         return np.zeros(0, np.int64)
     lanes = len(blocks)
     steps = -(-n_ids // lanes)
-    model, lane = _Model(lanes), np.arange(lanes)
-    sizes = [int.from_bytes(b[:4], "little") for b in blocks]
-    words = np.zeros((lanes, max(sizes) + 8), np.uint64)
-    longest = max(len(b) - 4 - 2 * n for b, n in zip(blocks, sizes))
-    rest = np.zeros((lanes, longest + 4), np.uint32)
-    for i, (block, n) in enumerate(zip(blocks, sizes)):
-        words[i, :n] = np.frombuffer(block, "<u2", n, 4)
-        tail = np.frombuffer(block, np.uint8, offset=4 + 2 * n)
-        rest[i, : len(tail)] = tail
-    rest = rest[:, :-2] | rest[:, 1:-1] << 8 | rest[:, 2:] << 16  # 24 bits from each byte on
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    code, used = np.zeros(lanes, np.uint64), np.full(lanes, 4)
-    for k in range(4):
-        code = code << _W16 | words[:, k]
-    bit = np.zeros(lanes, np.int64)
-    grid = np.zeros((lanes, steps), np.int64)
-    for t in range(steps):
+    order_0 = _Frequencies(np.asarray(counts))
+    id_at = np.repeat(order_0.present, order_0.size[order_0.present].astype(np.int64))
+    words = np.zeros((lanes, max(map(len, blocks)) // 2 + 8), np.uint64)
+    for row, block in zip(words, blocks):
+        row[: len(block) // 2] = np.frombuffer(block, "<u2")
+    model, lane, decoder = _Model(lanes), np.arange(lanes), _Decoder(lanes, words)
+    grid = np.zeros((steps, lanes), np.int64)
+    for now in grid:
         by_two, by_one, shares = model.predict()
-        part = width >> _W16
-        target = np.minimum((code - low) // part, np.uint64(65535)).astype(np.int32)
-        symbol = (shares[:, 1:] <= target[:, None]).sum(1)
-        symbol = np.minimum(symbol, _SYMBOLS - 1)
-        open_bits = np.where(symbol < 2, 0, np.where(symbol == 2, 7, symbol + 4))
-        raw = (rest[lane, np.minimum(bit >> 3, rest.shape[1] - 1)] >> (bit & 7).astype(np.uint32)).astype(np.int64) & ((1 << open_bits) - 1)
-        bit += open_bits
-        now = np.where(symbol == 0, by_two, np.where(symbol == 1, by_one, np.where(symbol == 2, raw, raw | 1 << open_bits)))
-        grid[:, t] = now
-        begin = shares[lane, symbol]
-        low = low + part * begin.astype(np.uint64)
-        width = part * (shares[lane, symbol + 1] - begin).astype(np.uint64)
+        target = decoder.target(lane, _SHARE_BITS)
+        symbol = (target >= shares[1]).astype(np.int64) + (target >= shares[2])
+        begin = shares[symbol, lane]
+        decoder.narrow(lane, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
+        now[:] = np.where(symbol == 0, by_two, by_one)
+        new = np.flatnonzero(symbol == 2)
+        now[new] = id_at[decoder.target(new, _ID_BITS)]
+        decoder.narrow(new, order_0.begin[now[new]], order_0.size[now[new]], _ID_BITS)
         model.update(now, symbol)
-        todo = lane
-        while True:
-            a, w = low[todo], width[todo]
-            settled = (a ^ (a + w)) < _TOP
-            ready = settled | (w < _BOTTOM)
-            if not ready.any():
-                break
-            todo, a, w, settled = todo[ready], a[ready], w[ready], settled[ready]
-            w = np.where(settled, w, (~a + np.uint64(1)) & (_BOTTOM - np.uint64(1)))
-            code[todo] = code[todo] << _W16 | words[todo, np.minimum(used[todo], words.shape[1] - 1)]
-            used[todo] += 1
-            low[todo], width[todo] = a << _W16, w << _W16
+    grid = np.ascontiguousarray(grid.T)
     for i, check in enumerate(checksums):
         if zlib.crc32(grid[i].astype(np.uint16).tobytes()) != check:
             raise ValueError(f"block {i} is damaged")
@@ -197,13 +214,14 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id:
 
     def row() -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(texts), np.uint32)
-        blocks, checksums = encode_blocks(ids)
+        blocks, checksums, counts = encode_blocks(ids)
         values = {
             "part": pa.array([part], pa.int32()),
             "number": pa.array([number], pa.int32()),
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
             "lengths": pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64())),
             "n_ids": pa.array([len(ids)], pa.int64()),
+            "counts": pa.array([counts], pa.list_(pa.int32())),
             "blocks": pa.array([blocks], pa.list_(pa.binary())),
             "checksums": pa.array([checksums], pa.list_(pa.int64())),
         }
@@ -239,7 +257,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 def _decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
-            ids = decode_blocks(row["blocks"], row["checksums"], row["n_ids"]).astype(np.uint32)
+            ids = decode_blocks(row["blocks"], row["checksums"], row["counts"], row["n_ids"]).astype(np.uint32)
             ends = np.cumsum(row["lengths"])
             begins = ends - row["lengths"]
             for k in range(0, len(ends), 2_000):
