@@ -26,7 +26,7 @@ from textpulse.llm.storage import Workspace
 from textpulse.llm.tokens import shared_encoder, tokenizer_file
 from textpulse.sources.tables import read_table
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 #: Ids after which a file row ends with the document at hand.
 ROW_IDS = 4_000_000
 
