@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -370,3 +371,25 @@ def test_pipeline_on_documents(spark, sf001):
     assert kept["line dedup"] == kept["toxicity"] and len(kept["near duplicates"]) >= 0.7 * len(kept["line dedup"])
     pieces = corpus_pipeline.run(spark, sf001).groupBy("doc_id").agg(F.sum(F.length("ids") / 4).alias("n"), F.max("doc_tokens").alias("all")).collect()
     assert {r.doc_id for r in pieces} == kept["benchmark decontamination"] and all(r.n == r["all"] for r in pieces)
+
+
+def test_chains_of_chance_matches_are_not_compared_as_one_group(spark):
+    """Only keys with more than two sets, not all compared or connected, need more comparisons; of equal keys, one."""
+    chain = [(key, key + side) for key in range(200) for side in (0, 1)]
+    groups = [(key, 1_000 + i) for key in (500, 501) for i in range(3)] + [(502, 2_000 + i) for i in range(4)]
+    shared = spark.createDataFrame(chain + groups, "key long, set_id long")
+    joined = spark.createDataFrame([(2_000 + i, 2_000) for i in range(4)], "node long, component long")
+    pairs = {tuple(r) for r in near_duplicates.first_pairs(shared).collect()}
+    assert {(i, i + 1) for i in range(200)} <= pairs and len(pairs) <= 200 + 4 + 3
+    left = near_duplicates.undecided_keys(shared, joined).collect()
+    assert sorted((r.key, r.set_id) for r in left) == [(500, 1_000), (500, 1_001), (500, 1_002)]
+
+
+def test_shared_keys_across_batches():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 3, 50):
+        rows = sorted(zip(rng.integers(0, 40, 120).tolist(), rng.integers(0, 4, 120).tolist()))
+        batches = [pa.RecordBatch.from_pylist([{"key": k, "set_id": s} for k, s in rows[i : i + size]]) for i in range(0, 120, size)]
+        got = [(r["key"], r["set_id"]) for b in near_duplicates.shared_keys(iter(batches)) for r in b.to_pylist()]
+        distinct = sorted(set(rows))
+        assert sorted(got) == [r for r in distinct if sum(k == r[0] for k, _ in distinct) > 1]

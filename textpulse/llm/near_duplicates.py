@@ -6,11 +6,12 @@ where the plan allows for that. How many segments there are, and how many of the
 index their one-deletion neighbourhoods, is chosen for each band of set sizes by the
 rows this writes and the false matches it lets through.
 
-Sets that share an index key are grouped, first within an Arrow batch, then over all. Many
-of them share no more than that by chance. A small bitmap of each set, with the parity of its
-shingles' hashes, tells how many shingles two sets differ by at least, which parts most such
-groups. In what is left the similarities are counted exactly, large groups in pairs of blocks.
-Only the links that join something new go on.
+Many sets share an index key by chance only. A small bitmap of each set, with the parity of its
+shingles' hashes, tells how many shingles two sets differ by at least, which rules out most such
+pairs. Each set of a key is compared with one of them first, another one for each key; this
+joins most copies. Only keys whose sets are still apart are compared in full. So chance matches
+never add up to groups that grow with the corpus. In what is left the similarities are counted
+exactly, large groups in pairs of blocks. Only the links that join something new go on.
 """
 
 from __future__ import annotations
@@ -206,10 +207,7 @@ def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 
 
 def _keys(batches: Iterator[pa.RecordBatch], width: int, similarity: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Rows (key, set) to match over all batches, and rows (null, set, other) for keys shared within a batch.
-
-    Of the sets that share a key in a batch, only the first goes on with that key.
-    """
+    """Each set with its index keys; copies within a batch only once."""
     # A document has hundreds of keys, so the rows of a batch are taken in parts.
     for batch in text.slices(batches, "text", KEYED_BYTES):
         seen: set[int] = set()
@@ -219,35 +217,46 @@ def _keys(batches: Iterator[pa.RecordBatch], width: int, similarity: int, freque
                 seen.add(own)
                 keys.append(index_keys(shingles, frequent, similarity))
                 owners.append(np.full(len(keys[-1]), own))
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(key, kind="stable")
-        key, owner = key[order], owner[order]
-        first = np.ones(len(key), bool)
-        first[1:] = key[1:] != key[:-1]
-        leader = owner[first][np.cumsum(first) - 1]
-        pairs = text.unique_by(owner[~first], leader[~first])
-        yield pa.RecordBatch.from_arrays([pa.array(key[first].view(np.int64)), pa.array(owner[first]), pa.nulls(int(first.sum()), pa.int64())], ["key", "a", "b"])
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(pairs[0]), pa.int64()), pa.array(pairs[0]), pa.array(pairs[1])], ["key", "a", "b"])
-
-
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links each set of a key to the key's first; rows come sorted by key."""
-    last_key, leader = None, None
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["key", "set_id"])
+
+
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows whose key more than one set has; rows come sorted by key and set."""
+    last_key, last_owner, done = np.zeros(0, np.int64), np.zeros(0, np.int64), False
     for batch in batches:
-        key, owner = batch.column("key").to_numpy(), batch.column("a").to_numpy()
+        # The last row waits for the next batch, unless it is known to be shared.
+        key = np.concatenate([last_key, batch.column("key").to_numpy()])
+        owner = np.concatenate([last_owner, batch.column("set_id").to_numpy()])
         if not len(key):
             continue
-        first = np.ones(len(key), bool)
-        first[1:] = key[1:] != key[:-1]
-        leaders = owner[first]
-        if key[0] == last_key:
-            leaders = leaders.copy()
-            leaders[0] = leader
-        leaders = leaders[np.cumsum(first) - 1]
-        last_key, leader = key[-1], leaders[-1]
-        linked = owner != leaders
-        pairs = text.unique_by(owner[linked], leaders[linked])
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+        key, owner = key[new], owner[new]
+        shared = np.zeros(len(key), bool)
+        shared[1:] = key[1:] == key[:-1]
+        shared[:-1] |= shared[1:]
+        last_done = bool(shared[-1]) or (done and len(key) == 1)
+        shared[0] &= not done
+        last_key, last_owner, done = key[-1:], owner[-1:], last_done
+        yield pa.RecordBatch.from_arrays([pa.array(key[shared]), pa.array(owner[shared])], ["key", "set_id"])
+
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
+    """The pairs that sizes and bitmaps leave possible."""
+    for batch in batches:
+        n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+        bitmaps = [batch.column(c) for c in ("bitmap_a", "bitmap_b")]
+        widths = [pc.binary_length(b).to_numpy().astype(np.int64) // 8 for b in bitmaps]
+        apart = np.abs(n_a - n_b)
+        for both in np.unique(widths[0] << 32 | widths[1]).tolist():
+            rows = np.flatnonzero((widths[0] << 32 | widths[1]) == both)
+            least = min(both >> 32, both & 0xFFFFFFFF)
+            # The parts of a larger bitmap, one over the other, are the smaller one.
+            tables = [np.frombuffer(b"".join(b.take(pa.array(rows)).to_pylist()), np.uint64).reshape(len(rows), -1, least) for b in bitmaps]
+            a, b = (np.bitwise_xor.reduce(t, axis=1) for t in tables)
+            apart[rows] = np.maximum(apart[rows], np.bitwise_count(a ^ b).sum(1, dtype=np.int64))
+        near = pa.array(apart * (100 + similarity) <= (n_a + n_b) * (100 - similarity))
+        yield batch.select(["a", "b"]).filter(near)
 
 
 def similar_links(ids: list[int], sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
@@ -321,6 +330,26 @@ def _frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return np.sort(found.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 
 
+def first_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) of each set of a key with one of them, which varies from key to key."""
+    leader = shared.groupBy("key").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("leader"))
+    pairs = shared.join(leader, "key").where("set_id != leader")
+    return pairs.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+
+
+def undecided_keys(shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose key has sets that :func:`first_pairs` didn't compare and ``joined`` doesn't connect.
+
+    Of keys with the same sets, one stays.
+    """
+    placed = shared.join(joined, shared["set_id"] == joined["node"], "left")
+    component = F.coalesce("component", "set_id")
+    content = [F.bit_xor(F.xxhash64("set_id", F.lit(seed))).alias(f"content_{seed}") for seed in (1, 2)]
+    keys = placed.groupBy("key").agg(F.count("*").alias("sets"), F.min(component).alias("low"), F.max(component).alias("high"), *content)
+    keys = keys.where("sets > 2 and low < high").groupBy("sets", "content_1", "content_2").agg(F.min("key").alias("key"))
+    return shared.join(keys.select("key"), "key")
+
+
 def _blocks(active: DataFrame, similarity: int) -> DataFrame:
     """Cuts components (``component``, ``set_id``, ``first_doc``, ``n``) into parts, and parts into blocks of bounded size.
 
@@ -363,18 +392,20 @@ def find_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity
     work = Workspace(spark, "near-duplicates")
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     members = work.save(docs.mapInArrow(lambda b: _documents(b, width), "doc_id long, n_shingles long, set_id long, bitmap binary"))
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
-    keys = docs.select("text").mapInArrow(lambda b: _keys(b, width, similarity, frequent.value), "key long, a long, b long")
-    # Local links travel with the keys, spread by their own value.
-    keys = keys.repartition(F.coalesce("key", "a")).sortWithinPartitions("key")
-    candidates = keys.mapInArrow(_both_links, "a long, b long")
-    groups = work.save(connected_components(candidates, work))
-
     sets = members.where("set_id is not null").groupBy("set_id")
     sets = work.save(sets.agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"), F.any_value("bitmap").alias("bitmap")))
-    active = work.save(groups.join(sets, F.col("node") == F.col("set_id")).select("component", "set_id", "first_doc", "n", "bitmap"))
-    possible = _meetings(_blocks(active, similarity), "n", "bitmap").mapInArrow(lambda b: _sift(b, similarity), "a long, b long")
-    groups = connected_components(possible, work)
+
+    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
+    keys = docs.select("text").mapInArrow(lambda b: _keys(b, width, similarity, frequent.value), "key long, set_id long")
+    shared = work.save(keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(shared_keys, "key long, set_id long"))
+    pairs = first_pairs(shared)
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bitmap").alias(f"bitmap_{side}")), side)
+    possible = work.save(pairs.mapInArrow(lambda b: _possible_pairs(b, similarity), "a long, b long"))
+    undecided = undecided_keys(shared, connected_components(possible, work)).withColumnRenamed("key", "component")
+    undecided = work.save(undecided.join(sets, "set_id"))
+    late = _meetings(_blocks(undecided, similarity), "n", "bitmap").mapInArrow(lambda b: _sift(b, similarity), "a long, b long")
+    groups = connected_components(possible.union(late), work)
 
     active = work.save(groups.join(sets, F.col("node") == F.col("set_id")).select("component", "set_id", "first_doc", "n"))
     placed = work.save(_blocks(active, similarity))
@@ -390,24 +421,6 @@ def find_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity
     )
 
 
-def _both_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links made within a batch as they are, those over all batches from their keys."""
-
-    def keyed() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            local = batch.column("key").is_null()
-            if batch.column("key").null_count:
-                ready.append(batch.filter(local).select(["a", "b"]))
-            yield batch.filter(pc.invert(local))
-
-    ready: list[pa.RecordBatch] = []
-    for links in _stars(keyed()):
-        yield from ready
-        ready.clear()
-        yield links
-    yield from ready
-
-
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """``docs`` with only the document of each group that names it; rows and columns else as they are."""
     return without(docs, groups.where("doc_id != component_id"))
