@@ -373,6 +373,18 @@ def test_pipeline_on_documents(spark, sf001):
     assert {r.doc_id for r in pieces} == kept["benchmark decontamination"] and all(r.n == r["all"] for r in pieces)
 
 
+def test_frequent_shingles_are_counted_over_all_documents(spark):
+    """A phrase in 40 of 12,000 documents is frequent wherever these stand."""
+    body = F.when(F.col("id") % 300 == 7, "one phrase that recurs").otherwise(F.concat_ws(" ", F.lit("w"), "id", F.col("id") * 7, F.col("id") * 11))
+    column = pa.array(["one phrase that recurs", "w 1 7 11"])
+    recurring, other = near_duplicates.shingle_sets(column, 4)
+    for first in (0, 100_000):
+        docs = spark.range(first, first + 12_000).select(F.col("id").alias("doc_id"), body.alias("text"))
+        frequent = near_duplicates.frequent_slots(docs, 4)
+        assert frequent[near_duplicates._slots(recurring)].all() and not frequent[near_duplicates._slots(other)].any()
+        assert frequent.sum() == 1
+
+
 def test_chains_of_chance_matches_are_not_compared_as_one_group(spark):
     """Only keys with more than two sets, not all compared or connected, need more comparisons; of equal keys, one."""
     chain = [(key, key + side) for key in range(200) for side in (0, 1)]

@@ -42,8 +42,8 @@ HALF_SIMILAR = 30
 BLOCK_SHINGLES = 1_500_000
 #: Bytes of text whose index keys a task holds at a time.
 KEYED_BYTES = 4 << 20
-#: Documents from which frequent shingles are learned, and the share of them that makes a shingle frequent.
-SAMPLE_DOCS, FREQUENT = 5_000, 0.002
+#: Share of the documents that makes a shingle frequent, and the slots by whose counts that is told.
+FREQUENT, SLOTS = 0.002, 1 << 17
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -94,14 +94,11 @@ def _bands(size: int, similarity: int) -> range:
 def index_keys(shingles: np.ndarray, frequent: np.ndarray, similarity: int) -> np.ndarray:
     """Keys of which two similar sets share at least one.
 
-    Where all segments must agree, frequent shingles are left out; that only lowers the
+    ``frequent`` tells for each slot whether its shingles are. Where all segments must agree, those are left out; that only lowers the
     number of differences. Sets that this leaves with too many empty segments are indexed by
     all their shingles as well.
     """
-    rare = shingles
-    if len(frequent):
-        place = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        rare = shingles[frequent[place] != shingles]
+    rare = shingles[~frequent[_slots(shingles)]]
     keys = []
     for band in _bands(len(shingles), similarity):
         complete = False
@@ -314,20 +311,29 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, similarity: int) -> I
     yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def _frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles common in a sample. Any choice gives the same result; a good one saves false matches."""
-    total = docs.count()
-    step = max(1, total // SAMPLE_DOCS)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text")
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), width)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(count)], ["shingle", "n"])
 
-    least = max(5, FREQUENT * total / step)
-    found = sample.mapInArrow(shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return np.sort(found.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+def frequent_slots(docs: DataFrame, width: int) -> np.ndarray:
+    """For each slot, whether it holds a shingle that is frequent among all ``docs``.
+
+    A slot with many more shingles than the average one does. The few rare shingles there count as
+    frequent too; any choice gives the same groups, a good one saves false matches.
+    """
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in text.slices(batches, "text", KEYED_BYTES):
+            shingles = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"), width)])
+            total += np.bincount(_slots(shingles), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    found = docs.select("text").mapInArrow(counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(SLOTS, np.int64)
+    total[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return total - total.mean() >= max(5, FREQUENT * docs.count())
 
 
 def first_pairs(shared: DataFrame) -> DataFrame:
@@ -395,7 +401,7 @@ def find_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, similarity
     sets = members.where("set_id is not null").groupBy("set_id")
     sets = work.save(sets.agg(F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("n"), F.any_value("bitmap").alias("bitmap")))
 
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, width))
+    frequent = spark.sparkContext.broadcast(frequent_slots(docs, width))
     keys = docs.select("text").mapInArrow(lambda b: _keys(b, width, similarity, frequent.value), "key long, set_id long")
     shared = work.save(keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(shared_keys, "key long, set_id long"))
     pairs = first_pairs(shared)
