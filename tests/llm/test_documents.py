@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from textpulse.llm import language_model, near_duplicates, text, token_files
+from textpulse.llm import language_model, near_duplicates, text, token_files, workers
 from textpulse.llm.decontamination import find_benchmark_passages, hit_words, remove_contaminated
 from textpulse.llm.exact_dedup import find_exact_copies
 from textpulse.llm.language_model import exchange_clusters, fit_class_model, score_texts
@@ -405,3 +405,31 @@ def test_shared_keys_across_batches():
         got = [(r["key"], r["set_id"]) for b in near_duplicates.shared_keys(iter(batches)) for r in b.to_pylist()]
         distinct = sorted(set(rows))
         assert sorted(got) == [r for r in distinct if sum(k == r[0] for k, _ in distinct) > 1]
+
+
+def test_documents_are_shingled_in_parts(monkeypatch):
+    """A worker holds the sets of some documents at a time, not those of a whole batch."""
+    column = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(50)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "text": column})
+    (whole,) = near_duplicates._documents(iter([batch]), 5)
+    monkeypatch.setattr(near_duplicates, "KEYED_BYTES", 1_000)
+    parts = list(near_duplicates._documents(iter([batch]), 5))
+    assert max(p.num_rows for p in parts) <= 6 and pa.Table.from_batches(parts).to_pylist() == whole.to_pylist()
+
+
+def test_workers_drop_what_earlier_stages_kept(monkeypatch):
+    class Task:
+        def __init__(self, stage):
+            self.stageId = lambda: stage
+
+    made = []
+
+    def make(key):
+        made.append(key)
+        return [key]
+
+    for stage, count in ((1, 1), (1, 1), (2, 2), (2, 2)):
+        monkeypatch.setattr(workers.TaskContext, "get", lambda stage=stage: Task(stage))
+        assert workers.kept_in_worker(make, "a") == ["a"] and len(made) == count
+    monkeypatch.setattr(workers.TaskContext, "get", lambda: Task(3))
+    assert workers.of_this_stage() == {}

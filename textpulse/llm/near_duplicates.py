@@ -40,7 +40,7 @@ BAND = 1.3
 HALF_SIMILAR = 30
 #: Shingles whose sets are compared in one block.
 BLOCK_SHINGLES = 1_500_000
-#: Bytes of text whose index keys a task holds at a time.
+#: Bytes of text whose shingles or index keys a task holds at a time.
 KEYED_BYTES = 4 << 20
 #: Share of the documents that makes a shingle frequent, and the slots by whose counts that is told.
 FREQUENT, SLOTS = 0.002, 1 << 17
@@ -147,9 +147,10 @@ def parity_bitmap(shingles: np.ndarray) -> bytes:
     """For each slot of a table, whether an odd number of shingles falls there; more slots for larger sets.
 
     Each shingle that two sets don't share changes one slot, so they differ by at least as many
-    shingles as their bitmaps do by bits.
+    shingles as their bitmaps do by bits. With three slots for four shingles, unrelated sets still
+    differ by far more bits than similar ones may, and each pair carries two bitmaps.
     """
-    bits = 1 << min(15, max(6, math.ceil(math.log2(1.5 * max(len(shingles), 1)))))
+    bits = 1 << min(15, max(6, math.ceil(math.log2(0.75 * max(len(shingles), 1)))))
     slots = (text.mix(shingles + np.uint64(0x632BE59BD9B4E019)) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(slots, minlength=bits) & 1, bitorder="little").tobytes()
 
@@ -193,7 +194,7 @@ def _sift(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.Rec
 
 
 def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text.slices(batches, "text", KEYED_BYTES):
         sets = list(shingle_sets(batch.column("text"), width))
         ids = [_set_id(s) if len(s) else None for s in sets]
         bitmaps = [parity_bitmap(s) if len(s) else None for s in sets]

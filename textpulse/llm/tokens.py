@@ -100,5 +100,5 @@ class TextEncoder:
 
 
 def shared_encoder(tokenizer_json: str) -> TextEncoder:
-    """The encoder of this Python worker, kept from task to task for what it remembers."""
+    """The encoder of this Python worker, kept from task to task of a stage for what it remembers."""
     return kept_in_worker(TextEncoder, tokenizer_json)
