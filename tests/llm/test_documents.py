@@ -433,3 +433,13 @@ def test_workers_drop_what_earlier_stages_kept(monkeypatch):
         assert workers.kept_in_worker(make, "a") == ["a"] and len(made) == count
     monkeypatch.setattr(workers.TaskContext, "get", lambda: Task(3))
     assert workers.of_this_stage() == {}
+
+
+def test_toxicity_learns_from_all_labelled_documents(spark):
+    """One made-up insult stands only in the documents whose ids hash highest, beyond the first 20,000."""
+    ids = [r.id for r in spark.range(21_000).orderBy(F.xxhash64("id")).collect()]
+    rows = [(i, f"plain words {i % 97} and {i % 89}" + (" quaggle" if k >= 20_500 else " zwubber" if k % 20 == 0 else ""), int(k >= 20_500 or k % 20 == 0)) for k, i in enumerate(ids)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = fit_toxicity(table, table.select("doc_id", "label"))
+    plain, one, other = model.score(pa.array(["plain words 3 and 4", "plain words 3 and 4 zwubber", "plain words 3 and 4 quaggle"]))
+    assert plain < 0.3 and one > 0.7 and other > 0.7

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textpulse.llm.storage import texts_of
+
 #: Most labelled documents that a classifier is fitted on.
 TRAINING_ROWS = 20_000
 
@@ -14,8 +16,8 @@ def held_out(doc_id: Column, modulus: int, remainder: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % modulus == remainder
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents, picked by a hash of the id.
+def training_texts(docs: DataFrame, labels: DataFrame, rows: int | None = TRAINING_ROWS) -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of all labelled documents, or of at most ``rows``, picked by a hash of the id.
 
     ``labels`` needs ``doc_id`` and ``label``; rows where either is null, or whose label is
     neither 0 nor 1, are left out. A document labelled more than once takes its largest label.
@@ -24,9 +26,11 @@ def training_texts(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
         labels.where("doc_id is not null and label in (0, 1)")
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
         .withColumnRenamed("doc_id", "labelled_id")
     )
-    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
+    if rows is None:
+        joined = texts_of(docs.select("doc_id", "text"), chosen, "labelled_id")
+    else:
+        chosen = chosen.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(rows)
+        joined = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
     return joined.select(F.coalesce("text", F.lit("")).alias("text"), "label")

@@ -3,11 +3,13 @@
 Byte n-grams of the lower-cased text are hashed into a fixed table. From labelled
 documents, each gets the log ratio of its document frequencies in the two classes. A
 logistic regression is fitted on presence features of that size, so an n-gram counts by
-how telling it is and by how well it works with the others.
+how telling it is and by how well it works with the others. Many labelled documents are dealt
+into parts; each part's regression is fitted in a task of its own, and the weights are averaged.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +21,16 @@ from pyspark.sql.types import DoubleType
 
 from textpulse.llm import text
 from textpulse.llm.labelled import held_out, training_texts
-from textpulse.llm.storage import Workspace, share, shared
+from textpulse.llm.storage import share, shared
+from textpulse.llm.workers import of_this_stage
 from textpulse.sources.tables import read_table
 
 SIZES = (4, 5, 6)
 TABLE_BITS = 20
 #: N-grams that the classifier uses: those that tell most, by ratio and frequency. Fewer than 65536.
 FEATURES = 20_000
+#: Labelled documents that one regression is fitted on.
+PART_ROWS = 20_000
 #: Filled cells of the training table that are worked on at a time.
 BLOCK_CELLS = 1 << 19
 #: Documents of a class that must hold an n-gram before it can be a feature.
@@ -71,6 +76,7 @@ def _present(column: pa.Array, features: np.ndarray | None = None) -> Iterator[t
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    of_this_stage()  # frees what earlier stages kept
     counts = np.zeros((2, 1 << TABLE_BITS), np.int64)
     for batch in batches:
         labels = batch.column("label").to_numpy()
@@ -143,6 +149,15 @@ def fit_logistic(features: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, l
     return w, float(b)
 
 
+def _fit_part(rows: pa.Table, sizes: np.ndarray) -> pa.Table:
+    """The weight of each feature, with the bias as that of feature 0, and how many documents the part's smaller class has."""
+    filled = np.frombuffer(b"".join(rows["features"].to_pylist()), np.uint16)
+    labels = rows["label"].to_numpy().astype(float)
+    weights, bias = fit_logistic(filled, pc.binary_length(rows["features"]).to_numpy() // 2, sizes, labels)
+    least = min(labels.sum(), (1 - labels).sum())
+    return pa.table({"feature": np.arange(len(sizes)), "weight": [bias, *weights[1:]], "least": np.full(len(sizes), least)})
+
+
 class ToxicityModel:
     """Weights by feature, and the table that maps n-gram slots to features."""
 
@@ -158,11 +173,11 @@ class ToxicityModel:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on a bounded number of labelled documents (see :func:`training_texts`).
+    """Fit on all labelled documents.
 
     Without labels of both classes nothing tells texts apart, and each scores one half.
     """
-    texts = Workspace(docs.sparkSession, "toxicity").save(training_texts(docs, labels))
+    texts = training_texts(docs, labels, rows=None)
     sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     features = np.zeros(1 << TABLE_BITS, np.int32)
@@ -177,11 +192,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     features[[r.slot for r in best]] = np.arange(1, len(best) + 1)
     ratios = np.array([0.0, *(r.ratio for r in best)])
     slots = docs.sparkSession.sparkContext.broadcast(features)
-    found = texts.mapInArrow(lambda b: _feature_rows(b, slots.value), "label int, features binary").toArrow()
-    filled = np.concatenate([np.frombuffer(f.as_py(), np.uint16) for f in found["features"]])
-    lengths = pc.binary_length(found["features"]).to_numpy() // 2
-    weights, bias = fit_logistic(filled, lengths, ratios, found["label"].to_numpy().astype(float))
-    return ToxicityModel(features, weights * ratios, bias)
+    found = texts.mapInArrow(lambda b: _feature_rows(b, slots.value), "label int, features binary")
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(math.ceil((toxic + clean) / PART_ROWS)))
+    fitted = found.withColumn("part", part).groupBy("part").applyInArrow(lambda rows: _fit_part(rows, ratios), "feature long, weight double, least double")
+    # A part tells the classes apart as well as its smaller class is known; one without it hardly counts.
+    trust = F.greatest("least", F.lit(1e-9))
+    mean = fitted.groupBy("feature").agg((F.sum(F.col("weight") * trust) / F.sum(trust)).alias("weight")).orderBy("feature").toArrow()
+    weights = mean["weight"].to_numpy()
+    return ToxicityModel(features, weights * ratios, float(weights[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
