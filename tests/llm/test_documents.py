@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from textpulse.llm import language_model, near_duplicates, text, token_files, workers
+from textpulse.llm import labelled, language_model, near_duplicates, text, token_files, workers
 from textpulse.llm.decontamination import find_benchmark_passages, hit_words, remove_contaminated
 from textpulse.llm.exact_dedup import find_exact_copies
 from textpulse.llm.language_model import exchange_clusters, fit_class_model, score_texts
@@ -443,3 +443,21 @@ def test_toxicity_learns_from_all_labelled_documents(spark):
     model = fit_toxicity(table, table.select("doc_id", "label"))
     plain, one, other = model.score(pa.array(["plain words 3 and 4", "plain words 3 and 4 zwubber", "plain words 3 and 4 quaggle"]))
     assert plain < 0.3 and one > 0.7 and other > 0.7
+
+
+def test_labels_reach_texts_without_a_shuffle_of_the_texts(spark, monkeypatch):
+    docs = spark.range(400).select((F.col("id") % 300).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    docs = docs.union(spark.createDataFrame([(None, "no id"), (6, None)], "doc_id long, text string"))
+    labels = spark.range(0, 600, 2).select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    want = sorted((r.text or "", int(r.doc_id % 3 == 0)) for r in docs.collect() if r.doc_id is not None and r.doc_id % 2 == 0)
+    for bits in (labelled.LABEL_BITS, 64):  # with 64, all ids share their hash with others
+        monkeypatch.setattr(labelled, "LABEL_BITS", bits)
+        assert sorted(map(tuple, labelled.training_texts(docs, labels, rows=None).collect())) == want
+    monkeypatch.undo()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for many labels
+    try:
+        placed = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.spark_partition_id().cast("string").alias("text"))
+        found = labelled.training_texts(placed, labels, rows=None).select(F.spark_partition_id(), "text").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) == 200 and len({*found}) == 4

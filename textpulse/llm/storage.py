@@ -52,6 +52,12 @@ def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     return docs.join(doc_ids.select(doc_ids["doc_id"].alias(key)), docs["doc_id"] == F.col(key), "left_anti")
 
 
+def has_bit(bitmap: Column, position: Column) -> Column:
+    """Whether a bitmap made by ``bitmap_construct_agg`` has the bit at ``position``."""
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(position, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    return F.expr("1").bitwiseAND(F.call_function("shiftright", byte, (position % 8).cast("int"))) == 1
+
+
 #: Bits of the filter that :func:`texts_of` sends to all executors: 8 MB.
 FILTER_BITS = 1 << 26
 
@@ -69,8 +75,6 @@ def texts_of(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     bitmaps = ids.groupBy(F.bitmap_bucket_number(slot(key)).alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot(key))).alias("_bits")
     )
-    position = F.bitmap_bit_position(slot("doc_id"))
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.shiftright(position, 3).cast("int") + 1, 1)), 16, 10).cast("int")
-    may_match = F.expr("1").bitwiseAND(F.call_function("shiftright", byte, (position % 8).cast("int"))) == 1
+    may_match = has_bit(F.col("_bits"), F.bitmap_bit_position(slot("doc_id")))
     named = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(slot("doc_id")) == F.col("_bucket")).where(may_match)
     return named.select("doc_id", "text").join(ids, F.col("doc_id") == F.col(key))
