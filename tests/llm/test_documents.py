@@ -174,6 +174,7 @@ def encoder():
 
 def test_word_by_word_ids_are_those_of_the_text(encoder):
     texts = [t or "" for _, t in TEXTS] + ["don't  I'll\t12 3a\r\n b", " x", "\n\nx", "a\x1c b !\x1c! \x85x", "<|endoftext|> x"]
+    texts += ["a\0", "a\0\0 b", "\t\tx", "a\u3000 b", "x" * 300 + " y", "a\tb c\n\td"]
     want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32).tobytes() for t in texts]
     assert encoder.encode(texts) == want
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from textpulse.llm import text
 from textpulse.llm.workers import kept_in_worker
 
 
@@ -40,6 +41,12 @@ class Memory:
         self.recent[key] = value
 
 
+#: Longer words, in bytes, are encoded with their text and not remembered.
+LONGEST_WORD = 256
+#: White space of one byte.
+_SPACES = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+
+
 def _ids(encoding) -> bytes:
     return np.array(encoding.ids, np.uint32).tobytes()
 
@@ -50,16 +57,23 @@ class TextEncoder:
     The split pattern of byte-level BPE never joins characters across the start of white
     space, so the ids of words with their leading space or line feed, one after the
     other, are those of the text. Texts with other runs of white space are encoded
-    whole. The ids of about ``remembered`` words are kept, those used recently longest.
+    whole. Words are known by a 64-bit hash. The ids of about ``remembered`` words are kept
+    in arrays; a new word takes the place of one with a like hash, and all start anew when
+    the arrays are full.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 4_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known = Memory(remembered)
+        bits = max(1, (remembered - 1).bit_length())
+        self.shift, self.most_ids = np.uint64(64 - bits), 3 * remembered
+        self.hashes = np.zeros(1 << bits, np.uint64)
+        # Where the ids of each word begin, and how many they are.
+        self.begin, self.size = np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.int16)
+        self.ids, self.used = np.zeros(self.most_ids, np.uint32), 0
         #: For a space and a line feed, whether each token starts with it; tokens spell them as these letters.
         vocabulary = self.tokenizer.get_vocab()
         self.begins = {" ": np.zeros(max(vocabulary.values()) + 1, bool), "\n": np.zeros(max(vocabulary.values()) + 1, bool)}
@@ -67,36 +81,60 @@ class TextEncoder:
             self.begins[" "][number] = token[0] == "Ġ"
             self.begins["\n"][number] = token[0] == "Ċ"
 
-    def _learn(self, words: list[str], skipped: int) -> None:
-        """Encodes words that all begin with the same white space as one text; a token with it begins each word's ids."""
-        for first in range(0, len(words), 1_000):
-            some = words[first : first + 1_000]
-            (encoding,) = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32)
-            edges = [*np.flatnonzero(self.begins[some[0][0]][ids]).tolist(), len(ids)]
-            data = ids.tobytes()
-            for word, a, b in zip(some, edges, edges[1:]):
-                self.known.put(word[skipped:], data[4 * a : 4 * b])
+    def _learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of new words begin in ``ids``, and how many they are: none for words that need their text."""
+        begin, size = np.zeros((2, len(start)), np.int32)
+        last, length = data[end - 1], end - start
+        alone = (length > 1) & (length <= LONGEST_WORD) & ~_SPACES[last]
+        for i in np.flatnonzero(alone & (last >= 128)):
+            alone[i] = not data[start[i] : end[i]].tobytes().decode()[-1].isspace()
+        for space, begins in self.begins.items():
+            own = np.flatnonzero(alone & (data[start] == ord(space)))
+            for first in range(0, len(own), 1_000):
+                # Encoded as one text; a token with the white space begins each word's ids.
+                some = own[first : first + 1_000]
+                joined = b"".join([data[a:b].tobytes() for a, b in zip(start[some].tolist(), end[some].tolist())])
+                (encoding,) = self.tokenizer.encode_batch_fast([joined.decode()], add_special_tokens=False)
+                ids = np.array(encoding.ids, np.uint32)
+                edges = np.append(np.flatnonzero(begins[ids]), len(ids))
+                begin[some], size[some] = self.used + edges[:-1], np.diff(edges)
+                if self.used + len(ids) > len(self.ids):
+                    self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), np.uint32)])
+                self.ids[self.used : self.used + len(ids)] = ids
+                self.used += len(ids)
+        return begin, size
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """For each text, its ids as little-endian unsigned 32-bit integers."""
         texts = list(texts)
+        if not texts:
+            return []
+        if self.used > self.most_ids:
+            self.hashes[:], self.used = 0, 0
         # A line feed before each text makes its first word one of those that start a line.
-        split = [("\n" + text).replace("\n", " \n").split(" ")[1:] for text in texts]
-        words = set().union(*split).difference(self.known.recent)
-        new = [w for w in words if w and len(w) <= 64 and not w[-1].isspace() and self.known.get(w) is None]
-        self._learn([" " + word for word in new if word[0] != "\n"], 1)
-        self._learn([word for word in new if word[0] == "\n"], 0)
-        out = []
-        for text, words in zip(texts, split):
-            ids = [*map(self.known.recent.get, words)]
-            if None in ids:
-                ids = [*map(self.known.get, words)]
-            if None in ids:
-                out.append(_ids(self.tokenizer.encode(text, add_special_tokens=False)))
-            else:
-                out.append(b"".join(ids)[4:])
-        return out
+        lines = [b"\n" + t.encode() for t in texts]
+        data = np.frombuffer(b"".join(lines), np.uint8)
+        start = np.flatnonzero((data == 32) | (data == 10))
+        end = np.append(start[1:], len(data))
+        first = np.searchsorted(start, np.cumsum([0, *map(len, lines)]))
+        hashes = text.Words(np.where(data == 0, np.uint8(255), data), start, end, start, first).hashes()
+        slots = hashes >> self.shift
+        begin, size = self.begin[slots], self.size[slots]
+        new = np.flatnonzero(self.hashes[slots] != hashes)
+        if len(new):
+            found, at, back = np.unique(hashes[new], return_index=True, return_inverse=True)
+            learned = self._learn(data, start[new[at]], end[new[at]])
+            slots = found >> self.shift
+            self.hashes[slots], self.begin[slots], self.size[slots] = found, *learned
+            begin[new], size[new] = learned[0][back], learned[1][back]
+        total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        ids = self.ids[np.repeat(begin - total[:-1], size) + np.arange(total[-1])].tobytes()
+        complete = np.minimum.reduceat(size, first[:-1]) > 0
+        edges = (4 * total[first]).tolist()
+        return [
+            ids[a + 4 : b] if known and not t[:1].isspace() else _ids(self.tokenizer.encode(t, add_special_tokens=False))
+            for t, known, a, b in zip(texts, complete, edges, edges[1:])
+        ]
 
 
 def shared_encoder(tokenizer_json: str) -> TextEncoder:
