@@ -31,12 +31,14 @@ BLOCK_IDS = 1024
 ROW_IDS = 4_000_000
 
 _SLOTS = 2048  # predictions that a block remembers per order
-_SURE = 4  # levels of sureness of each prediction
+_SURE = 4  # levels of sureness of each prediction, a power of two
 _RATE = 5
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _W16, _W48 = np.uint64(16), np.uint64(48)
 _SHARE_BITS, _ID_BITS = 16, 20  # precision of the shares of the predictions and of the ids
 
+_ALL = slice(None)  # all lanes
+
 _ROW = (
     "part int, number int, doc_ids array<long>, lengths array<long>, n_ids long, "
     "counts array<int>, blocks array<binary>, checksums array<long>"
@@ -52,8 +54,8 @@ class _Model:
     def __init__(self, lanes: int):
         self.base = np.arange(lanes) * _SLOTS
         self.sureness = np.arange(lanes) * _SURE * _SURE
-        self.guess = np.full((2, lanes * _SLOTS), -1, np.int32)
-        self.sure = np.zeros((2, lanes * _SLOTS), np.int8)
+        # Each guess times _SURE plus its level of sureness, so that one look into these large tables finds both.
+        self.seen = np.full((2, lanes * _SLOTS), -_SURE, np.int32)
         # Where the shares of symbol 0 and of symbols 0 and 1 end, of 65536.
         start = np.array([[1 << 14], [1 << 15]], np.int32)
         self.overall = np.repeat(start, lanes, axis=1)
@@ -69,11 +71,12 @@ class _Model:
         """Guesses by two ids and by one, and where each symbol's share begins, with the end of the last."""
         both = (self.previous * 40503 + self.one_before * 10007) >> 3
         self.at = (self.base + both % _SLOTS, self.base + self.previous % _SLOTS)
-        self.levels = [self.sure[order][at] for order, at in enumerate(self.at)]
+        seen = [self.seen[order].take(at) for order, at in enumerate(self.at)]
+        self.levels = [found & (_SURE - 1) for found in seen]
         self.context = self.sureness + self.levels[0] * _SURE + self.levels[1]
-        self.own = self.by_sureness[:, self.context]
+        self.own = self.by_sureness.take(self.context, axis=1)
         self.shares[1:3] = (3 * self.own + self.overall) >> 2
-        self.guesses = [self.guess[order][at] for order, at in enumerate(self.at)]
+        self.guesses = [found >> _SURE.bit_length() - 1 for found in seen]
         return *self.guesses, self.shares
 
     def update(self, ids: np.ndarray, symbols: np.ndarray) -> None:
@@ -82,8 +85,7 @@ class _Model:
         self.overall += (towards - self.overall) >> _RATE
         for order, at in enumerate(self.at):
             right = self.guesses[order] == ids
-            self.sure[order][at] = np.minimum(self.levels[order] + 1, _SURE - 1) * right
-            self.guess[order][at] = ids
+            self.seen[order][at] = ids * _SURE + np.minimum(self.levels[order] + 1, _SURE - 1) * right
         self.one_before, self.previous = self.previous, ids
 
 
@@ -105,7 +107,7 @@ class _Coder:
         self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
         self.words, self.used = words, np.zeros(lanes, np.int64)
 
-    def narrow(self, lanes: np.ndarray, begin: np.ndarray, size: np.ndarray, bits: int) -> None:
+    def narrow(self, lanes: np.ndarray | slice, begin: np.ndarray, size: np.ndarray, bits: int) -> None:
         """Narrow ``lanes`` to the share from ``begin`` on of ``size``, both out of 2 ** ``bits``."""
         part = self.width[lanes] >> np.uint64(bits)
         a, w = self.low[lanes] + part * begin.astype(np.uint64), part * size.astype(np.uint64)
@@ -115,7 +117,7 @@ class _Coder:
             ready = np.flatnonzero(settled | (w < _BOTTOM))
             if not len(ready):
                 return
-            lanes, a, w, settled = lanes[ready], a[ready], w[ready], settled[ready]
+            lanes, a, w, settled = ready if lanes is _ALL else lanes[ready], a[ready], w[ready], settled[ready]
             w = np.where(settled, w, (~a + np.uint64(1)) & (_BOTTOM - np.uint64(1)))
             self.move(lanes, a)
             a, w = a << _W16, w << _W16
@@ -134,7 +136,7 @@ class _Decoder(_Coder):
         for _ in range(4):
             self.move(np.arange(lanes), self.low)
 
-    def target(self, lanes: np.ndarray, bits: int) -> np.ndarray:
+    def target(self, lanes: np.ndarray | slice, bits: int) -> np.ndarray:
         """Where the code lies in the interval of each lane, out of 2 ** ``bits``."""
         at = (self.code[lanes] - self.low[lanes]) // (self.width[lanes] >> np.uint64(bits))
         return np.minimum(at, np.uint64((1 << bits) - 1)).astype(np.int64)
@@ -164,7 +166,7 @@ def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[list[byt
         by_two, by_one, shares = model.predict()
         symbol = np.where(by_two == now, 0, np.where(by_one == now, 1, 2))
         begin = shares[symbol, lane]
-        coder.narrow(lane, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
+        coder.narrow(_ALL, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
         new = np.flatnonzero(symbol == 2)
         coder.narrow(new, order_0.begin[now[new]], order_0.size[now[new]], _ID_BITS)
         model.update(now, symbol)
@@ -189,10 +191,10 @@ def decode_blocks(blocks: list[bytes], checksums: list[int], counts: np.ndarray,
     grid = np.zeros((steps, lanes), np.int64)
     for now in grid:
         by_two, by_one, shares = model.predict()
-        target = decoder.target(lane, _SHARE_BITS)
+        target = decoder.target(_ALL, _SHARE_BITS)
         symbol = (target >= shares[1]).astype(np.int64) + (target >= shares[2])
         begin = shares[symbol, lane]
-        decoder.narrow(lane, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
+        decoder.narrow(_ALL, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
         now[:] = np.where(symbol == 0, by_two, by_one)
         new = np.flatnonzero(symbol == 2)
         now[new] = id_at[decoder.target(new, _ID_BITS)]
