@@ -179,6 +179,14 @@ def test_word_by_word_ids_are_those_of_the_text(encoder):
     assert encoder.encode(texts) == want
 
 
+def test_known_words_are_not_encoded_again():
+    encoder = TextEncoder(tokenizer_file())
+    text = f"short words and {'long' * 30}"
+    once = encoder.encode([text])
+    encoder.tokenizer = None
+    assert encoder.encode([text, text]) == once * 2
+
+
 def test_packing(docs, nothing, one_row_without_id, encoder):
     ids = {i: encoder.encode([t or ""])[0] + bytes(4) for i, t in TEXTS}
     ids[None] = encoder.encode(["text"])[0] + bytes(4)
