@@ -238,6 +238,11 @@ def test_blocks_are_smaller_than_id_frequencies_allow():
     assert 8 * sum(map(len, blocks)) < -0.9 * len(ids) * (share * np.log2(share)).sum()
 
 
+def test_blocks_end_with_the_fewest_bytes():
+    blocks, checks, counts = token_files.encode_blocks(np.array([7]))
+    assert len(blocks[0]) == 2 and token_files.decode_blocks(blocks, checks, counts, 1) == [7]
+
+
 def test_class_model(docs, nothing):
     model, counts = fit_class_model(docs.where("doc_id % 3 > 0"), classes=6)
     words = {i: [*re.findall(r"[^ \t-\r]+", lowered(t)), "\n"] for i, t in TEXTS}

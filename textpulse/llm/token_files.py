@@ -33,11 +33,8 @@ ROW_IDS = 4_000_000
 _SLOTS = 2048  # predictions that a block remembers per order
 _SURE = 4  # levels of sureness of each prediction, a power of two
 _RATE = 5
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-_W16, _W48 = np.uint64(16), np.uint64(48)
 _SHARE_BITS, _ID_BITS = 16, 20  # precision of the shares of the predictions and of the ids
-
-_ALL = slice(None)  # all lanes
+_LEAST = np.int64(1 << 44)  # width of an interval before each id; below it, another word is moved
 
 _ROW = (
     "part int, number int, doc_ids array<long>, lengths array<long>, n_ids long, "
@@ -49,44 +46,44 @@ class _Model:
     """The adaptive state of all lanes: what each context was followed by, and how often each order was right.
 
     A step's symbol is 0 if the last two ids foresaw the id, 1 if only the last one did, else 2.
+    Tables hold the lanes side by side, as many lanes look up the same frequent contexts.
     """
 
     def __init__(self, lanes: int):
-        self.base = np.arange(lanes) * _SLOTS
-        self.sureness = np.arange(lanes) * _SURE * _SURE
+        self.lane = np.arange(lanes)
         # Each guess times _SURE plus its level of sureness, so that one look into these large tables finds both.
-        self.seen = np.full((2, lanes * _SLOTS), -_SURE, np.int32)
-        # Where the shares of symbol 0 and of symbols 0 and 1 end, of 65536.
-        start = np.array([[1 << 14], [1 << 15]], np.int32)
-        self.overall = np.repeat(start, lanes, axis=1)
-        self.by_sureness = np.repeat(start, lanes * _SURE * _SURE, axis=1)
-        self.previous = np.zeros(lanes, np.int64)
-        self.one_before = np.zeros(lanes, np.int64)
+        self.seen = np.full((2, _SLOTS * lanes), -_SURE, np.int32)
+        self.found = np.zeros((2, lanes), np.int32)
+        # Where the shares of symbol 0 and of symbols 0 and 1 end, of 65536; both ends lie in 64 bits to be looked up at once.
+        start = np.array([1 << 14, 1 << 15], np.int32)
+        self.overall = np.tile(start, (lanes, 1))
+        self.by_sureness = np.full(_SURE * _SURE * lanes, start.view(np.int64)[0])
         # Where the two ends move after each symbol; every symbol keeps a share.
-        self.towards = np.array([[65472, 32, 32], [65504, 65504, 64]], np.int32)
-        self.shares = np.zeros((4, lanes), np.int32)
-        self.shares[3] = 1 << _SHARE_BITS
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Guesses by two ids and by one, and where each symbol's share begins, with the end of the last."""
-        both = (self.previous * 40503 + self.one_before * 10007) >> 3
-        self.at = (self.base + both % _SLOTS, self.base + self.previous % _SLOTS)
-        seen = [self.seen[order].take(at) for order, at in enumerate(self.at)]
-        self.levels = [found & (_SURE - 1) for found in seen]
-        self.context = self.sureness + self.levels[0] * _SURE + self.levels[1]
-        self.own = self.by_sureness.take(self.context, axis=1)
-        self.shares[1:3] = (3 * self.own + self.overall) >> 2
-        self.guesses = [found >> _SURE.bit_length() - 1 for found in seen]
-        return *self.guesses, self.shares
+        self.towards = np.array([[65472, 65504], [32, 65504], [32, 64]], np.int32).view(np.int64)[:, 0]
+        self.previous, self.one_before = np.zeros((2, lanes), np.uint16)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """Guesses by two ids and by one, and where the shares of the first two symbols end."""
+        both = (self.previous * np.uint16(40503) + self.one_before * np.uint16(10007)) >> 3
+        lanes = np.int64(len(self.lane))
+        self.at = [(slot & (_SLOTS - 1)) * lanes + self.lane for slot in (both, self.previous)]
+        for seen, at, found in zip(self.seen, self.at, self.found):
+            seen.take(at, out=found, mode="clip")
+        levels = self.found & (_SURE - 1)
+        self.context = (levels[0] * _SURE + levels[1]) * lanes + self.lane
+        self.own = self.by_sureness.take(self.context).view(np.int32).reshape(-1, 2)
+        return self.found >> _SURE.bit_length() - 1, ((3 * self.own + self.overall) >> 2).T
 
     def update(self, ids: np.ndarray, symbols: np.ndarray) -> None:
-        towards = self.towards[:, symbols]
-        self.by_sureness[:, self.context] = self.own + ((towards - self.own) >> _RATE)
+        towards = self.towards.take(symbols).view(np.int32).reshape(-1, 2)
+        self.by_sureness[self.context] = (self.own + ((towards - self.own) >> _RATE)).view(np.int64)[:, 0]
         self.overall += (towards - self.overall) >> _RATE
-        for order, at in enumerate(self.at):
-            right = self.guesses[order] == ids
-            self.seen[order][at] = ids * _SURE + np.minimum(self.levels[order] + 1, _SURE - 1) * right
-        self.one_before, self.previous = self.previous, ids
+        unsure = ids * np.int32(_SURE)
+        level = (self.found - unsure).view(np.uint32)  # of a right guess; otherwise _SURE or more
+        new = unsure + np.minimum(level + 1, _SURE - 1).view(np.int32) * (level < _SURE)
+        for seen, at, guess in zip(self.seen, self.at, new):
+            seen[at] = guess
+        self.one_before, self.previous = self.previous, ids.astype(np.uint16)
 
 
 class _Frequencies:
@@ -96,58 +93,10 @@ class _Frequencies:
         self.present = np.flatnonzero(counts)
         so_far = np.concatenate([[0], np.cumsum(counts[self.present], dtype=np.int64)])
         ends = so_far * ((1 << _ID_BITS) - len(self.present)) // so_far[-1] + np.arange(len(so_far))
-        self.begin, self.size = np.zeros((2, len(counts)), np.uint64)
+        self.begin, self.size = np.zeros((2, len(counts)), np.int64)
         self.begin[self.present], self.size[self.present] = ends[:-1], np.diff(ends)
 
 
-class _Coder:
-    """The interval that each lane has narrowed to, and the 16-bit words that have left it or are still to enter."""
-
-    def __init__(self, lanes: int, words: np.ndarray):
-        self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-        self.words, self.used = words, np.zeros(lanes, np.int64)
-
-    def narrow(self, lanes: np.ndarray | slice, begin: np.ndarray, size: np.ndarray, bits: int) -> None:
-        """Narrow ``lanes`` to the share from ``begin`` on of ``size``, both out of 2 ** ``bits``."""
-        part = self.width[lanes] >> np.uint64(bits)
-        a, w = self.low[lanes] + part * begin.astype(np.uint64), part * size.astype(np.uint64)
-        self.low[lanes], self.width[lanes] = a, w
-        while True:
-            settled = (a ^ (a + w)) < _TOP
-            ready = np.flatnonzero(settled | (w < _BOTTOM))
-            if not len(ready):
-                return
-            lanes, a, w, settled = ready if lanes is _ALL else lanes[ready], a[ready], w[ready], settled[ready]
-            w = np.where(settled, w, (~a + np.uint64(1)) & (_BOTTOM - np.uint64(1)))
-            self.move(lanes, a)
-            a, w = a << _W16, w << _W16
-            self.low[lanes], self.width[lanes] = a, w
-
-    def move(self, lanes: np.ndarray, low: np.ndarray) -> None:
-        """Write the top word of each lane's interval."""
-        self.words[lanes, self.used[lanes]] = low >> _W48
-        self.used[lanes] += 1
-
-
-class _Decoder(_Coder):
-    def __init__(self, lanes: int, words: np.ndarray):
-        super().__init__(lanes, words)
-        self.code = np.zeros(lanes, np.uint64)
-        for _ in range(4):
-            self.move(np.arange(lanes), self.low)
-
-    def target(self, lanes: np.ndarray | slice, bits: int) -> np.ndarray:
-        """Where the code lies in the interval of each lane, out of 2 ** ``bits``."""
-        at = (self.code[lanes] - self.low[lanes]) // (self.width[lanes] >> np.uint64(bits))
-        return np.minimum(at, np.uint64((1 << bits) - 1)).astype(np.int64)
-
-    def move(self, lanes: np.ndarray, low: np.ndarray) -> None:
-        """Read the next word of each lane."""
-        at = np.minimum(self.used[lanes], self.words.shape[1] - 1)
-        self.code[lanes] = self.code[lanes] << _W16 | self.words[lanes, at]
-        self.used[lanes] += 1
-
-
 def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[list[bytes], list[int], np.ndarray]:
     """Coded blocks of about ``block_ids`` ids (under 65536), their checksums, and how often each id occurs."""
     if not len(ids):
@@ -155,25 +104,44 @@ def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> tuple[list[byt
     lanes = -(-len(ids) // block_ids)
     steps = -(-len(ids) // lanes)
     lanes = -(-len(ids) // steps)
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.int32)
     grid[: len(ids)] = ids
     counts = np.bincount(grid)
     order_0 = _Frequencies(counts)
     grid = grid.reshape(lanes, steps)
-    model, lane = _Model(lanes), np.arange(lanes)
-    coder = _Coder(lanes, np.zeros((lanes, 3 * steps + 8), np.uint16))
+    model = _Model(lanes)
+    # Each lane's interval; what has left it are words of 16 bits, and above them what later steps carried over.
+    low, width = np.zeros(lanes, np.int64), np.full(lanes, 1 << 48)
+    words = np.zeros((lanes, 3 * steps + 1), np.uint32)
+    at = np.arange(lanes) * words.shape[1]
     for now in np.ascontiguousarray(grid.T):
-        by_two, by_one, shares = model.predict()
-        symbol = np.where(by_two == now, 0, np.where(by_one == now, 1, 2))
-        begin = shares[symbol, lane]
-        coder.narrow(_ALL, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
-        new = np.flatnonzero(symbol == 2)
-        coder.narrow(new, order_0.begin[now[new]], order_0.size[now[new]], _ID_BITS)
-        model.update(now, symbol)
-    for k in range(4):
-        coder.move(lane, coder.low << np.uint64(16 * k))
-    blocks = [words[:used].tobytes() for words, used in zip(coder.words, coder.used)]
-    return blocks, [zlib.crc32(row.astype(np.uint16).tobytes()) for row in grid], counts
+        (by_two, by_one), (end_0, end_1) = model.predict()
+        other = by_two != now
+        new = other & (by_one != now)
+        part = width >> _SHARE_BITS
+        end_0, end_1 = part * end_0, part * end_1
+        begin = np.where(new, end_1, end_0 * other)
+        low += begin
+        width = np.where(new, part << _SHARE_BITS, np.where(other, end_1, end_0)) - begin
+        part = (width >> _ID_BITS) * new
+        low += part * order_0.begin.take(now)
+        width = np.where(new, part * order_0.size.take(now), width)
+        short = np.flatnonzero(width < _LEAST)
+        while len(short):
+            full, wider = low[short], width[short] << 16
+            words.reshape(-1)[at[short]] = full >> 32
+            low[short], width[short] = (full & 0xFFFFFFFF) << 16, wider
+            at[short] += 1
+            short = short[wider < _LEAST]
+        model.update(now, other.view(np.int8) + new.view(np.int8))
+    words.reshape(-1)[at] = (low + 0xFFFFFFFF) >> 32
+    used = at % words.shape[1] + 1
+    words = words[:, : used.max()]
+    while (carried := words[:, 1:] >> 16).any():
+        words[:, 1:] &= 0xFFFF
+        words[:, :-1] += carried
+    blocks = [row[:n].tobytes() for row, n in zip(words.astype("<u2"), used)]
+    return blocks, [zlib.crc32(row) for row in grid.astype("<u2")], counts
 
 
 def decode_blocks(blocks: list[bytes], checksums: list[int], counts: np.ndarray, n_ids: int) -> np.ndarray:
@@ -183,26 +151,40 @@ def decode_blocks(blocks: list[bytes], checksums: list[int], counts: np.ndarray,
     lanes = len(blocks)
     steps = -(-n_ids // lanes)
     order_0 = _Frequencies(np.asarray(counts))
-    id_at = np.repeat(order_0.present, order_0.size[order_0.present].astype(np.int64))
-    words = np.zeros((lanes, max(map(len, blocks)) // 2 + 8), np.uint64)
+    id_at = np.repeat(order_0.present.astype(np.uint16), order_0.size[order_0.present])
+    words = np.zeros((lanes, max(map(len, blocks)) // 2 + 3), np.uint16)
     for row, block in zip(words, blocks):
         row[: len(block) // 2] = np.frombuffer(block, "<u2")
-    model, lane, decoder = _Model(lanes), np.arange(lanes), _Decoder(lanes, words)
-    grid = np.zeros((steps, lanes), np.int64)
+    # Where the code lies in each lane's interval. Damaged code may lie outside; looking up with "clip" allows for that.
+    code, width = words[:, :3] @ np.array([1 << 32, 1 << 16, 1]), np.full(lanes, 1 << 48)
+    at = np.arange(lanes) * words.shape[1] + 3
+    model = _Model(lanes)
+    grid = np.zeros((steps, lanes), np.int32)
     for now in grid:
-        by_two, by_one, shares = model.predict()
-        target = decoder.target(_ALL, _SHARE_BITS)
-        symbol = (target >= shares[1]).astype(np.int64) + (target >= shares[2])
-        begin = shares[symbol, lane]
-        decoder.narrow(_ALL, begin, shares[symbol + 1, lane] - begin, _SHARE_BITS)
-        now[:] = np.where(symbol == 0, by_two, by_one)
-        new = np.flatnonzero(symbol == 2)
-        now[new] = id_at[decoder.target(new, _ID_BITS)]
-        decoder.narrow(new, order_0.begin[now[new]], order_0.size[now[new]], _ID_BITS)
-        model.update(now, symbol)
+        (by_two, by_one), (end_0, end_1) = model.predict()
+        part = width >> _SHARE_BITS
+        end_0, end_1 = part * end_0, part * end_1
+        other, new = code >= end_0, code >= end_1
+        begin = np.where(new, end_1, end_0 * other)
+        code -= begin
+        width = np.where(new, part << _SHARE_BITS, np.where(other, end_1, end_0)) - begin
+        part = width >> _ID_BITS
+        found = id_at.take((code.view(np.uint64) // part.view(np.uint64)).view(np.int64), mode="clip")
+        now[:] = np.where(new, found, np.where(other, by_one, by_two))
+        part *= new
+        code -= part * order_0.begin.take(found)
+        width = np.where(new, part * order_0.size.take(found), width)
+        short = np.flatnonzero(width < _LEAST)
+        while len(short):
+            wider = width[short] << 16
+            code[short] = code[short] << 16 | words.reshape(-1).take(at[short], mode="clip")
+            width[short] = wider
+            at[short] += 1
+            short = short[wider < _LEAST]
+        model.update(now, other.view(np.int8) + new.view(np.int8))
     grid = np.ascontiguousarray(grid.T)
-    for i, check in enumerate(checksums):
-        if zlib.crc32(grid[i].astype(np.uint16).tobytes()) != check:
+    for i, (row, check) in enumerate(zip(grid.astype("<u2"), checksums)):
+        if zlib.crc32(row) != check:
             raise ValueError(f"block {i} is damaged")
     return grid.reshape(-1)[:n_ids]
 
