@@ -50,7 +50,7 @@ def _counted(keys: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterat
 
     def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
         key, value, count = (np.concatenate(c) for c in zip(*parts))
-        key, at, back = np.unique(key, return_index=True, return_inverse=True)
+        key, at, back = text.grouped(key)
         return key, value[at], np.bincount(back, count, len(key)).astype(np.int64)
 
     parts: list[tuple[np.ndarray, ...]] = []
@@ -70,8 +70,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text.chunks(batch.column("text")):
                 found = text.words(data, offsets, text.NONSPACE)
-                words, at, count = np.unique(found.hashes(), return_index=True, return_counts=True)
-                yield words, _endings(found)[at], count
+                words, at, back = text.grouped(found.hashes())
+                yield words, _endings(found)[at], np.bincount(back, minlength=len(words))
 
     return _counted(parts(), ["word", "ending", "n"])
 
@@ -272,7 +272,7 @@ def _scores(batches: Iterator[pa.RecordBatch], model: ClassModel) -> Iterator[pa
         for first, data, offsets in text.chunks(batch.column("text")):
             docs = len(offsets) - 1
             found = text.words(data, offsets, text.NONSPACE)
-            hashes, at, back = np.unique(found.hashes(), return_index=True, return_inverse=True)
+            hashes, at, back = text.grouped(found.hashes())
             count = look_up(model.words, model.counts, hashes)
             known = count > 0
             tokens, ends = _sequences(found, np.where(known, look_up(model.words, model.word_class, hashes), -1)[back], docs)

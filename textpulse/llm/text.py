@@ -133,6 +133,20 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[keep]
 
 
+def grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, where one of each is, and the number of each value's group.
+
+    ``numpy.unique`` finds the first of each, for which it needs a slower sort.
+    """
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    group = np.empty(len(values), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], group
+
+
 def count_pairs(group: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (group, value) pairs in order, and how often each occurs."""
     order = np.lexsort((value, group))

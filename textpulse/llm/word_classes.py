@@ -65,8 +65,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.nd
     """Words of each block, its tokens and the token before each."""
     for batch in batches:
         for words, tokens in zip(batch.column("words"), batch.column("tokens")):
-            tokens = np.frombuffer(tokens.as_buffer(), np.int32).astype(np.int64)
-            yield np.frombuffer(words.as_buffer(), np.uint64), tokens, np.concatenate([[0], tokens[:-1]])
+            tokens = np.frombuffer(tokens.as_buffer(), np.int32)
+            yield np.frombuffer(words.as_buffer(), np.uint64), tokens, np.concatenate([np.zeros(1, np.int32), tokens[:-1]])
 
 
 def look_up(keys: np.ndarray, values: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -91,7 +91,7 @@ def _far_neighbours(batches: Iterator[pa.RecordBatch], near: np.ndarray, classes
         hashes = np.concatenate([np.zeros(1, np.uint64), words]).view(np.int64)
         for side, word, neighbour in ((0, tokens, before), (classes, before, tokens)):
             keep = far[neighbour] & (word > 0) & (word != neighbour)
-            pairs, n = _tally(word[keep] * len(hashes) + neighbour[keep])
+            pairs, n = _tally(word[keep].astype(np.int64) * len(hashes) + neighbour[keep])
             yield _batch(_FAR, [hashes[pairs // len(hashes)], np.full(len(n), side, np.int32), hashes[pairs % len(hashes)], n])
 
 
@@ -113,7 +113,10 @@ def _near_sums(batches: Iterator[pa.RecordBatch], near: np.ndarray, near_class:
     """Counts of words by broadcast classes of their neighbours: left, right, and a slot for the word itself."""
     slots = 2 * classes + 1
     for words, tokens, before in _read(batches):
-        of = np.concatenate([[0], look_up(near, near_class, words)])
+        # Half the memory for the keys of tokens, unless a block has very many words.
+        size = np.int32 if (len(words) + 1) * slots < 1 << 31 else np.int64
+        tokens, before = tokens.astype(size, copy=False), before.astype(size, copy=False)
+        of = np.concatenate([[0], look_up(near, near_class, words)]).astype(size)
         same = (tokens == before) & (tokens > 0)
         left, right = of[before], of[tokens]
         keys, n = _tally(
@@ -154,7 +157,14 @@ def best_classes(context: np.ndarray, of: np.ndarray, between: np.ndarray) -> np
     kinds, back = np.unique(slot * (1 << 40) + n.astype(np.int64), return_inverse=True)
     base, more = cells[kinds >> 40], (kinds & ((1 << 40) - 1)).astype(float)[:, None]
     added, kept = _xlogx(base + more) - _xlogx(base), _xlogx(base) - _xlogx(np.maximum(base - more, 0))
-    gain = np.add.reduceat(added[back], np.searchsorted(word, np.arange(len(of))), axis=0)
+    # Sums the first count of every word, then the second of those that have one, and so on.
+    sizes = np.bincount(word, minlength=len(of))
+    order = np.argsort(-sizes, kind="stable")
+    first, gain = (np.cumsum(sizes) - sizes)[order], np.zeros((len(of), classes))
+    for k in range(sizes.max(initial=0)):
+        some = np.count_nonzero(sizes > k)
+        gain[:some] += added.take(back[first[:some] + k], axis=0)
+    gain[order] = gain.copy()
     own = np.bincount(word, (kept - added)[back, of[word]], len(of))
     total = (context[:, :classes].sum(1) + context[:, -1])[:, None]
     for size in (between.sum(0), between.sum(1)):
@@ -165,12 +175,12 @@ def best_classes(context: np.ndarray, of: np.ndarray, between: np.ndarray) -> np
     return np.argmax(gain, 1)
 
 
-def _tables(context: np.ndarray, of: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Class bigrams by these words as the first and as the second of each pair."""
-    member = np.zeros((len(of), classes))
-    member[np.arange(len(of)), of] = 1
-    itself = np.diag(member.T @ context[:, -1])
-    return member.T @ context[:, classes:-1] + itself, (member.T @ context[:, :classes]).T + itself
+def _tables(of: np.ndarray, slot: np.ndarray, n: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class bigrams by words as the first and as the second of each pair, from counts by class of the word and slot."""
+    slots = 3 * classes + 1
+    sums = np.bincount(of * slots + slot, n, classes * slots).reshape(classes, slots)
+    itself = np.diag(sums[:, 2 * classes])
+    return sums[:, classes : 2 * classes] + itself, sums[:, :classes].T + itself
 
 
 def _moves(batches: Iterator[pa.RecordBatch], between: np.ndarray, turn: int) -> Iterator[pa.RecordBatch]:
@@ -184,12 +194,13 @@ def _moves(batches: Iterator[pa.RecordBatch], between: np.ndarray, turn: int) ->
     for rows in buckets.values():
         found, sizes, slot, n = (np.concatenate(c) for c in zip(*rows))
         words = text.distinct(found)
-        at = np.repeat(np.searchsorted(words, found), sizes) * slots + slot
-        sums = np.bincount(at, n, len(words) * slots).reshape(len(words), slots)
+        word = np.repeat(np.searchsorted(words, found), sizes)
+        sums = np.bincount(word * slots + slot, n, len(words) * slots).reshape(len(words), slots)
         context, of = sums[:, : 2 * classes + 1], np.argmax(sums[:, 2 * classes + 1 :], 1)
         # Half of the words at a time, so that neighbours do not keep changing places.
-        to = np.where(words % np.uint64(2) == turn % 2, best_classes(context, of, between), of)
-        tables += [*_tables(context, of, classes), *_tables(context, to, classes)]
+        turns, to = words % np.uint64(2) == turn % 2, of.copy()
+        to[turns] = best_classes(context[turns], of[turns], between)
+        tables += [*_tables(of[word], slot, n, classes), *_tables(to[word], slot, n, classes)]
         moved += context[to != of][:, [*range(classes), -1]].sum()
         yield _batch(_MOVES, [words.view(np.int64), of.astype(np.int32), to.astype(np.int32), pa.nulls(len(of), pa.binary())])
     if buckets:
