@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from textpulse.llm import labelled, language_model, near_duplicates, text, token_files, workers
+from textpulse.llm import labelled, language_model, near_duplicates, text, token_files, word_classes, workers
 from textpulse.llm.decontamination import find_benchmark_passages, hit_words, remove_contaminated
 from textpulse.llm.exact_dedup import find_exact_copies
 from textpulse.llm.language_model import exchange_clusters, fit_class_model, score_texts
@@ -282,6 +282,15 @@ def word_hash(word):
     return text.words(data, np.array([0, len(data)]), text.NONSPACE).hashes().view(np.int64)[0]
 
 
+def test_only_words_whose_turn_it_is_are_compared(monkeypatch):
+    # Each word occurs once between two ends of texts, and is in class 1 of 3.
+    words, slots = np.repeat(np.arange(10, dtype=np.uint64), 3), np.tile([0, 3, 8], 10)
+    compared = []
+    monkeypatch.setattr(word_classes, "best_classes", lambda context, of, between: compared.append(len(of)) or of)
+    assert list(word_classes._moves(iter([word_classes._packed(words, slots, np.ones(30), 0)]), np.ones((3, 3)), 0))
+    assert compared == [5]
+
+
 def test_exchange_finds_two_languages():
     bigrams = np.zeros((21, 21))
     bigrams[1:11, 1:11], bigrams[11:, 11:] = 5, 5
